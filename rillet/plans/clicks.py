@@ -198,6 +198,20 @@ def hourly_unique_users_approx(spark: SparkSession, base_dir: str,
                 .alias("users_estimate")))
 
 
+def url_heavy_hitters_approx(spark: SparkSession, base_dir: str, phi: float = 0.01,
+                             eps: float = 0.001) -> DataFrame:
+    """Urls with at least ``phi`` of all clicks, with estimated counts (error < eps x N).
+
+    Each partition ships a Misra-Gries summary of at most 1/eps urls instead of
+    all its distinct urls (:mod:`rillet.operators.sketches`).
+    """
+    from rillet.operators.sketches import heavy_hitters
+
+    clicks = _clicks(spark, base_dir, "url")
+    return heavy_hitters(clicks, "url", phi, eps).select(F.col("value").alias("url"),
+                                                         F.col("est").alias("est_views"))
+
+
 def arrival_delay_quantiles(spark: SparkSession, base_dir: str,
                             accuracy: int = 10_000) -> DataFrame:
     """Daily percentiles (approximate) and maximum of arrival_ms - event_ms.
