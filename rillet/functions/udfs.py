@@ -22,6 +22,7 @@ import functools
 from dataclasses import dataclass
 from typing import Any, Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,23 +71,22 @@ def register_table_function(spark: SparkSession, name: str, cls: type) -> None:
 
 @dataclass(frozen=True)
 class Accumulator:
-    """A caller's aggregate: summarise a batch of rows, merge summaries, read the result.
+    """A caller's aggregate: summarise rows, merge summaries, read the result.
 
-    ``accumulate(frame) -> list[int | float]`` summarises rows (a pandas
-    DataFrame of the argument columns); ``merge(summaries) -> list`` combines
-    a frame of summaries (one column per element); ``value(summary)`` gives
-    the result.  ``merge`` must accept its own output, as with any combiner.
+    ``accumulate(*columns) -> list`` summarises the argument columns of some
+    rows (pandas Series); ``merge(summaries) -> list`` combines summaries given
+    as a 2-D numpy array (one row per summary); ``value(summary)`` gives the
+    result.  ``merge`` must accept its own output, as with any combiner.
     """
 
-    accumulate: Callable[[pd.DataFrame], list]
-    merge: Callable[[pd.DataFrame], list]
+    accumulate: Callable[..., list]
+    merge: Callable[[np.ndarray], list]
     value: Callable[[list], Any]
-    width: int
     summary_type: str = "bigint"
 
 
 def register_aggregate(spark: SparkSession, name: str, acc: Accumulator,
-                       arg_types: list[str], return_type: str) -> tuple[str, str]:
+                       return_type: str) -> tuple[str, str]:
     """Register ``<name>_partial(args...)`` and ``<name>(summary)`` as SQL aggregates.
 
     Call them from SQL in two levels so no Python worker sees a whole hot group::
@@ -95,20 +95,13 @@ def register_aggregate(spark: SparkSession, name: str, acc: Accumulator,
           SELECT k, name_partial(a, b) AS s FROM t GROUP BY k, spark_partition_id())
         GROUP BY k
     """
-    width = acc.width
-    arr_type = f"array<{acc.summary_type}>"
-
     def partial(*cols: pd.Series) -> list:
-        frame = pd.concat(cols, axis=1)
-        frame.columns = [f"a{i}" for i in range(len(cols))]
-        return list(acc.accumulate(frame))
+        return list(acc.accumulate(*cols))
 
     def final(summaries: pd.Series) -> Any:
-        parts = pd.DataFrame([list(s) for s in summaries], columns=[f"s{i}" for i in range(width)])
-        return acc.value(list(acc.merge(parts)))
+        return acc.value(list(acc.merge(np.stack(summaries.to_numpy()))))
 
-    del arg_types
-    partial_udf = pandas_udf(partial, arr_type)
+    partial_udf = pandas_udf(partial, f"array<{acc.summary_type}>")
     final_udf = pandas_udf(final, return_type)
     spark.udf.register(f"{name}_partial", partial_udf)
     spark.udf.register(name, final_udf)

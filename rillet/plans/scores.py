@@ -3,6 +3,7 @@ caller-written aggregate and table-aggregate functions."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,15 +34,16 @@ def top_two_scores(spark: SparkSession, base_dir: str, k: int = 2) -> DataFrame:
     return top_k(read_table(spark, base_dir, "score_sheet"), "score", k)
 
 
-def _wavg_accumulate(frame: pd.DataFrame) -> list:
-    usable = frame.dropna()
-    score = usable["a0"].astype("int64")
-    weight = usable["a1"].astype("int64")
-    return [int((score * weight).sum()), int(weight.sum())]
+def _wavg_accumulate(score: pd.Series, weight: pd.Series) -> list:
+    s = score.to_numpy(dtype="float64", na_value=np.nan)
+    w = weight.to_numpy(dtype="float64", na_value=np.nan)
+    usable = ~(np.isnan(s) | np.isnan(w))
+    s, w = s[usable].astype(np.int64), w[usable].astype(np.int64)
+    return [int(np.dot(s, w)), int(w.sum())]
 
 
-def _wavg_merge(parts: pd.DataFrame) -> list:
-    return [int(parts["s0"].sum()), int(parts["s1"].sum())]
+def _wavg_merge(parts) -> list:
+    return [int(parts[:, 0].sum()), int(parts[:, 1].sum())]
 
 
 def _wavg_value(summary: list):
@@ -49,8 +51,7 @@ def _wavg_value(summary: list):
 
 
 #: Example caller aggregate: (sum of score x weight, sum of weight) -> their quotient.
-WEIGHTED_AVG = Accumulator(accumulate=_wavg_accumulate, merge=_wavg_merge,
-                           value=_wavg_value, width=2)
+WEIGHTED_AVG = Accumulator(accumulate=_wavg_accumulate, merge=_wavg_merge, value=_wavg_value)
 
 
 def aggregate_udf_weighted_avg(spark: SparkSession, base_dir: str,
@@ -61,7 +62,7 @@ def aggregate_udf_weighted_avg(spark: SparkSession, base_dir: str,
     one merges those few summaries, so a hot name never reaches one Python
     worker whole.
     """
-    partial, final = register_aggregate(spark, name, WEIGHTED_AVG, ["int", "int"], "double")
+    partial, final = register_aggregate(spark, name, WEIGHTED_AVG, "double")
     read_table(spark, base_dir, "score_sheet").createOrReplaceTempView("score_sheet_v")
     return spark.sql(f"""
         SELECT name, {final}(acc) AS weighted_avg FROM (
