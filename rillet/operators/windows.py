@@ -33,12 +33,21 @@ def tumbling_start(ts_ms: Column, size_ms: int) -> Column:
 
 def assign_windows(df: DataFrame, ts_col: str, size_ms: int, slide_ms: int | None = None,
                    start_col: str = "window_start", end_col: str | None = "window_end") -> DataFrame:
-    """One output row per (input row, window holding it), with the bounds as columns."""
+    """One output row per (input row, window holding it), with the bounds as columns.
+
+    Tumbling windows are one integer expression.  Sliding windows use Spark's
+    ``window`` function, planned as an ``Expand`` of ``ceil(size / slide)``
+    projections inside the same code-generated stage.
+    """
     ts = F.col(ts_col)
     if slide_ms is None or slide_ms == size_ms:
         out = df.withColumn(start_col, tumbling_start(ts, size_ms))
     else:
-        out = df.withColumn(start_col, F.explode(window_starts(ts, size_ms, slide_ms)))
+        win = F.window(F.timestamp_millis(ts), f"{size_ms} milliseconds",
+                       f"{slide_ms} milliseconds")
+        out = (df.withColumn("__win", win)
+               .withColumn(start_col, F.unix_millis(F.col("__win.start")))
+               .drop("__win"))
     if end_col:
         out = out.withColumn(end_col, F.col(start_col) + F.lit(size_ms))
     return out

@@ -64,8 +64,11 @@ def top_urls_per_window(spark: SparkSession, base_dir: str, n: int = 2,
 def top_url_report(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
     """One readable line per window: formatted bounds and the ranked urls with counts."""
     ranked = rank_urls(url_window_counts(spark, base_dir), n)
-    per_window = ranked.groupBy("window_start", "window_end").agg(
+    # Grouping by the ranking's own partition key reuses its shuffle; each
+    # list holds at most n entries.
+    per_window = (ranked.groupBy("window_start").agg(
         F.sort_array(F.collect_list(F.struct("rank", "url", "views"))).alias("top"))
+        .withColumn("window_end", F.col("window_start") + F.lit(SLIDE_SIZE_MS)))
     return per_window.select(
         "window_start",
         utc_text(F.col("window_start")).alias("window_start_text"),
