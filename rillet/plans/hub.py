@@ -74,7 +74,7 @@ def hub_capture_json(spark: SparkSession, base_dir: str, sink: str | None = None
     out = all_hub_changes(spark, base_dir, quarantine_path).select(
         "pos", "hub_id", "op", "record")
     if sink:
-        out.select("record").write.mode("overwrite").text(sink)
+        out.select("record").write.mode("errorifexists").text(sink)
     return out
 
 
@@ -151,6 +151,21 @@ lg AS (SELECT log_pos AS pos,
        FROM g WHERE log_pos > (SELECT p FROM snap))
 """
 
+_IMAGE_JSON = ('{"hub_id":"BIGINT","hub_name":"VARCHAR","city":"VARCHAR","address":"VARCHAR",'
+               '"capacity":"INTEGER","updated_ms":"BIGINT"}')
+
+HUB_CHANGE_CAPTURE_SQL = _HUB_LOG + f"""
+SELECT snap_pos AS pos, hub_id, 'r' AS op, NULL::BIGINT AS ts_ms, NULL AS before,
+       {{'hub_id': hub_id, 'hub_name': hub_name, 'city': city, 'address': address,
+        'capacity': capacity, 'updated_ms': updated_ms}} AS after
+FROM hub_snapshot
+UNION ALL
+SELECT lg.pos, lg.hub_id, lg.op, lg.ts_ms,
+       json_transform(g.doc->'$.before', '{_IMAGE_JSON}'),
+       json_transform(g.doc->'$.after', '{_IMAGE_JSON}')
+FROM lg JOIN g ON g.log_pos = lg.pos
+"""
+
 HUB_CHANGE_COUNTS_DAILY_SQL = _HUB_LOG + """
 SELECT strftime(make_timestamp(ts_ms * 1000), '%Y-%m-%d') AS day, op,
        count(*)::BIGINT AS changes, count(DISTINCT hub_id)::BIGINT AS hubs

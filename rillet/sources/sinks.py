@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> DataFrame:
+                mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the written table.
 
-    Reading the files back cuts the lineage: later steps start from storage
+    The default mode refuses to write over an existing folder; pass
+    ``mode="append"`` to add to one.  Reading the files back cuts the lineage:
+    later steps start from storage
     and a lost executor costs a re-read, not a recomputation.
     """
     writer = df.write.mode(mode)

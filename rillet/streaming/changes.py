@@ -20,7 +20,7 @@ from rillet.sources.changes import (HUB_COLUMNS, HUB_IMAGE, change_key, decode_c
                                     image_type, quarantine, table_changes)
 from rillet.sources.tables import read_table, stream_table
 from rillet.streaming.runner import run_batches
-from rillet.streaming.state import VersionedTable
+from rillet.streaming.state import VersionedTable, exists
 
 _CHANGE_DDL = (f"pos bigint, hub_id bigint, op string, ts_ms bigint, "
                f"before {image_type(HUB_IMAGE)}, after {image_type(HUB_IMAGE)}, record string")
@@ -52,7 +52,8 @@ def hub_change_capture_stream(spark: SparkSession, base_dir: str, folder: str |
     changes = VersionedTable(spark, os.path.join(folder, "changes"), _CHANGE_DDL)
     bad = VersionedTable(spark, os.path.join(folder, "quarantine"), "log_pos bigint, record string")
     snap_out = os.path.join(folder, "snapshot")
-    _snapshot_changes(snapshot).write.mode("overwrite").parquet(snap_out)
+    if not exists(spark, snap_out):
+        _snapshot_changes(snapshot).write.parquet(snap_out)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         good, broken = _decoded_batch(batch, snap_pos)

@@ -46,6 +46,9 @@ def resumable_line_ingest(spark: SparkSession, base_dir: str, channel: str | Non
     return landed.select("line_id", "channel", "line", "received_ms")
 
 
+LANDED_LINES_SQL = "SELECT line_id, channel, line, received_ms FROM text_lines"
+
+
 def socket_word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Running word totals of the free-text feed, kept as an updating result table.

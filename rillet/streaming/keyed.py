@@ -85,12 +85,12 @@ def keyed_process_top_urls(spark: SparkSession, base_dir: str, n: int = 2,
     counts = (url_window_counts(spark, base_dir)
               .withColumn("event_ts", F.timestamp_millis(F.col("window_end")))
               .select("window_end", "window_start", "url", "views", "event_ts"))
-    counts.write.mode("overwrite").parquet(os.path.join(landing, "part=0"))
+    counts.write.parquet(os.path.join(landing, "part=0"))
     end_mark = spark.createDataFrame(
         [(END_OF_INPUT_MS, END_OF_INPUT_MS, None, 0)],
         "window_end bigint, window_start bigint, url string, views bigint") \
         .withColumn("event_ts", F.timestamp_millis(F.col("window_end")))
-    end_mark.write.mode("overwrite").parquet(os.path.join(landing, "part=1"))
+    end_mark.write.parquet(os.path.join(landing, "part=1"))
 
     # All count files form the first micro-batch, the end mark the second.
     count_files = len(spark.read.parquet(os.path.join(landing, "part=0")).inputFiles())

@@ -1,24 +1,37 @@
 """Versioned tables for micro-batch jobs that carry their own state.
 
 A stateful ``foreachBatch`` job writes its outputs and its carried state under
-the id of the batch that produced them (``.../batch=<id>``).  A replayed batch
-(after a failure, Spark re-runs the last uncommitted batch with the same id and
-the same input) overwrites exactly its own folder, and the next batch reads the
-state of the highest batch id below its own - so results are exactly once
-however often a batch is replayed.  Folders only appear when their write has
-committed, so a half-written batch is never read.
+the id of the batch that produced them.  Every write goes to a new folder
+``batch=<id>/attempt=<uuid>`` and is then recorded as committed; nothing is
+ever overwritten or deleted.  When Spark replays a batch after a failure (same
+id, same input) the replay writes a second, identical attempt; readers pick
+one committed attempt per batch (the greatest attempt id), so results are
+exactly once however often a batch is replayed.  A half-written attempt has no
+commit record and is never read.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH = "batch"
+ATTEMPT = "attempt"
+_COMMITS = "_committed"
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a parquet dataset has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 class VersionedTable:
@@ -29,55 +42,51 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
 
-    def _path(self, batch_id: int) -> str:
-        return os.path.join(self.root, f"{BATCH}={int(batch_id)}")
+    def _path(self, batch_id: int, attempt: str) -> str:
+        return os.path.join(self.root, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={attempt}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write (or rewrite) the version of ``batch_id``, then record it as committed.
-
-        The commit record is written second, so a version whose data write
-        failed is never visible; an empty version is visible through it.
-        """
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite") \
-            .parquet(self._path(batch_id))
-        self.spark.createDataFrame([(int(batch_id),)], "id bigint").coalesce(1) \
-            .write.mode("overwrite").parquet(
-                os.path.join(self.root, "_committed", f"{BATCH}={int(batch_id)}"))
-
-    def _committed(self) -> DataFrame | None:
+        """Write a new attempt of the version of ``batch_id``, then record it as committed."""
+        attempt = uuid.uuid4().hex
+        df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists") \
+            .parquet(self._path(batch_id, attempt))
+        self.spark.createDataFrame([(int(batch_id), attempt)], "id bigint, chosen string") \
+            .coalesce(1).write.mode("errorifexists").parquet(
+                os.path.join(self.root, _COMMITS, f"{BATCH}={int(batch_id)}",
+                             f"{ATTEMPT}={attempt}"))
+
+    def _with_ids(self) -> StructType:
+        return StructType(list(self.schema.fields) + [StructField(BATCH, LongType()),
+                                                      StructField(ATTEMPT, StringType())])
+
+    def _chosen(self) -> DataFrame | None:
+        """One committed attempt per batch id: ``batch, attempt``."""
+        commits = os.path.join(self.root, _COMMITS)
         try:
-            return self.spark.read.schema("id bigint, batch bigint") \
-                .option("basePath", os.path.join(self.root, "_committed")) \
-                .parquet(os.path.join(self.root, "_committed"))
-        except AnalysisException:
-            return None
-
-    def _with_batch(self) -> StructType:
-        return StructType(list(self.schema.fields) + [StructField(BATCH, LongType())])
-
-    def _all(self) -> DataFrame | None:
-        try:
-            return (self.spark.read.schema(self._with_batch())
-                    .option("basePath", self.root).parquet(self.root))
+            rows = (self.spark.read
+                    .schema("id bigint, chosen string, batch bigint, attempt string")
+                    .option("basePath", commits).parquet(commits))
         except AnalysisException:
             return None
+        return rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
 
     def latest_id(self, before: int | None = None) -> int | None:
-        """Highest written batch id (below ``before`` when given)."""
-        every = self._committed()
-        if every is None:
+        """Highest committed batch id (below ``before`` when given)."""
+        chosen = self._chosen()
+        if chosen is None:
             return None
-        ids = every.select(BATCH)
         if before is not None:
-            ids = ids.where(F.col(BATCH) < before)
-        row = ids.agg(F.max(BATCH).alias("m")).first()
+            chosen = chosen.where(F.col(BATCH) < before)
+        row = chosen.agg(F.max(BATCH).alias("m")).first()
         return None if row is None or row["m"] is None else int(row["m"])
 
     def read(self, batch_id: int | None) -> DataFrame:
-        """One version; an empty frame when ``batch_id`` is None."""
+        """One committed version; an empty frame when ``batch_id`` is None."""
         if batch_id is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(batch_id))
+        chosen = self._chosen().where(F.col(BATCH) == batch_id).first()
+        return self.spark.read.schema(self.schema).parquet(
+            self._path(batch_id, chosen[ATTEMPT]))
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The carried state a batch starts from: the latest version below it."""
@@ -85,8 +94,13 @@ class VersionedTable:
 
     def read_all(self) -> DataFrame:
         """Every committed version together, with the batch id as a column."""
-        every, committed = self._all(), self._committed()
-        if every is None or committed is None:
-            return self.spark.createDataFrame([], self._with_batch())
-        ids = committed.select(BATCH).distinct()
-        return every.join(ids, on=BATCH, how="left_semi")
+        empty = self.spark.createDataFrame([], self._with_ids()).drop(ATTEMPT)
+        chosen = self._chosen()
+        if chosen is None:
+            return empty
+        try:
+            every = (self.spark.read.schema(self._with_ids())
+                     .option("basePath", self.root).parquet(self.root))
+        except AnalysisException:
+            return empty
+        return every.join(chosen, on=[BATCH, ATTEMPT], how="left_semi").drop(ATTEMPT)

@@ -53,6 +53,7 @@ CASES = [
     (orders.order_payment_timeouts, orders.ORDER_PAYMENT_TIMEOUTS_SQL),
     (orders.order_lifecycle_daily, orders.ORDER_LIFECYCLE_DAILY_SQL),
     (orders.cart_to_checkout_funnel, orders.CART_TO_CHECKOUT_FUNNEL_SQL),
+    (hub.hub_change_capture, hub.HUB_CHANGE_CAPTURE_SQL),
     (hub.hub_current_state, hub.HUB_CURRENT_STATE_SQL),
     (hub.cdc_startup_position, hub.CDC_STARTUP_POSITION_SQL),
     (hub.hub_change_counts_daily, hub.HUB_CHANGE_COUNTS_DAILY_SQL),
