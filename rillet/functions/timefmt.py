@@ -28,3 +28,15 @@ def utc_text(ms: Column) -> Column:
 def floor_to(ms: Column, step_ms: int) -> Column:
     """Start of the ``step_ms`` slot holding ``ms`` (aligned to the epoch)."""
     return F.floor(ms / F.lit(step_ms)).cast("bigint") * F.lit(step_ms)
+
+
+def event_time(value: Column, unit: str = "ms") -> Column:
+    """Event-time timestamp from epoch milliseconds (``ms``) or seconds (``s``).
+
+    Streams need a timestamp column for ``withWatermark`` and ``window``.
+    """
+    if unit == "ms":
+        return F.timestamp_millis(value)
+    if unit == "s":
+        return F.timestamp_seconds(value)
+    raise ValueError(f"unknown time unit {unit!r}")

@@ -79,7 +79,8 @@ def range_buckets(df: DataFrame, order_col: str,
     if nb == 1:
         return df.withColumn(_BUCKET, F.lit(0)), 1
     probs = [i / nb for i in range(1, nb)]
-    accuracy = max(10_000, 20 * nb)
+    # Rank error n / accuracy keeps every range within +-25 % of its target size.
+    accuracy = max(10_000, 4 * nb)
     bounds = (df.select(F.percentile_approx(F.col(order_col), probs, accuracy).alias("b"))
               .first()["b"])
     cuts = sorted({float(b) for b in bounds if b is not None})

@@ -20,3 +20,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
         else df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def write_tagged(df: DataFrame, path: str, tag_col: str = "tag",
+                 mode: str = "errorifexists") -> DataFrame:
+    """Write one job's several named outputs (main, side outputs, quarantine) as one
+    table partitioned by ``tag_col``; a reader of one output prunes to its folder."""
+    return write_table(df, path, partition_by=[tag_col], mode=mode)

@@ -54,3 +54,13 @@ def register_views(spark: SparkSession, base_dir: str, names: list[str] | None =
     """Register each table as a temporary view under its own name."""
     for name in names or list(SCHEMAS):
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
+
+
+def line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw text files landing in ``folder`` as an unbounded stream of lines (``value``).
+
+    The file-based equivalent of a socket text feed: every line of every new
+    file becomes one row, and the read position is kept by the query's
+    checkpoint.
+    """
+    return spark.readStream.text(folder)

@@ -90,12 +90,13 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str
                 .groupBy("window_start", "url").agg(F.count(F.lit(1)).alias("views")))
         merged = (open_counts.read_before(batch_id).unionByName(kept)
                   .groupBy("window_start", "url").agg(F.sum("views").cast("bigint")
-                                                      .alias("views")))
+                                                      .alias("views"))).persist()
         new_max = carry.save(batch_id, prev, rows, "event_ms")
         closed = (F.col("window_start") + 9_999 <= F.lit(new_max) - 1) if new_max is not None \
             else F.lit(False)
         result.write(rank(merged.where(closed)), batch_id)
         open_counts.write(merged.where(~closed), batch_id)
+        merged.unpersist()
 
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger),
                 folder, process)
@@ -126,7 +127,7 @@ def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | Non
         usable = (marked.where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
                   .withColumn("window_start", floor_to(F.col("event_ms"), 10_000))
                   .withColumn("late", too_late_for_window(F.col("wm"), F.col("window_start"),
-                                                          10_000)))
+                                                          10_000))).persist()
         dropped.write(usable.where(F.col("late")).groupBy("window_start")
                       .agg(F.count(F.lit(1)).alias("dropped")), batch_id)
         users = (open_users.read_before(batch_id)
@@ -138,6 +139,7 @@ def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | Non
         result.write(users.where(closed).groupBy("window_start")
                      .agg(F.count(F.lit(1)).alias("visitors")), batch_id)
         open_users.write(users.where(~closed), batch_id)
+        usable.unpersist()
 
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger),
                 folder, process)
@@ -179,7 +181,7 @@ def late_click_counts_stream(spark: SparkSession, base_dir: str, delay_ms: int =
         good = parsed.where(F.col("ok")).select("line_id", "user_name", "url", "event_ms")
         prev = carry.before(batch_id)
         marked = (with_row_watermark(good, "line_id", "event_ms", prev, delay_ms)
-                  .withColumn("window_start", floor_to(F.col("event_ms"), size_ms)))
+                  .withColumn("window_start", floor_to(F.col("event_ms"), size_ms))).persist()
         late = too_late_for_window(F.col("wm"), F.col("window_start"), size_ms, lateness_ms)
         side.write(marked.where(late), batch_id)
         counted = (marked.where(~late).groupBy("url", "window_start")
@@ -194,6 +196,7 @@ def late_click_counts_stream(spark: SparkSession, base_dir: str, delay_ms: int =
         done = (F.lit(new_max) - delay_ms - 1 >= F.col("window_start") + size_ms - 1
                 + lateness_ms) if new_max is not None else F.lit(False)
         open_counts.write(merged.where(~done), batch_id)
+        marked.unpersist()
 
     run_batches(stream_table(spark, base_dir, "text_lines", max_files_per_trigger),
                 folder, process)

@@ -49,7 +49,7 @@ def order_payment_timeouts_stream(spark: SparkSession, base_dir: str,
             timeouts.write(spark.createDataFrame([], _OUT), batch_id)
             return
         wm = new_max - delay_ms
-        matched = order_matches(every, within_ms)
+        matched = order_matches(every, within_ms).persist()
         decided = matched.where(F.col("create_ms") + F.lit(within_ms) <= F.lit(wm))
         paid.write(decided.where(F.col("status") == "paid"), batch_id)
         timeouts.write(decided.where(F.col("status") == "timeout"), batch_id)
@@ -62,6 +62,7 @@ def order_payment_timeouts_stream(spark: SparkSession, base_dir: str,
         keep_pays = every.where((F.col("event_type") == "pay")
                                 & (F.col("event_ms") > F.lit(wm - within_ms)))
         pending.write(keep_creates.unionByName(keep_pays), batch_id)
+        matched.unpersist()
 
     run_batches(stream_table(spark, base_dir, "order_events", max_files_per_trigger),
                 folder, process)
