@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.plans.orders import PAY_WITHIN_MS, order_matches
+from rillet.session import checkpoint_root
 from rillet.sources.tables import read_table
 
 CRAWLER_FEATURES = ["log_clicks", "log_urls", "clicks_per_minute"]
@@ -59,7 +60,9 @@ def crawler_traffic_detection(spark: SparkSession, base_dir: str, threshold: flo
     Columns: user_name, clicks, urls, the features, evidence, crawler_score,
     is_crawler (score >= 0.5).
     """
-    feats = user_click_features(read_table(spark, base_dir, "click_log"), min_clicks)
+    checkpoint_root(spark)
+    # Medians, deviations and scores are three passes over the per-user table.
+    feats = user_click_features(read_table(spark, base_dir, "click_log"), min_clicks).checkpoint()
     centers = feats.agg(*[F.percentile_approx(c, 0.5, 10_000).alias(c)
                           for c in CRAWLER_FEATURES]).first()
     spreads = feats.agg(*[F.percentile_approx(F.abs(F.col(c) - F.lit(centers[c])), 0.5, 10_000)
@@ -141,7 +144,10 @@ def payment_propensity_model(spark: SparkSession, base_dir: str, train_share: fl
     label (null when open), score, test_auc.
     """
     events = read_table(spark, base_dir, "order_events")
-    feats = order_creation_features(events, rows_per_bucket)
+    # The estimator makes many passes over its input: write the features once
+    # to the shared checkpoint folder and read them from there.
+    checkpoint_root(spark)
+    feats = order_creation_features(events, rows_per_bucket).checkpoint()
     bounds = events.agg(F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_share)
     open_from = bounds["hi"] - PAY_WITHIN_MS
@@ -151,14 +157,14 @@ def payment_propensity_model(spark: SparkSession, base_dir: str, train_share: fl
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=ORDER_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                            regParam=0.01, probabilityCol="prob")])
     model = pipeline.fit(data.where(F.col("split") == "train"))
     scored = model.transform(data).withColumn("score", vector_to_array("prob")[1])
     test = scored.where(F.col("split") == "test")
     auc = (BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score",
                                          metricName="areaUnderROC").evaluate(test)
-           if test.limit(1).count() else None)
+           if not test.isEmpty() else None)
     return scored.select("order_id", "user_id", "create_ms", "split",
                          F.when(F.col("split") != "open", F.col("label")).alias("label"),
                          "score", F.lit(auc).cast("double").alias("test_auc"))
