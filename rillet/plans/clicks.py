@@ -15,7 +15,7 @@ from rillet.operators.ranking import top_n_per_group
 from rillet.operators.windows import (cumulative_ticks, windowed_count,
                                       windowed_distinct)
 from rillet.sources.tables import read_table
-from rillet.sources.sinks import write_table
+from rillet.sources.sinks import AUTO, resolve, write_table
 
 SLIDE_SIZE_MS, SLIDE_STEP_MS = 10_000, 5_000
 
@@ -49,7 +49,7 @@ def rank_urls(counts: DataFrame, n: int) -> DataFrame:
 
 
 def top_urls_per_window(spark: SparkSession, base_dir: str, n: int = 2,
-                        sink: str | None = None) -> DataFrame:
+                        sink: str | None = AUTO) -> DataFrame:
     """The ``n`` most clicked urls of every 10 s window sliding by 5 s.
 
     Plan: scan (url, event_ms) -> expand each click into its two windows ->
@@ -58,7 +58,8 @@ def top_urls_per_window(spark: SparkSession, base_dir: str, n: int = 2,
     ``n`` rows per window and task cross the second shuffle.
     """
     ranked = rank_urls(url_window_counts(spark, base_dir), n)
-    return write_table(ranked, sink) if sink else ranked
+    path = resolve(ranked, sink, "top_urls_per_window")
+    return write_table(ranked, path) if path else ranked
 
 
 def top_url_report(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
@@ -127,13 +128,14 @@ def user_clicks_tumbling(spark: SparkSession, base_dir: str, size_ms: int = 5_00
 
 
 def unique_visitors_per_window(spark: SparkSession, base_dir: str, size_ms: int = 10_000,
-                               sink: str | None = None) -> DataFrame:
+                               sink: str | None = AUTO) -> DataFrame:
     """Exact distinct users of every 10 s tumbling window (no key but the window)."""
     clicks = _clicks(spark, base_dir, "user_name", "event_ms")
     out = windowed_distinct(clicks, "event_ms", "user_name", size_ms,
                             distinct_name="visitors").select(
         "window_start", "window_end", "visitors")
-    return write_table(out, sink) if sink else out
+    path = resolve(out, sink, "unique_visitors_per_window")
+    return write_table(out, path) if path else out
 
 
 def views_per_visitor_sliding(spark: SparkSession, base_dir: str, size_ms: int = 10_000,
@@ -154,7 +156,7 @@ def url_early_counts(spark: SparkSession, base_dir: str, size_ms: int = 10_000,
     return cumulative_ticks(clicks, "event_ms", ["url"], size_ms, step_ms, "clicks")
 
 
-def click_dedup(spark: SparkSession, base_dir: str, sink: str | None = None) -> DataFrame:
+def click_dedup(spark: SparkSession, base_dir: str, sink: str | None = AUTO) -> DataFrame:
     """Keep the first delivery (smallest offset_id) of each (user, url, event time).
 
     ``min`` over a struct led by ``offset_id`` picks the whole first row and is
@@ -167,7 +169,8 @@ def click_dedup(spark: SparkSession, base_dir: str, sink: str | None = None) ->
     out = first.select(F.col("first.offset_id").alias("offset_id"), "user_name", "url",
                        "event_ms", F.col("first.arrival_ms").alias("arrival_ms"),
                        F.col("first.source_wm_ms").alias("source_wm_ms"))
-    return write_table(out, sink) if sink else out
+    path = resolve(out, sink, "click_dedup")
+    return write_table(out, path) if path else out
 
 
 def daily_url_counts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from rillet.functions.text import split_fields
 from rillet.functions.timefmt import floor_to
 from rillet.functions.udfs import register_table_function
 from rillet.sources.lines import parse_click_lines, parse_sensor_lines, split_good_bad
-from rillet.sources.sinks import write_table
+from rillet.sources.sinks import AUTO, resolve, write_table
 from rillet.sources.tables import read_table
 
 
@@ -21,24 +21,29 @@ def channel_lines(spark: SparkSession, base_dir: str, channel: str) -> DataFrame
             .where(F.col("channel") == F.lit(channel)))
 
 
-def ingest_sensor_lines(spark: SparkSession, base_dir: str, sink: str | None = None,
-                        quarantine: str | None = None) -> DataFrame:
+def _land(good: DataFrame, bad: DataFrame, sink: str | None, quarantine: str | None,
+          job: str) -> DataFrame:
+    bad_path = resolve(bad, quarantine, f"{job}_quarantine")
+    if bad_path:
+        write_table(bad, bad_path)
+    good_path = resolve(good, sink, job)
+    return write_table(good, good_path) if good_path else good
+
+
+def ingest_sensor_lines(spark: SparkSession, base_dir: str, sink: str | None = AUTO,
+                        quarantine: str | None = AUTO) -> DataFrame:
     """Typed readings from ``id,ts,vc`` lines; malformed lines go to the quarantine."""
     parsed = parse_sensor_lines(channel_lines(spark, base_dir, "sensor"))
     good, bad = split_good_bad(parsed, "line_id", "line", ["id", "ts", "vc"])
-    if quarantine:
-        write_table(bad, quarantine)
-    return write_table(good, sink) if sink else good
+    return _land(good, bad, sink, quarantine, "ingest_sensor_lines")
 
 
-def ingest_click_lines(spark: SparkSession, base_dir: str, sink: str | None = None,
-                       quarantine: str | None = None) -> DataFrame:
+def ingest_click_lines(spark: SparkSession, base_dir: str, sink: str | None = AUTO,
+                       quarantine: str | None = AUTO) -> DataFrame:
     """Typed clicks from ``user url event_ms`` lines; malformed lines go to the quarantine."""
     parsed = parse_click_lines(channel_lines(spark, base_dir, "click"))
     good, bad = split_good_bad(parsed, "line_id", "line", ["user_name", "url", "event_ms"])
-    if quarantine:
-        write_table(bad, quarantine)
-    return write_table(good, sink) if sink else good
+    return _land(good, bad, sink, quarantine, "ingest_click_lines")
 
 
 def word_tokens(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rillet.functions.hashing import string_hash, string_hash_py
 from rillet.functions.timefmt import floor_to
 from rillet.functions.udfs import grouped_two_level, reduce_rows, register_scalar
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
-from rillet.sources.sinks import write_table
+from rillet.sources.sinks import AUTO, resolve, write_table
 from rillet.sources.tables import read_table
 
 
@@ -29,7 +29,7 @@ def sensor_running_sum(spark: SparkSession, base_dir: str,
     return out.select("seq", "id", "vc", "running_vc")
 
 
-def sensor_sum_changelog(spark: SparkSession, base_dir: str, sink: str | None = None,
+def sensor_sum_changelog(spark: SparkSession, base_dir: str, sink: str | None = AUTO,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Changelog of the per-sensor total: ``+I`` for a sensor's first reading, then
     ``-U`` (old total) and ``+U`` (new total) for every reading that changes it.
@@ -49,7 +49,8 @@ def sensor_sum_changelog(spark: SparkSession, base_dir: str, sink: str | None =
                 F.struct(F.lit("+U").alias("kind"), F.col("total").alias("sum_vc"))))
     out = (totals.where((F.col("nth") == 1) | (F.col("vc") != 0))
            .select("id", "seq", F.inline(change)).select("id", "seq", "kind", "sum_vc"))
-    return write_table(out, sink, mode="append") if sink else out
+    path = resolve(out, sink, "sensor_sum_changelog")
+    return write_table(out, path, mode="append") if path else out
 
 
 def fold_changelog(changes: DataFrame, key: str = "id", order: str = "seq") -> DataFrame:

@@ -18,7 +18,7 @@ from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.operators.timers import (fire_after, first_reaching, with_next_rise,
                                      with_watermark_steps)
 from rillet.sources.lines import parse_click_lines
-from rillet.sources.sinks import write_table
+from rillet.sources.sinks import AUTO, resolve, write_table
 from rillet.sources.tables import read_table
 
 # ---------------------------------------------------------------- audits
@@ -132,7 +132,7 @@ def _sensor_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sensor_late_readings(spark: SparkSession, base_dir: str, delay_ms: int = 3_000,
-                         size_ms: int = 10_000, side_output: str | None = None,
+                         size_ms: int = 10_000, side_output: str | None = AUTO,
                          rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """On-time and late readings per sensor and 10 s event-time window.
 
@@ -145,9 +145,10 @@ def sensor_late_readings(spark: SparkSession, base_dir: str, delay_ms: int = 3_0
     wm = F.col("__m") - F.lit(delay_ms + 1)
     classified = (out.withColumn("window_start", floor_to(F.col("event_ms"), size_ms))
                   .withColumn("late", too_late_for_window(wm, F.col("window_start"), size_ms)))
-    if side_output:
-        write_table(classified.where(F.col("late"))
-                    .select("seq", "id", "ts", "vc", "arrival_ms"), side_output)
+    late_rows = classified.where(F.col("late")).select("seq", "id", "ts", "vc", "arrival_ms")
+    side_path = resolve(late_rows, side_output, "sensor_late_readings_side")
+    if side_path:
+        write_table(late_rows, side_path)
     return classified.groupBy("id", "window_start").agg(
         F.count(F.when(~F.col("late"), 1)).alias("on_time"),
         F.count(F.when(F.col("late"), 1)).alias("late"),

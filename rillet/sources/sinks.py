@@ -4,6 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Pass as a sink to write into a new folder of the job under the shared
+#: checkpoint root; pass None to only return the DataFrame.
+AUTO = "auto"
+
+
+def resolve(df: DataFrame, sink: str | None, job: str) -> str | None:
+    """The folder a job writes an output to, or None for no write."""
+    if sink != AUTO:
+        return sink
+    from rillet.session import job_dir
+
+    return job_dir(df.sparkSession, job)
+
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                 mode: str = "errorifexists") -> DataFrame:

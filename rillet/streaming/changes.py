@@ -10,6 +10,7 @@ from their checkpoint: the change log's read position is the stream's offset.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,43 @@ def hub_change_capture_stream(spark: SparkSession, base_dir: str, folder: str |
     return snap.unionByName(logged).select("pos", "hub_id", "op", "ts_ms", "before", "after")
 
 
+def hub_capture_json_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """The capture delivered as JSON change documents to a text sink, from the streamed log.
+
+    Snapshot rows are encoded once; every micro-batch quarantines records that
+    do not parse (with their log position), keeps later ``fleet.hub`` changes
+    with their landed text unchanged, appends them to the document table and
+    delivers their text, one document per line, under ``text/``.  The read
+    position of the log is the stream's checkpoint, so a restart resumes there.
+    """
+    folder = folder or job_dir(spark, "hub_capture_json", stable_key(base_dir))
+    snapshot = read_table(spark, base_dir, "hub_snapshot")
+    snap_pos = snapshot_position(snapshot)
+    doc_ddl = "pos bigint, hub_id bigint, op string, record string"
+    docs = VersionedTable(spark, os.path.join(folder, "documents"), doc_ddl)
+    bad = VersionedTable(spark, os.path.join(folder, "quarantine"), "log_pos bigint, record string")
+    snap_out = os.path.join(folder, "snapshot")
+    if not exists(spark, snap_out):
+        snap_docs = _snapshot_changes(snapshot).select("pos", "hub_id", "op", "record")
+        snap_docs.write.parquet(snap_out)
+        snap_docs.select("record").write.text(os.path.join(folder, "text", "snapshot"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        good, broken = _decoded_batch(batch, snap_pos)
+        bad.write(broken, batch_id)
+        logged = good.select("pos", "hub_id", "op", "record").persist()
+        docs.write(logged, batch_id)
+        logged.select("record").write.text(
+            os.path.join(folder, "text", f"batch={batch_id}-{uuid.uuid4().hex}"))
+        logged.unpersist()
+
+    run_batches(stream_table(spark, base_dir, "change_log", max_files_per_trigger),
+                folder, process)
+    logged = docs.read_all().drop("batch").dropDuplicates(["pos"])
+    return spark.read.schema(doc_ddl).parquet(snap_out).unionByName(logged)
+
+
 def hub_current_state_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Current hub table maintained by upserting each micro-batch of changes.

@@ -77,7 +77,8 @@ def test_order_stream_restart(spark):
 @pytest.mark.parametrize("job,batch_job", [
     (changes.hub_change_capture_stream, hub.hub_change_capture),
     (changes.hub_current_state_stream, hub.hub_current_state),
-], ids=["capture", "current_state"])
+    (changes.hub_capture_json_stream, hub.hub_capture_json),
+], ids=["capture", "current_state", "json"])
 def test_hub_streams_restart(spark, job, batch_job):
     df, src = _run_twice(spark, job, "change_log", "log_pos", extra_tables=["hub_snapshot"])
     expected = spark_rows(batch_job(spark, src), df.columns)
