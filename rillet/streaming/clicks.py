@@ -132,13 +132,14 @@ def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | Non
                       .agg(F.count(F.lit(1)).alias("dropped")), batch_id)
         users = (open_users.read_before(batch_id)
                  .unionByName(usable.where(~F.col("late")).select("window_start", "user_name"))
-                 .distinct())
+                 .distinct()).persist()
         new_max = carry.save(batch_id, prev, rows, "event_ms")
         closed = (F.col("window_start") + 9_999 <= F.lit(new_max) - 1) if new_max is not None \
             else F.lit(False)
         result.write(users.where(closed).groupBy("window_start")
                      .agg(F.count(F.lit(1)).alias("visitors")), batch_id)
         open_users.write(users.where(~closed), batch_id)
+        users.unpersist()
         usable.unpersist()
 
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger),

@@ -41,6 +41,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        # batch id -> chosen attempt; listed from storage once, then kept up to
+        # date by this process's own commits (one driver runs the query).
+        self._known: dict[int, str] | None = None
 
     def _path(self, batch_id: int, attempt: str) -> str:
         return os.path.join(self.root, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={attempt}")
@@ -54,6 +57,16 @@ class VersionedTable:
             .coalesce(1).write.mode("errorifexists").parquet(
                 os.path.join(self.root, _COMMITS, f"{BATCH}={int(batch_id)}",
                              f"{ATTEMPT}={attempt}"))
+        known = self._committed_map()
+        if int(batch_id) not in known or attempt > known[int(batch_id)]:
+            known[int(batch_id)] = attempt
+
+    def _committed_map(self) -> dict[int, str]:
+        if self._known is None:
+            chosen = self._chosen()
+            self._known = {} if chosen is None else {
+                int(r[BATCH]): r[ATTEMPT] for r in chosen.collect()}
+        return self._known
 
     def _with_ids(self) -> StructType:
         return StructType(list(self.schema.fields) + [StructField(BATCH, LongType()),
@@ -72,21 +85,15 @@ class VersionedTable:
 
     def latest_id(self, before: int | None = None) -> int | None:
         """Highest committed batch id (below ``before`` when given)."""
-        chosen = self._chosen()
-        if chosen is None:
-            return None
-        if before is not None:
-            chosen = chosen.where(F.col(BATCH) < before)
-        row = chosen.agg(F.max(BATCH).alias("m")).first()
-        return None if row is None or row["m"] is None else int(row["m"])
+        ids = [b for b in self._committed_map() if before is None or b < before]
+        return max(ids) if ids else None
 
     def read(self, batch_id: int | None) -> DataFrame:
         """One committed version; an empty frame when ``batch_id`` is None."""
         if batch_id is None:
             return self.spark.createDataFrame([], self.schema)
-        chosen = self._chosen().where(F.col(BATCH) == batch_id).first()
-        return self.spark.read.schema(self.schema).parquet(
-            self._path(batch_id, chosen[ATTEMPT]))
+        attempt = self._committed_map()[int(batch_id)]
+        return self.spark.read.schema(self.schema).parquet(self._path(batch_id, attempt))
 
     def read_before(self, batch_id: int) -> DataFrame:
         """The carried state a batch starts from: the latest version below it."""
@@ -95,9 +102,10 @@ class VersionedTable:
     def read_all(self) -> DataFrame:
         """Every committed version together, with the batch id as a column."""
         empty = self.spark.createDataFrame([], self._with_ids()).drop(ATTEMPT)
-        chosen = self._chosen()
-        if chosen is None:
+        known = self._committed_map()
+        if not known:
             return empty
+        chosen = self.spark.createDataFrame(sorted(known.items()), "batch bigint, attempt string")
         try:
             every = (self.spark.read.schema(self._with_ids())
                      .option("basePath", self.root).parquet(self.root))
