@@ -17,6 +17,7 @@ from rillet.operators.lateness import is_late, too_late_for_window, with_progres
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.operators.timers import (fire_after, first_reaching, with_next_rise,
                                      with_watermark_steps)
+from rillet.session import materialize
 from rillet.sources.lines import parse_click_lines
 from rillet.sources.sinks import AUTO, resolve, write_table
 from rillet.sources.tables import read_table
@@ -161,8 +162,9 @@ def sensor_deadline_timer(spark: SparkSession, base_dir: str, deadline_ms: int =
     """Per sensor, one absolute deadline timer set at its first reading: after which
     reading does the 3 s-delay watermark pass it (null: only at end of input)."""
     ev = _sensor_events(spark, base_dir).select("seq", "id", "event_ms")
-    steps = with_next_rise(with_watermark_steps(ev, "seq", "event_ms", delay_ms,
-                                                rows_per_bucket), "seq", rows_per_bucket)
+    steps = materialize(with_next_rise(
+        materialize(with_watermark_steps(ev, "seq", "event_ms", delay_ms, rows_per_bucket)),
+        "seq", rows_per_bucket))
     firsts = ev.groupBy("id").agg(F.min("seq").alias("first_seq"))
     # The first row whose watermark reaches the deadline: one scalar.
     q = (steps.where(F.col("wm_after") >= F.lit(deadline_ms))
@@ -186,9 +188,10 @@ def click_event_timers(spark: SparkSession, base_dir: str, delay_after_ms: int =
     clicks = (read_table(spark, base_dir, "click_log")
               .where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
               .select("offset_id", "user_name", "event_ms"))
-    steps = with_next_rise(with_watermark_steps(clicks, "offset_id", "event_ms",
-                                                watermark_delay_ms, rows_per_bucket),
-                           "offset_id", rows_per_bucket)
+    steps = materialize(with_next_rise(
+        materialize(with_watermark_steps(clicks, "offset_id", "event_ms", watermark_delay_ms,
+                                         rows_per_bucket)),
+        "offset_id", rows_per_bucket))
     timers = steps.withColumn("timer_ms", F.col("event_ms") + F.lit(delay_after_ms))
     fired = fire_after(timers, "offset_id", "timer_ms", watermark_delay_ms, rows_per_bucket)
     return (fired.groupBy("user_name", "timer_ms", "fires_after")
@@ -267,8 +270,9 @@ def allowed_lateness_updates(spark: SparkSession, base_dir: str, delay_ms: int =
     line whose watermark reaches a threshold is an as-of lookup into the
     running maximum (:func:`rillet.operators.timers.first_reaching`).
     """
-    lines = late_click_lines(spark, base_dir, delay_ms=delay_ms, size_ms=size_ms,
-                             lateness_ms=lateness_ms, rows_per_bucket=rows_per_bucket)
+    lines = materialize(late_click_lines(spark, base_dir, delay_ms=delay_ms, size_ms=size_ms,
+                                         lateness_ms=lateness_ms,
+                                         rows_per_bucket=rows_per_bucket))
     counted = lines.where(~F.col("too_late")).select("line_id", "url", "window_start")
     windows = counted.groupBy("url", "window_start").agg(F.min("line_id").alias("first_line"))
     # wm_after >= s + size - 1  <=>  max_through >= s + size + delay

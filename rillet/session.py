@@ -76,3 +76,14 @@ def stable_key(*parts: str) -> str:
 
     digest = hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()
     return digest[:16]
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used between the stages of multi-scan pipelines: every later stage (its
+    row count, range boundaries and scan) reads the stored rows instead of
+    recomputing the earlier window scans, and a lost executor costs a re-read.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
