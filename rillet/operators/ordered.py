@@ -30,7 +30,11 @@ from pyspark.sql import functions as F
 #: largest group a single task handles; sorts of this size spill comfortably.
 DEFAULT_ROWS_PER_BUCKET = 4_000_000
 
-#: Above this many ranges the carry table is joined by shuffle, not broadcast.
+#: At most this many ranges: beyond it ranges grow past ``rows_per_bucket``
+#: (sorts spill) so the boundary list in the plan stays a few hundred kB.
+MAX_BUCKETS = 100_000
+
+#: Above this many (key, range) rows the carry table is joined by shuffle.
 MAX_BROADCAST_BUCKETS = 1_000_000
 
 _BUCKET = "__rng_bucket"
@@ -73,7 +77,7 @@ def range_buckets(df: DataFrame, order_col: str,
     least two ranges even when the table is small (used for hot keys).
     """
     n = df.select(order_col).count()
-    nb = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    nb = min(MAX_BUCKETS, max(1, math.ceil(n / max(1, rows_per_bucket))))
     if force:
         nb = max(nb, 2)
     if nb == 1:
