@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 def split_fields(line: Column, sep: str) -> Column:
     """Fields of ``line`` split at each ``sep`` with trailing empty fields dropped."""
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(line, f"{quoted}+$", "")
+    stripped = F.regexp_replace(line, quoted + r"+\z", "")
     return (F.when(line == F.lit(""), F.array(F.lit("")))
             .when(stripped == F.lit(""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, quoted, -1)))
@@ -31,7 +31,7 @@ def trim_control(value: Column) -> Column:
 
 def integer_field(value: Column, type_name: str = "bigint") -> Column:
     """``value`` as an integer if it is an optional sign and ASCII digits in range, else null."""
-    return F.when(value.rlike(r"^[+-]?[0-9]+$"), value.try_cast(type_name))
+    return F.when(value.rlike(r"\A[+-]?[0-9]+\z"), value.try_cast(type_name))
 
 
 def tokens_with_length(line: Column) -> Column:

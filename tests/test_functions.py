@@ -55,10 +55,10 @@ def test_split_matches_java_rule(spark, lines):
 
 
 def test_integer_fields_and_trim(spark):
-    values = ["5", "+5", "-12", " 5", "5 ", "1.5", "", "99999999999999999999", "0007"]
+    values = ["5", "+5", "-12", " 5", "5 ", "1.5", "", "99999999999999999999", "0007", "5\n"]
     got = [r[0] for r in _one_column(spark, values)
            .select(integer_field(F.col("v"), "bigint")).collect()]
-    assert got == [5, 5, -12, None, None, None, None, None, 7]
+    assert got == [5, 5, -12, None, None, None, None, None, 7, None]
     trimmed = [r[0] for r in _one_column(spark, ["\t a \t", "b", "  "])
                .select(trim_control(F.col("v"))).collect()]
     assert trimmed == ["a", "b", ""]
@@ -98,3 +98,9 @@ def test_time_text(spark):
     assert got == [("1970-01-01", "1970-01-01 00:00:00.000"),
                    ("2026-03-15", "2026-03-15 00:00:00.123"),
                    ("1969-12-31", "1969-12-31 23:59:59.999")]
+
+
+def test_split_keeps_spaces_before_a_final_newline(spark):
+    got = [r[0] for r in _one_column(spark, ["a b \n", "x  ", "p\n  "])
+           .select(split_fields(F.col("v"), " ")).collect()]
+    assert got == [["a", "b", "\n"], ["x"], ["p\n"]]
