@@ -84,3 +84,19 @@ def test_hub_streams_restart(spark, job, batch_job):
     expected = spark_rows(batch_job(spark, src), df.columns)
     ok, message = same_rows(spark_rows(df), expected)
     assert ok, message
+
+
+def test_native_watermark_windows_are_final(spark):
+    from rillet.plans.clicks import url_views_sliding
+    from rillet.streaming.windows import url_window_counts_stream
+
+    src = data_dir("sf0.01")
+    landing = tempfile.mkdtemp(prefix="rillet-landing-")
+    folder = tempfile.mkdtemp(prefix="rillet-job-")
+    _land(src, landing, "click_log", "offset_id", 4, 0, 4)
+    got = spark_rows(url_window_counts_stream(spark, landing, folder=folder,
+                                              max_files_per_trigger=1))
+    # Every emitted window is closed, so its count can only miss late clicks.
+    full = {(r[0], r[1]): r[3] for r in spark_rows(url_views_sliding(spark, src))}
+    assert got and all(views <= full[(url, start)] for url, start, _, views in got)
+    assert len(got) < len(full)
