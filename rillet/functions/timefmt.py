@@ -25,6 +25,11 @@ def utc_text(ms: Column) -> Column:
     return F.concat_ws(" ", utc_day(ms), clock)
 
 
+def seconds_to_ms(seconds: Column) -> Column:
+    """Epoch seconds as epoch milliseconds; null instead of an overflow."""
+    return F.try_multiply(seconds, F.lit(1000).cast("bigint"))
+
+
 def floor_to(ms: Column, step_ms: int) -> Column:
     """Start of the ``step_ms`` slot holding ``ms`` (aligned to the epoch)."""
     return F.floor(ms / F.lit(step_ms)).cast("bigint") * F.lit(step_ms)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.hashing import string_hash, string_hash_py
-from rillet.functions.timefmt import floor_to
+from rillet.functions.timefmt import floor_to, seconds_to_ms
 from rillet.functions.udfs import grouped_two_level, reduce_rows, register_scalar
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.sources.sinks import AUTO, resolve, write_table
@@ -72,7 +72,7 @@ def sensor_hourly_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per sensor and event-time hour: valid, faulty (-1) and missing reads, min/max/avg level."""
     r = _readings(spark, base_dir).where(F.col("ts").isNotNull())
     valid = F.when(F.col("vc") >= 0, F.col("vc"))
-    return (r.select("id", floor_to(F.col("ts") * F.lit(1000), 3_600_000).alias("hour_start"),
+    return (r.select("id", floor_to(seconds_to_ms(F.col("ts")), 3_600_000).alias("hour_start"),
                      "vc", valid.alias("valid"))
             .groupBy("id", "hour_start").agg(
                 F.count("valid").alias("readings"),
@@ -157,7 +157,7 @@ def window_udf_sensor_reduce(spark: SparkSession, base_dir: str, size_ms: int =
     first on contiguous seq ranges, then over their partial results.
     """
     r = (_readings(spark, base_dir).where(F.col("ts").isNotNull() & F.col("vc").isNotNull())
-         .select("id", floor_to(F.col("ts") * F.lit(1000), size_ms).alias("window_start"),
+         .select("id", floor_to(seconds_to_ms(F.col("ts")), size_ms).alias("window_start"),
                  "seq", "ts", F.col("vc").cast("bigint").alias("vc")))
     keys = ["id", "window_start"]
     fn = reduce_rows(reduce_fn, keys, ["seq", "ts", "vc"])

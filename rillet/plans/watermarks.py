@@ -12,7 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.timefmt import floor_to
+from rillet.functions.timefmt import floor_to, seconds_to_ms
 from rillet.operators.lateness import is_late, too_late_for_window, with_progress
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.operators.timers import (fire_after, first_reaching, with_next_rise,
@@ -129,7 +129,7 @@ def watermark_delay_search(spark: SparkSession, base_dir: str, target: float = 0
 def _sensor_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return (read_table(spark, base_dir, "sensor_readings")
             .where(F.col("ts").isNotNull())
-            .withColumn("event_ms", F.col("ts") * F.lit(1000)))
+            .withColumn("event_ms", seconds_to_ms(F.col("ts"))))
 
 
 def sensor_late_readings(spark: SparkSession, base_dir: str, delay_ms: int = 3_000,
