@@ -34,23 +34,11 @@ from rillet.streaming.runner import run_batches
 from rillet.streaming.state import VersionedTable
 
 
-class _Carry:
-    """The largest event time seen by all earlier batches."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = VersionedTable(spark, os.path.join(folder, "carry"), "max_event bigint")
-
-    def before(self, batch_id: int) -> int | None:
-        rows = self.table.read_before(batch_id).collect()
-        return rows[0]["max_event"] if rows else None
-
-    def save(self, batch_id: int, previous: int | None, batch: DataFrame, event_col: str) -> int:
-        top = batch.agg(F.max(event_col).alias("m")).first()["m"]
-        new = max(v for v in (previous, top, None) if v is not None) \
-            if (previous is not None or top is not None) else None
-        self.table.write(self.table.spark.createDataFrame([(new,)], "max_event bigint"),
-                         batch_id)
-        return new
+def batch_max(df: DataFrame, col: str, previous: int | None) -> int | None:
+    """The larger of ``previous`` and the largest ``col`` of ``df`` (None if neither)."""
+    top = df.agg(F.max(col).alias("m")).first()["m"]
+    values = [v for v in (previous, top) if v is not None]
+    return max(values) if values else None
 
 
 def with_row_watermark(batch: DataFrame, order_col: str, event_col: str,
@@ -70,7 +58,7 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str
     when the click arrived.  Closed windows are ranked and appended once.
     """
     folder = folder or job_dir(spark, "stream_top_urls", stable_key(base_dir))
-    carry = _Carry(spark, folder)
+    # The open windows' counts; their commit records carry the largest event time.
     open_counts = VersionedTable(spark, os.path.join(folder, "open"),
                                  "window_start bigint, url string, views bigint")
     result = VersionedTable(spark, os.path.join(folder, "result"),
@@ -81,9 +69,9 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str
         return rank_urls(counts.withColumn("window_end", F.col("window_start") + 10_000), n)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = carry.before(batch_id)
+        prev = open_counts.meta_before(batch_id)
         rows = batch.select("offset_id", "url", "event_ms")
-        marked = with_row_watermark(rows, "offset_id", "event_ms", prev, 0)
+        marked = with_row_watermark(rows, "offset_id", "event_ms", prev, 0).persist()
         usable = marked.where(F.col("url").isNotNull() & F.col("event_ms").isNotNull())
         win = assign_windows(usable, "event_ms", 10_000, 5_000, end_col=None)
         kept = (win.where(~too_late_for_window(F.col("wm"), F.col("window_start"), 10_000))
@@ -91,12 +79,13 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str
         merged = (open_counts.read_before(batch_id).unionByName(kept)
                   .groupBy("window_start", "url").agg(F.sum("views").cast("bigint")
                                                       .alias("views"))).persist()
-        new_max = carry.save(batch_id, prev, rows, "event_ms")
+        new_max = batch_max(marked, "event_ms", prev)
         closed = (F.col("window_start") + 9_999 <= F.lit(new_max) - 1) if new_max is not None \
             else F.lit(False)
         result.write(rank(merged.where(closed)), batch_id)
-        open_counts.write(merged.where(~closed), batch_id)
+        open_counts.write(merged.where(~closed), batch_id, meta=new_max)
         merged.unpersist()
+        marked.unpersist()
 
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger),
                 folder, process)
@@ -112,7 +101,6 @@ def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | Non
     arrive for a closed window are counted as dropped.
     """
     folder = folder or job_dir(spark, "stream_unique_visitors", stable_key(base_dir))
-    carry = _Carry(spark, folder)
     open_users = VersionedTable(spark, os.path.join(folder, "open"),
                                 "window_start bigint, user_name string")
     dropped = VersionedTable(spark, os.path.join(folder, "dropped"),
@@ -121,9 +109,9 @@ def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | Non
                             "window_start bigint, visitors bigint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = carry.before(batch_id)
+        prev = open_users.meta_before(batch_id)
         rows = batch.select("offset_id", "user_name", "event_ms")
-        marked = with_row_watermark(rows, "offset_id", "event_ms", prev, 0)
+        marked = with_row_watermark(rows, "offset_id", "event_ms", prev, 0).persist()
         usable = (marked.where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
                   .withColumn("window_start", floor_to(F.col("event_ms"), 10_000))
                   .withColumn("late", too_late_for_window(F.col("wm"), F.col("window_start"),
@@ -133,14 +121,15 @@ def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | Non
         users = (open_users.read_before(batch_id)
                  .unionByName(usable.where(~F.col("late")).select("window_start", "user_name"))
                  .distinct()).persist()
-        new_max = carry.save(batch_id, prev, rows, "event_ms")
+        new_max = batch_max(marked, "event_ms", prev)
         closed = (F.col("window_start") + 9_999 <= F.lit(new_max) - 1) if new_max is not None \
             else F.lit(False)
         result.write(users.where(closed).groupBy("window_start")
                      .agg(F.count(F.lit(1)).alias("visitors")), batch_id)
-        open_users.write(users.where(~closed), batch_id)
+        open_users.write(users.where(~closed), batch_id, meta=new_max)
         users.unpersist()
         usable.unpersist()
+        marked.unpersist()
 
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger),
                 folder, process)
@@ -165,7 +154,6 @@ def late_click_counts_stream(spark: SparkSession, base_dir: str, delay_ms: int =
     in the result table.  Windows past their lateness leave the state.
     """
     folder = folder or job_dir(spark, "late_click_counts", stable_key(base_dir))
-    carry = _Carry(spark, folder)
     quarantine = VersionedTable(spark, os.path.join(folder, "quarantine"),
                                 "line_id bigint, line string")
     side = VersionedTable(spark, os.path.join(folder, "too_late"),
@@ -180,7 +168,7 @@ def late_click_counts_stream(spark: SparkSession, base_dir: str, delay_ms: int =
         parsed = parse_click_lines(batch.where(F.col("channel") == F.lit("click")))
         quarantine.write(parsed.where(~F.col("ok")).select("line_id", "line"), batch_id)
         good = parsed.where(F.col("ok")).select("line_id", "user_name", "url", "event_ms")
-        prev = carry.before(batch_id)
+        prev = open_counts.meta_before(batch_id)
         marked = (with_row_watermark(good, "line_id", "event_ms", prev, delay_ms)
                   .withColumn("window_start", floor_to(F.col("event_ms"), size_ms))).persist()
         late = too_late_for_window(F.col("wm"), F.col("window_start"), size_ms, lateness_ms)
@@ -193,10 +181,10 @@ def late_click_counts_stream(spark: SparkSession, base_dir: str, delay_ms: int =
         changed = merged.join(counted.select("url", "window_start"),
                               on=["url", "window_start"], how="left_semi")
         updates.write(changed, batch_id)
-        new_max = carry.save(batch_id, prev, good, "event_ms")
+        new_max = batch_max(marked, "event_ms", prev)
         done = (F.lit(new_max) - delay_ms - 1 >= F.col("window_start") + size_ms - 1
                 + lateness_ms) if new_max is not None else F.lit(False)
-        open_counts.write(merged.where(~done), batch_id)
+        open_counts.write(merged.where(~done), batch_id, meta=new_max)
         marked.unpersist()
 
     run_batches(stream_table(spark, base_dir, "text_lines", max_files_per_trigger),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from rillet.plans.orders import PAY_WITHIN_MS, order_matches
 from rillet.session import job_dir, stable_key
 from rillet.sources.tables import SCHEMAS, stream_table
-from rillet.streaming.clicks import _Carry
+from rillet.streaming.clicks import batch_max
 from rillet.streaming.runner import run_batches
 from rillet.streaming.state import VersionedTable
 
@@ -33,18 +33,17 @@ def order_payment_timeouts_stream(spark: SparkSession, base_dir: str,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Paid matches and timed-out starts from the streamed order events."""
     folder = folder or job_dir(spark, "order_payment_timeouts", stable_key(base_dir))
-    carry = _Carry(spark, folder)
     pending = VersionedTable(spark, os.path.join(folder, "pending"), SCHEMAS["order_events"])
     paid = VersionedTable(spark, os.path.join(folder, "paid"), _OUT)
     timeouts = VersionedTable(spark, os.path.join(folder, "timeouts"), _OUT)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = carry.before(batch_id)
+        prev = pending.meta_before(batch_id)
         events = batch.where(F.col("event_type").isin("create", "pay"))
-        new_max = carry.save(batch_id, prev, events, "event_ms")
+        new_max = batch_max(events, "event_ms", prev)
         every = pending.read_before(batch_id).unionByName(events).distinct()
         if new_max is None:
-            pending.write(every, batch_id)
+            pending.write(every, batch_id, meta=new_max)
             paid.write(spark.createDataFrame([], _OUT), batch_id)
             timeouts.write(spark.createDataFrame([], _OUT), batch_id)
             return
@@ -61,7 +60,7 @@ def order_payment_timeouts_stream(spark: SparkSession, base_dir: str,
             .where(F.col("event_type") == "create")
         keep_pays = every.where((F.col("event_type") == "pay")
                                 & (F.col("event_ms") > F.lit(wm - within_ms)))
-        pending.write(keep_creates.unionByName(keep_pays), batch_id)
+        pending.write(keep_creates.unionByName(keep_pays), batch_id, meta=new_max)
         matched.unpersist()
 
     run_batches(stream_table(spark, base_dir, "order_events", max_files_per_trigger),

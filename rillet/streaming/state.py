@@ -41,33 +41,43 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-        # batch id -> chosen attempt; listed from storage once, then kept up to
-        # date by this process's own commits (one driver runs the query).
-        self._known: dict[int, str] | None = None
+        # batch id -> (chosen attempt, meta); listed from storage once, then
+        # kept up to date by this process's own commits (one driver runs the query).
+        self._known: dict[int, tuple[str, int | None]] | None = None
 
     def _path(self, batch_id: int, attempt: str) -> str:
         return os.path.join(self.root, f"{BATCH}={int(batch_id)}", f"{ATTEMPT}={attempt}")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write a new attempt of the version of ``batch_id``, then record it as committed."""
+    def write(self, df: DataFrame, batch_id: int, meta: int | None = None) -> None:
+        """Write a new attempt of the version of ``batch_id``, then record it as committed.
+
+        ``meta`` is one number kept in the commit record (for example the
+        largest event time seen so far), read back with :meth:`meta_before`.
+        """
         attempt = uuid.uuid4().hex
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists") \
             .parquet(self._path(batch_id, attempt))
-        self.spark.createDataFrame([(int(batch_id), attempt)], "id bigint, chosen string") \
+        self.spark.createDataFrame([(int(batch_id), attempt, meta)],
+                                   "id bigint, chosen string, meta bigint") \
             .coalesce(1).write.mode("errorifexists").parquet(
                 os.path.join(self.root, _COMMITS, f"{BATCH}={int(batch_id)}",
                              f"{ATTEMPT}={attempt}"))
         known = self._committed_map()
-        if int(batch_id) not in known or attempt > known[int(batch_id)]:
-            known[int(batch_id)] = attempt
+        if int(batch_id) not in known or attempt > known[int(batch_id)][0]:
+            known[int(batch_id)] = (attempt, meta)
 
-    def _committed_map(self) -> dict[int, str]:
+    def _committed_map(self) -> dict[int, tuple[str, int | None]]:
         if self._known is None:
             chosen = self._chosen()
             self._known = {} if chosen is None else {
-                int(r[BATCH]): r[ATTEMPT] for r in chosen.collect()}
+                int(r[BATCH]): (r[ATTEMPT], r["meta"]) for r in chosen.collect()}
         return self._known
 
+    def meta_before(self, batch_id: int) -> int | None:
+        """The ``meta`` of the latest committed version below ``batch_id``."""
+        latest = self.latest_id(before=batch_id)
+        return None if latest is None else self._committed_map()[latest][1]
+
     def _with_ids(self) -> StructType:
         return StructType(list(self.schema.fields) + [StructField(BATCH, LongType()),
                                                       StructField(ATTEMPT, StringType())])
@@ -77,11 +87,12 @@ class VersionedTable:
         commits = os.path.join(self.root, _COMMITS)
         try:
             rows = (self.spark.read
-                    .schema("id bigint, chosen string, batch bigint, attempt string")
+                    .schema("id bigint, chosen string, meta bigint, batch bigint, attempt string")
                     .option("basePath", commits).parquet(commits))
         except AnalysisException:
             return None
-        return rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+        best = rows.groupBy(BATCH).agg(F.max(F.struct(ATTEMPT, "meta")).alias("c"))
+        return best.select(BATCH, F.col(f"c.{ATTEMPT}").alias(ATTEMPT), F.col("c.meta").alias("meta"))
 
     def latest_id(self, before: int | None = None) -> int | None:
         """Highest committed batch id (below ``before`` when given)."""
@@ -92,7 +103,7 @@ class VersionedTable:
         """One committed version; an empty frame when ``batch_id`` is None."""
         if batch_id is None:
             return self.spark.createDataFrame([], self.schema)
-        attempt = self._committed_map()[int(batch_id)]
+        attempt = self._committed_map()[int(batch_id)][0]
         return self.spark.read.schema(self.schema).parquet(self._path(batch_id, attempt))
 
     def read_before(self, batch_id: int) -> DataFrame:
@@ -105,7 +116,8 @@ class VersionedTable:
         known = self._committed_map()
         if not known:
             return empty
-        chosen = self.spark.createDataFrame(sorted(known.items()), "batch bigint, attempt string")
+        chosen = self.spark.createDataFrame(sorted((b, a) for b, (a, _) in known.items()),
+                                            "batch bigint, attempt string")
         try:
             every = (self.spark.read.schema(self._with_ids())
                      .option("basePath", self.root).parquet(self.root))
