@@ -17,7 +17,6 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH = "batch"
@@ -54,6 +53,7 @@ class VersionedTable:
         ``meta`` is one number kept in the commit record (for example the
         largest event time seen so far), read back with :meth:`meta_before`.
         """
+        known = self._committed_map()
         attempt = uuid.uuid4().hex
         df.select(*[f.name for f in self.schema.fields]).write.mode("errorifexists") \
             .parquet(self._path(batch_id, attempt))
@@ -62,15 +62,18 @@ class VersionedTable:
             .coalesce(1).write.mode("errorifexists").parquet(
                 os.path.join(self.root, _COMMITS, f"{BATCH}={int(batch_id)}",
                              f"{ATTEMPT}={attempt}"))
-        known = self._committed_map()
         if int(batch_id) not in known or attempt > known[int(batch_id)][0]:
             known[int(batch_id)] = (attempt, meta)
 
     def _committed_map(self) -> dict[int, tuple[str, int | None]]:
         if self._known is None:
-            chosen = self._chosen()
-            self._known = {} if chosen is None else {
-                int(r[BATCH]): (r[ATTEMPT], r["meta"]) for r in chosen.collect()}
+            known: dict[int, tuple[str, int | None]] = {}
+            rows = self._commit_rows()
+            for r in ([] if rows is None else rows.collect()):
+                batch, attempt = int(r[BATCH]), r[ATTEMPT]
+                if batch not in known or attempt > known[batch][0]:
+                    known[batch] = (attempt, r["meta"])
+            self._known = known
         return self._known
 
     def meta_before(self, batch_id: int) -> int | None:
@@ -82,17 +85,16 @@ class VersionedTable:
         return StructType(list(self.schema.fields) + [StructField(BATCH, LongType()),
                                                       StructField(ATTEMPT, StringType())])
 
-    def _chosen(self) -> DataFrame | None:
-        """One committed attempt per batch id: ``batch, attempt``."""
+    def _commit_rows(self) -> DataFrame | None:
+        """Every commit record: one small row per written attempt."""
         commits = os.path.join(self.root, _COMMITS)
         try:
-            rows = (self.spark.read
+            return (self.spark.read
                     .schema("id bigint, chosen string, meta bigint, batch bigint, attempt string")
-                    .option("basePath", commits).parquet(commits))
+                    .option("basePath", commits).parquet(commits)
+                    .select(BATCH, ATTEMPT, "meta"))
         except AnalysisException:
             return None
-        best = rows.groupBy(BATCH).agg(F.max(F.struct(ATTEMPT, "meta")).alias("c"))
-        return best.select(BATCH, F.col(f"c.{ATTEMPT}").alias(ATTEMPT), F.col("c.meta").alias("meta"))
 
     def latest_id(self, before: int | None = None) -> int | None:
         """Highest committed batch id (below ``before`` when given)."""
