@@ -38,6 +38,7 @@ MAX_BUCKETS = 100_000
 MAX_BROADCAST_BUCKETS = 1_000_000
 
 _BUCKET = "__rng_bucket"
+_HOT = "__rng_hot"
 _ORDER_DOUBLE = "__rng_order_d"
 
 _AGGS = {
@@ -142,18 +143,19 @@ def running(df: DataFrame, order_col: str, specs: list[Running],
         if hot:
             bucketed, nb = range_buckets(df, order_col, rows_per_bucket, force=True)
             hot_df = spark.createDataFrame(hot, df.select(*keys).schema) \
-                .withColumn("__hot", F.lit(True))
+                .withColumn(_HOT, F.lit(True))
             # The hot-key list is bounded by n / rows_per_bucket rows.
             bucketed = _null_safe_join(bucketed, hot_df, keys, broadcast_right=True)
-            bucketed = bucketed.withColumn(
-                _BUCKET, F.when(F.col("__hot"), F.col(_BUCKET)).otherwise(F.lit(0))) \
-                .drop("__hot")
+            bucketed = (bucketed.withColumn(_HOT, F.coalesce(F.col(_HOT), F.lit(False)))
+                        .withColumn(_BUCKET, F.when(F.col(_HOT), F.col(_BUCKET))
+                                    .otherwise(F.lit(0))))
             carry_rows_bound = len(hot) * nb
         else:
             bucketed, nb = df.withColumn(_BUCKET, F.lit(0)), 1
             carry_rows_bound = 0
     else:
         bucketed, nb = range_buckets(df, order_col, rows_per_bucket)
+        bucketed = bucketed.withColumn(_HOT, F.lit(True))
         carry_rows_bound = nb
 
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
@@ -183,7 +185,8 @@ def running(df: DataFrame, order_col: str, specs: list[Running],
                 col = F.coalesce(col, F.lit(0))
             out = out.withColumn(s.name, col)
     else:
-        totals = valued.groupBy(*keys, _BUCKET).agg(
+        # Only ranges of cut keys carry anything in: at most (hot keys x ranges) rows.
+        totals = valued.where(F.col(_HOT)).groupBy(*keys, _BUCKET).agg(
             *[_AGGS[s.how][0](F.col(value_names[s.name])).alias(value_names[s.name])
               for s in specs])
         bucket_order = F.col(_BUCKET).desc() if descending else F.col(_BUCKET).asc()
@@ -207,4 +210,4 @@ def running(df: DataFrame, order_col: str, specs: list[Running],
             out = out.withColumn(s.name, col)
         out = out.drop(*carry_names.values())
 
-    return out.drop(_BUCKET, *inner_names.values(), *value_names.values())
+    return out.drop(_BUCKET, _HOT, *inner_names.values(), *value_names.values())
