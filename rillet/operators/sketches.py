@@ -47,11 +47,13 @@ def heavy_hitters(df: DataFrame, col: str, phi: float = 0.01, eps: float = 0.001
     Returns ``value, est``.
     """
     k = math.floor(1.0 / eps)
+    # N is a plain count in the JVM; the Python summaries are computed once.
+    n = df.where(F.col(col).isNotNull()).count()
     summaries = df.select(col).mapInPandas(
         _summarise(col, k), f"value {df.schema[col].dataType.simpleString()}, est bigint, "
                             "is_total boolean")
-    merged = summaries.groupBy("is_total", "value").agg(F.sum("est").alias("est"))
-    n = merged.where(F.col("is_total")).agg(F.sum("est").alias("n")).first()["n"] or 0
+    merged = (summaries.where(~F.col("is_total")).groupBy("value")
+              .agg(F.sum("est").alias("est")))
     bar = (phi - eps) * n
-    return merged.where(~F.col("is_total") & (F.col("est") >= F.lit(bar))) \
+    return merged.where(F.col("est") >= F.lit(bar)) \
         .select("value", F.col("est").cast("bigint").alias("est"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rillet.functions.timefmt import utc_day
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET
 from rillet.operators.sequences import classify_matches, first_follower
+from rillet.session import materialize
 from rillet.sources.sinks import write_table
 from rillet.sources.tables import read_table
 
@@ -72,9 +73,10 @@ def lower_median_by(df: DataFrame, group_col: str, value_col: str, out_col: str)
 def order_lifecycle_daily(spark: SparkSession, base_dir: str,
                           rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Per UTC day of creation: starts, paid within 15 minutes, timeouts, lower median delay."""
-    m = order_matches(read_table(spark, base_dir, "order_events"),
-                      rows_per_bucket=rows_per_bucket).withColumn(
-        "day", utc_day(F.col("create_ms")))
+    # Counts and the median both read the matched starts: keep them once.
+    m = materialize(order_matches(read_table(spark, base_dir, "order_events"),
+                                  rows_per_bucket=rows_per_bucket).withColumn(
+        "day", utc_day(F.col("create_ms"))))
     counts = m.groupBy("day").agg(
         F.count(F.lit(1)).alias("starts"),
         F.count(F.when(F.col("status") == "paid", 1)).alias("paid"),

@@ -82,8 +82,10 @@ def watermark_delay_search(spark: SparkSession, base_dir: str, target: float = 0
     cap = max_delay_ms + 1
     slack = (F.col("__m") - floor_to(F.col("event_ms"), size_ms) - F.lit(size_ms))
     # least() skips nulls, so the first row (no earlier maximum) is dropped first.
-    slacks = scanned.where(F.col("__m").isNotNull()) \
-        .select(F.least(slack, F.lit(cap)).alias("slack")).where(F.col("slack") >= 0)
+    # The slacks are read by three small aggregations: keep them once.
+    slacks = materialize(scanned.where(F.col("__m").isNotNull())
+                         .select(F.least(slack, F.lit(cap)).alias("slack"))
+                         .where(F.col("slack") >= 0))
     n = clicks.count()
     allowed = math.floor(target * n) if n else 0
     while n and (allowed + 1) / n <= target:
@@ -146,6 +148,9 @@ def sensor_late_readings(spark: SparkSession, base_dir: str, delay_ms: int = 3_0
     wm = F.col("__m") - F.lit(delay_ms + 1)
     classified = (out.withColumn("window_start", floor_to(F.col("event_ms"), size_ms))
                   .withColumn("late", too_late_for_window(wm, F.col("window_start"), size_ms)))
+    if side_output:
+        # The side output and the counts both read the classified rows.
+        classified = materialize(classified)
     late_rows = classified.where(F.col("late")).select("seq", "id", "ts", "vc", "arrival_ms")
     side_path = resolve(late_rows, side_output, "sensor_late_readings_side")
     if side_path:
