@@ -100,3 +100,30 @@ def test_native_watermark_windows_are_final(spark):
     full = {(r[0], r[1]): r[3] for r in spark_rows(url_views_sliding(spark, src))}
     assert got and all(views <= full[(url, start)] for url, start, _, views in got)
     assert len(got) < len(full)
+
+
+def test_sensor_filter_stream_restart(spark):
+    df, src = _run_twice(spark, _filter_stream, "sensor_readings", "seq")
+    ok, message = same_rows(spark_rows(df),
+                            duckdb_rows(src, "SELECT seq, id, ts, vc, arrival_ms FROM "
+                                             "sensor_readings WHERE ts > 2", df.columns))
+    assert ok, message
+
+
+def _filter_stream(spark, base, folder, max_files_per_trigger):
+    # The filter stream has no batch-size option: each run takes what has landed.
+    del max_files_per_trigger
+    return feeds.sensor_filter_roundtrip_stream(spark, base, folder=folder)
+
+
+def test_keyed_processor_with_timers(spark):
+    from rillet.streaming.keyed import keyed_process_top_urls
+    from tests.test_fixtures import CLICKS
+    from tests.tables import write_tables
+
+    base = write_tables(spark, {"click_log": CLICKS})
+    got = sorted((r.window_start, r.rank, r.url, r.views)
+                 for r in keyed_process_top_urls(spark, base).collect())
+    assert got == [(-5000, 1, "./home", 2), (-5000, 2, "./cart", 1), (0, 1, "./cart", 3),
+                   (0, 2, "./home", 2), (5000, 1, "./cart", 2), (5000, 2, "./fav", 1),
+                   (10000, 1, "./home", 1)]
