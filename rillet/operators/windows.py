@@ -14,18 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def window_starts(ts_ms: Column, size_ms: int, slide_ms: int | None = None) -> Column:
-    """Array of the starts of every window of ``size_ms``/``slide_ms`` holding ``ts_ms``."""
-    slide = slide_ms or size_ms
-    last = F.floor(ts_ms / F.lit(slide)).cast("bigint") * F.lit(slide)
-    count = -(-size_ms // slide)
-    starts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)),
-                         lambda i: last - i.cast("bigint") * F.lit(slide))
-    if size_ms % slide == 0:
-        return starts
-    return F.filter(starts, lambda s: s + F.lit(size_ms) > ts_ms)
-
-
 def tumbling_start(ts_ms: Column, size_ms: int) -> Column:
     """Start of the tumbling window of ``size_ms`` holding ``ts_ms``."""
     return (F.floor(ts_ms / F.lit(size_ms)).cast("bigint") * F.lit(size_ms))

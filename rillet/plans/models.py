@@ -111,7 +111,9 @@ def order_creation_features(events: DataFrame,
     hist = (scanned.where(F.col("is_start") == 1)
             .select("user_id", F.col("t").alias("create_ms"), "prior_orders", "prior_outcomes",
                     "prior_paid", "prev_create")
-            .groupBy("user_id", "create_ms").agg(*[F.first(c).alias(c) for c in (
+            # Creates of one buyer at the same instant do not see each other:
+            # the smallest history among them is the one before all of them.
+            .groupBy("user_id", "create_ms").agg(*[F.min(c).alias(c) for c in (
                 "prior_orders", "prior_outcomes", "prior_paid", "prev_create")]))
     modifies = (events.where(F.col("event_type") == "modify").distinct()
                 .join(base.select("order_id", "create_ms"), "order_id")
