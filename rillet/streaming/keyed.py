@@ -26,6 +26,7 @@ from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, Stateful
 from rillet.plans.clicks import url_window_counts
 from rillet.session import job_dir
 from rillet.streaming.runner import run_available
+from rillet.streaming.state import exists
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 END_OF_INPUT_MS = 7_258_118_400_000  # 2200-01-01T00:00:00Z, far past any real window
@@ -105,3 +106,98 @@ def keyed_process_top_urls(spark: SparkSession, base_dir: str, n: int = 2,
     writer = ranked.writeStream.format("parquet").outputMode("append").option("path", target)
     run_available(writer, os.path.join(folder, "checkpoint"))
     return spark.read.schema(OUTPUT_DDL).parquet(target)
+
+
+TIMER_INPUT_DDL = "user_name string, event_ms bigint, offset_id bigint, event_ts timestamp"
+TIMER_OUTPUT_DDL = ("user_name string, timer_ms bigint, registered_offset bigint, "
+                    "fired_at_ms bigint")
+
+
+class ClickTimerProcessor(StatefulProcessor):
+    """Per user, an event-time timer ``delay_ms`` after each click.
+
+    A timer at ``T`` fires once the watermark (largest event time minus the
+    configured lateness, minus 1 ms) reaches ``T``; Spark's own watermark is
+    1 ms higher, so the timer is registered at ``T + 1``.  A second
+    registration of a pending timer is absorbed; the map state remembers the
+    first registering click of each pending timer and is cleared on firing.
+    """
+
+    def __init__(self, delay_ms: int = 10_000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getMapState("pending", "timer_ms bigint", "offset bigint")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        if user is not None:
+            for frame in rows:
+                for event_ms, offset in sorted(zip(frame["event_ms"], frame["offset_id"]),
+                                               key=lambda r: r[1]):
+                    timer = int(event_ms) + self.delay_ms
+                    if not self.pending.containsKey((timer,)):
+                        self.pending.updateValue((timer,), (int(offset),))
+                        self.handle.registerTimer(timer + 1)
+        yield pd.DataFrame(columns=["user_name", "timer_ms", "registered_offset", "fired_at_ms"])
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        timer = int(expiredTimerInfo.getExpiryTimeInMs()) - 1
+        offset = self.pending.getValue((timer,))
+        self.pending.removeKey((timer,))
+        watermark = int(timerValues.getCurrentWatermarkInMs())
+        # Reported in the job's own terms (1 ms below Spark's); null at end of input.
+        fired = None if watermark >= END_OF_INPUT_MS - 86_400_000 else watermark - 1
+        yield pd.DataFrame({"user_name": [key[0]], "timer_ms": [timer],
+                            "registered_offset": [int(offset[0]) if offset else None],
+                            "fired_at_ms": [fired]})
+
+    def close(self) -> None:
+        pass
+
+
+def click_event_timers_stream(spark: SparkSession, base_dir: str, delay_ms: int = 10_000,
+                              lateness_ms: int = 0, folder: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Event-time timers per user from the click stream, with keyed state and timers.
+
+    The watermark advances per micro-batch, as Spark's does; with one click
+    per micro-batch it follows every row.  Clicks at or below the watermark
+    are dropped before the processor, as late data.  After the available
+    input an end-of-input mark is landed so every pending timer fires.
+    """
+    from rillet.sources.tables import stream_table
+
+    folder = folder or job_dir(spark, "click_event_timers_stream")
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    clicks = (stream_table(spark, base_dir, "click_log", max_files_per_trigger)
+              .where(F.col("event_ms").isNotNull())
+              .select("user_name", "event_ms", "offset_id",
+                      F.timestamp_millis(F.col("event_ms")).alias("event_ts")))
+    end_dir = os.path.join(folder, "end_of_input")
+    end_mark = spark.createDataFrame([(None, END_OF_INPUT_MS, None)],
+                                     "user_name string, event_ms bigint, offset_id bigint") \
+        .withColumn("event_ts", F.timestamp_millis(F.col("event_ms")))
+    if not exists(spark, end_dir):
+        spark.createDataFrame([], TIMER_INPUT_DDL).write.parquet(end_dir)
+    marks = spark.readStream.schema(TIMER_INPUT_DDL).parquet(end_dir)
+    target = os.path.join(folder, "result")
+    checkpoint = os.path.join(folder, "checkpoint")
+
+    def start(source: DataFrame):
+        timed = (source.withWatermark("event_ts", f"{lateness_ms} milliseconds")
+                 .groupBy("user_name").transformWithStateInPandas(
+                     statefulProcessor=ClickTimerProcessor(delay_ms),
+                     outputStructType=TIMER_OUTPUT_DDL, outputMode="Append",
+                     timeMode="EventTime"))
+        return timed.writeStream.format("parquet").outputMode("append").option("path", target)
+
+    # The available clicks first; then the end mark lands and the same query,
+    # restarted from its checkpoint, moves the watermark past every timer.
+    run_available(start(clicks.unionByName(marks)), checkpoint)
+    end_mark.write.mode("append").parquet(end_dir)
+    run_available(start(clicks.unionByName(marks)), checkpoint)
+    return spark.read.schema(TIMER_OUTPUT_DDL).parquet(target)

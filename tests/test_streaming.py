@@ -127,3 +127,23 @@ def test_keyed_processor_with_timers(spark):
     assert got == [(-5000, 1, "./home", 2), (-5000, 2, "./cart", 1), (0, 1, "./cart", 3),
                    (0, 2, "./home", 2), (5000, 1, "./cart", 2), (5000, 2, "./fav", 1),
                    (10000, 1, "./home", 1)]
+
+
+def test_event_time_timer_stream(spark):
+    from rillet.streaming.keyed import click_event_timers_stream
+
+    landing = tempfile.mkdtemp(prefix="rillet-landing-")
+    # Made-up clicks, one per landed file, so the watermark follows every row.
+    rows = [(1, "marry", "./home", 1000), (2, "marry", "./home", 11000),
+            (3, "alice", "./home", 11001)]
+    for i, (offset, user, url, t) in enumerate(rows):
+        path = os.path.join(landing, f"click_log-{i:03d}.parquet")
+        spark.createDataFrame([(offset, user, url, t, t, None)],
+                              "offset_id bigint, user_name string, url string, event_ms bigint, "
+                              "arrival_ms bigint, source_wm_ms bigint") \
+            .toPandas().to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = sorted(tuple(r) for r in click_event_timers_stream(
+        spark, landing, max_files_per_trigger=1).collect())
+    assert got == [("alice", 21001, 3, None), ("marry", 11000, 1, 11000),
+                   ("marry", 21000, 2, None)]
