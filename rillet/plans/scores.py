@@ -54,20 +54,30 @@ def _wavg_value(summary: list):
 WEIGHTED_AVG = Accumulator(accumulate=_wavg_accumulate, merge=_wavg_merge, value=_wavg_value)
 
 
-def aggregate_udf_weighted_avg(spark: SparkSession, base_dir: str,
-                               name: str = "weighted_avg") -> DataFrame:
+def aggregate_udf_weighted_avg(spark: SparkSession, base_dir: str, name: str = "weighted_avg",
+                               rows_per_group: int = 1_000_000) -> DataFrame:
     """A caller's aggregate function registered by name and called from SQL GROUP BY.
 
-    The partial aggregate runs once per (name, input partition) and the final
-    one merges those few summaries, so a hot name never reaches one Python
-    worker whole.
+    Spark gives a pandas aggregate its whole group at once, so the SQL runs it
+    in two levels: names holding more than ``rows_per_group`` rows (at most
+    n / rows_per_group of them, joined in by broadcast) are split by input
+    partition and summarised per piece; every other name is one group.  The
+    outer level merges the few summaries of each name.
     """
     partial, final = register_aggregate(spark, name, WEIGHTED_AVG, "double")
-    read_table(spark, base_dir, "score_sheet").createOrReplaceTempView("score_sheet_v")
+    sheet = read_table(spark, base_dir, "score_sheet")
+    sheet.createOrReplaceTempView("score_sheet_v")
+    hot = (sheet.groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+           .where(F.col("n") > rows_per_group).select("name").collect())
+    spark.createDataFrame(hot, "name string").createOrReplaceTempView("score_sheet_hot_names")
     return spark.sql(f"""
         SELECT name, {final}(acc) AS weighted_avg FROM (
-          SELECT name, {partial}(score, weight) AS acc
-          FROM score_sheet_v GROUP BY name, spark_partition_id())
+          SELECT s.name, {partial}(s.score, s.weight) AS acc
+          FROM score_sheet_v s
+          LEFT JOIN (SELECT /*+ BROADCAST(h) */ name FROM score_sheet_hot_names h) h
+            ON s.name <=> h.name
+          GROUP BY s.name,
+                   CASE WHEN h.name IS NOT NULL THEN spark_partition_id() ELSE -1 END)
         GROUP BY name""")
 
 

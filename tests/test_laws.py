@@ -45,10 +45,17 @@ def test_changelog_folds_to_totals(spark, scale):
     assert last == totals
 
 
-def test_udaf_equals_native_average(spark):
+@pytest.mark.parametrize("rows_per_group", [1_000_000, 5])
+def test_udaf_equals_native_average(spark, rows_per_group):
     base = data_dir("odd")
-    ok, message = same_rows(spark_rows(scores.aggregate_udf_weighted_avg(spark, base)),
-                            spark_rows(scores.weighted_score_average(spark, base)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        got = spark_rows(scores.aggregate_udf_weighted_avg(spark, base,
+                                                           rows_per_group=rows_per_group))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    ok, message = same_rows(got, spark_rows(scores.weighted_score_average(spark, base)))
     assert ok, message
 
 
