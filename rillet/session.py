@@ -65,8 +65,12 @@ def job_dir(spark: SparkSession, job: str, key: str | None = None) -> str:
 
     With ``key`` the folder is stable, so a restarted streaming job finds its
     checkpoint and output again; without it every call gets a new folder.
+    Stable folders include the library version, because the layout of the
+    state a job keeps there belongs to that version.
     """
-    leaf = key if key is not None else uuid.uuid4().hex
+    from rillet import __version__
+
+    leaf = f"v{__version__}-{key}" if key is not None else uuid.uuid4().hex
     return os.path.join(checkpoint_root(spark), "rillet", job, leaf)
 
 
