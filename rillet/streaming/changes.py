@@ -113,7 +113,7 @@ def hub_current_state_stream(spark: SparkSession, base_dir: str, folder: str | N
     The state keeps, per hub, the change with the largest position - deletes
     included, as tombstones - so a replayed or late older change can never
     revive a deleted hub or overwrite a newer image.  Hubs are spread over
-    ``buckets`` hash buckets; a micro-batch reads and rewrites only the buckets
+    ``buckets`` hash buckets; a micro-batch reads and writes anew only the buckets
     its changes touch, and a small index (one row per bucket) records which
     micro-batch last wrote each bucket.  Buckets never touched still hold the
     snapshot rows.

@@ -4,15 +4,16 @@ Spark's own watermark moves once per micro-batch.  These jobs need the
 watermark in force before every single row (the largest earlier event time
 minus a delay), so each micro-batch is handled in ``foreachBatch``:
 
-* the largest event time of all earlier batches is carried as state;
+* the largest event time of all earlier batches is carried in the commit
+  record of the state table;
 * inside the batch a running maximum over the arrival order gives each row's
   watermark (:mod:`rillet.operators.ordered`), and rows are classified;
 * partial results of windows that may still change are carried as state,
   windows the watermark has closed are appended to the result table;
 * at the end of the available input every remaining window closes.
 
-Outputs and state are versioned by batch id (:mod:`rillet.streaming.state`),
-so a replayed batch rewrites exactly what it wrote before.
+Outputs and state are written once per batch id (:mod:`rillet.streaming.state`);
+a replayed batch writes a new attempt and readers take one attempt per batch.
 """
 
 from __future__ import annotations
