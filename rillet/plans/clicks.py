@@ -91,8 +91,8 @@ def rank_window_pairs(frame: "pd.DataFrame", n: int = 2) -> "pd.DataFrame":
     """
     import pandas as pd
 
-    keyed = frame.assign(__u=frame["url"].map(lambda u: u.encode("utf-8")))
-    ordered = keyed.sort_values(["window_end", "views", "__u"], ascending=[True, False, True],
+    # Python orders strings by code point, the same order as their UTF-8 bytes.
+    ordered = frame.sort_values(["window_end", "views", "url"], ascending=[True, False, True],
                                 kind="stable")
     ordered = ordered.assign(rank=ordered.groupby("window_end", sort=False).cumcount() + 1)
     top = ordered[ordered["rank"] <= n]

@@ -45,7 +45,23 @@ def generated_table(spark: SparkSession, rows: int, columns: dict, seed: int = 4
     """Generate ``rows`` rows with one column per ``name -> rule``."""
     base = spark.range(0, rows, numPartitions=partitions) if partitions \
         else spark.range(0, rows)
-    seq = F.col("id")
+    return base.select(*_columns(F.col("id"), columns, seed))
+
+
+def generated_stream(spark: SparkSession, rows_per_batch: int, columns: dict,
+                     seed: int = 42) -> DataFrame:
+    """The same rows as an unbounded stream, ``rows_per_batch`` per micro-batch.
+
+    Spark's ``rate-micro-batch`` source numbers its rows 0, 1, 2, ... across
+    batches, so the stream yields exactly the rows of :func:`generated_table`
+    in sequence order, whatever the trigger timing.
+    """
+    source = (spark.readStream.format("rate-micro-batch")
+              .option("rowsPerBatch", str(rows_per_batch)).load())
+    return source.select(*_columns(F.col("value"), columns, seed))
+
+
+def _columns(seq: Column, columns: dict, seed: int) -> list[Column]:
     cols = []
     for name, rule in columns.items():
         if isinstance(rule, Sequence):
@@ -59,4 +75,4 @@ def generated_table(spark: SparkSession, rows: int, columns: dict, seed: int = 4
             cols.append(F.element_at(options, pick).alias(name))
         else:
             raise TypeError(f"unknown column rule for {name}: {rule!r}")
-    return base.select(*cols)
+    return cols

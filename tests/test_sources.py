@@ -47,3 +47,22 @@ def test_event_time_units(spark):
     row = df.select(F.unix_millis(event_time(F.col("ms"))).alias("a"),
                     F.unix_millis(event_time(F.col("s"), "s")).alias("b")).first()
     assert (row.a, row.b) == (1_000, 1_000)
+
+
+def test_generated_stream_equals_table(spark):
+    from rillet.sources.generated import generated_stream
+
+    spec = {"id": UniformInt(1, 10), "ts": Sequence(1), "vc": UniformInt(1, 100)}
+    out = os.path.join(tempfile.mkdtemp(prefix="rillet-gen-"), "t")
+    query = (generated_stream(spark, 100, spec, seed=3).writeStream.format("parquet")
+             .option("path", out).option("checkpointLocation", out + "_ckpt")
+             .trigger(processingTime="100 milliseconds").start())
+    try:
+        while query.lastProgress is None or query.lastProgress.get("batchId", 0) < 2:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    got = spark.read.parquet(out).collect()
+    n = len(got)
+    assert n >= 300 and n % 100 == 0
+    assert sorted(got) == sorted(generated_table(spark, n, spec, seed=3).collect())
