@@ -18,7 +18,6 @@ results: an associative reduce, an accumulator with a merge, a top-k.
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 from typing import Any, Callable
 
