@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
                                                       StatefulProcessorHandle, TimerValues)
 
+from rillet.functions.timefmt import seconds_to_ms
 from rillet.plans.clicks import url_window_counts
 from rillet.session import job_dir
 from rillet.streaming.runner import run_available
@@ -201,3 +202,94 @@ def click_event_timers_stream(spark: SparkSession, base_dir: str, delay_ms: int
     end_mark.write.mode("append").parquet(end_dir)
     run_available(start(clicks.unionByName(marks)), checkpoint)
     return spark.read.schema(TIMER_OUTPUT_DDL).parquet(target)
+
+
+DEADLINE_INPUT_DDL = "id string, seq bigint, event_ms bigint, event_ts timestamp"
+DEADLINE_OUTPUT_DDL = "id string, deadline_ms bigint, first_seq bigint, fired_at_ms bigint"
+
+
+class DeadlineProcessor(StatefulProcessor):
+    """Per key, one absolute event-time timer set at the key's first row.
+
+    Later rows of the key do not set it again.  When it fires the processor
+    reports the watermark in the job's own terms (1 ms below Spark's), or null
+    when it only fires at the end of the input, and clears the key's state.
+    """
+
+    def __init__(self, deadline_ms: int):
+        self.deadline_ms = deadline_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.first = handle.getValueState("first_seq", "seq bigint")
+
+    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
+        first = None
+        for frame in rows:
+            seqs = frame["seq"].dropna()
+            if key[0] is not None and len(seqs):
+                low = int(seqs.min())
+                first = low if first is None else min(first, low)
+        if key[0] is not None and first is not None and not self.first.exists():
+            self.first.update((first,))
+            self.handle.registerTimer(self.deadline_ms + 1)
+        yield pd.DataFrame(columns=["id", "deadline_ms", "first_seq", "fired_at_ms"])
+
+    def handleExpiredTimer(self, key, timerValues: TimerValues,
+                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
+        watermark = int(timerValues.getCurrentWatermarkInMs())
+        fired = None if watermark >= END_OF_INPUT_MS - 86_400_000 else watermark - 1
+        first = self.first.get()
+        yield pd.DataFrame({"id": [key[0]], "deadline_ms": [self.deadline_ms],
+                            "first_seq": [int(first[0]) if first else None],
+                            "fired_at_ms": [fired]})
+
+    def close(self) -> None:
+        pass
+
+
+def _with_end_mark(spark: SparkSession, folder: str, source: DataFrame, input_ddl: str,
+                   mark: tuple, build) -> None:
+    """Run ``build(source + end marks)`` over the available input, then land one
+    end-of-input mark and run the same query again from its checkpoint."""
+    end_dir = os.path.join(folder, "end_of_input")
+    if not exists(spark, end_dir):
+        spark.createDataFrame([], input_ddl).write.parquet(end_dir)
+    marks = spark.readStream.schema(input_ddl).parquet(end_dir)
+    checkpoint = os.path.join(folder, "checkpoint")
+    run_available(build(source.unionByName(marks)), checkpoint)
+    spark.createDataFrame([mark], input_ddl).write.mode("append").parquet(end_dir)
+    run_available(build(source.unionByName(marks)), checkpoint)
+
+
+def sensor_deadline_timer_stream(spark: SparkSession, base_dir: str, deadline_ms: int = 5_000,
+                                 delay_ms: int = 3_000, folder: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Per sensor, an absolute deadline timer on the stream of readings.
+
+    Event time is ``ts`` seconds; the watermark lags the largest event time by
+    ``delay_ms``.  One row per sensor: its first reading's seq and the
+    watermark at which the deadline fired (null: only at the end of input).
+    """
+    from rillet.sources.tables import stream_table
+
+    folder = folder or job_dir(spark, "sensor_deadline_timer_stream")
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    readings = (stream_table(spark, base_dir, "sensor_readings", max_files_per_trigger)
+                .where(F.col("ts").isNotNull())
+                .select("id", "seq", seconds_to_ms(F.col("ts")).alias("event_ms"))
+                .withColumn("event_ts", F.timestamp_millis(F.col("event_ms"))))
+    target = os.path.join(folder, "result")
+
+    def build(source: DataFrame):
+        timed = (source.withWatermark("event_ts", f"{delay_ms} milliseconds")
+                 .groupBy("id").transformWithStateInPandas(
+                     statefulProcessor=DeadlineProcessor(deadline_ms),
+                     outputStructType=DEADLINE_OUTPUT_DDL, outputMode="Append",
+                     timeMode="EventTime"))
+        return timed.writeStream.format("parquet").outputMode("append").option("path", target)
+
+    mark = (None, None, END_OF_INPUT_MS, None)
+    _with_end_mark(spark, folder, readings, DEADLINE_INPUT_DDL, mark, build)
+    return spark.read.schema(DEADLINE_OUTPUT_DDL).parquet(target)

@@ -147,3 +147,20 @@ def test_event_time_timer_stream(spark):
         spark, landing, max_files_per_trigger=1).collect())
     assert got == [("alice", 21001, 3, None), ("marry", 11000, 1, 11000),
                    ("marry", 21000, 2, None)]
+
+
+def test_deadline_timer_stream(spark):
+    from rillet.streaming.keyed import sensor_deadline_timer_stream
+
+    landing = tempfile.mkdtemp(prefix="rillet-landing-")
+    # Made-up readings, one per landed file: at 8 s the watermark (3 s delay) is
+    # 4,999, below the 5,000 ms deadline; at 9 s it is 5,999 and the timer fires.
+    rows = [(1, "s1", 8, 1, 0), (2, "s1", 9, 1, 0), (3, "s2", 9, 1, 0)]
+    for i, row in enumerate(rows):
+        path = os.path.join(landing, f"sensor_readings-{i:03d}.parquet")
+        spark.createDataFrame([row], "seq bigint, id string, ts bigint, vc int, "
+                                     "arrival_ms bigint").toPandas().to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    got = sorted(tuple(r) for r in sensor_deadline_timer_stream(
+        spark, landing, max_files_per_trigger=1).collect())
+    assert got == [("s1", 5000, 1, 5999), ("s2", 5000, 3, 5999)]
