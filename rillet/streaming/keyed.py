@@ -14,6 +14,7 @@ timers fire, as a bounded job flushes its windows at the end.
 
 from __future__ import annotations
 
+import datetime
 import os
 from typing import Iterator
 
@@ -178,17 +179,9 @@ def click_event_timers_stream(spark: SparkSession, base_dir: str, delay_ms: int
               .where(F.col("event_ms").isNotNull())
               .select("user_name", "event_ms", "offset_id",
                       F.timestamp_millis(F.col("event_ms")).alias("event_ts")))
-    end_dir = os.path.join(folder, "end_of_input")
-    end_mark = spark.createDataFrame([(None, END_OF_INPUT_MS, None)],
-                                     "user_name string, event_ms bigint, offset_id bigint") \
-        .withColumn("event_ts", F.timestamp_millis(F.col("event_ms")))
-    if not exists(spark, end_dir):
-        spark.createDataFrame([], TIMER_INPUT_DDL).write.parquet(end_dir)
-    marks = spark.readStream.schema(TIMER_INPUT_DDL).parquet(end_dir)
     target = os.path.join(folder, "result")
-    checkpoint = os.path.join(folder, "checkpoint")
 
-    def start(source: DataFrame):
+    def build(source: DataFrame):
         timed = (source.withWatermark("event_ts", f"{lateness_ms} milliseconds")
                  .groupBy("user_name").transformWithStateInPandas(
                      statefulProcessor=ClickTimerProcessor(delay_ms),
@@ -196,11 +189,7 @@ def click_event_timers_stream(spark: SparkSession, base_dir: str, delay_ms: int
                      timeMode="EventTime"))
         return timed.writeStream.format("parquet").outputMode("append").option("path", target)
 
-    # The available clicks first; then the end mark lands and the same query,
-    # restarted from its checkpoint, moves the watermark past every timer.
-    run_available(start(clicks.unionByName(marks)), checkpoint)
-    end_mark.write.mode("append").parquet(end_dir)
-    run_available(start(clicks.unionByName(marks)), checkpoint)
+    _with_end_mark(spark, folder, clicks, TIMER_INPUT_DDL, (None, END_OF_INPUT_MS, None), build)
     return spark.read.schema(TIMER_OUTPUT_DDL).parquet(target)
 
 
@@ -258,7 +247,10 @@ def _with_end_mark(spark: SparkSession, folder: str, source: DataFrame, input_dd
     marks = spark.readStream.schema(input_ddl).parquet(end_dir)
     checkpoint = os.path.join(folder, "checkpoint")
     run_available(build(source.unionByName(marks)), checkpoint)
-    spark.createDataFrame([mark], input_ddl).write.mode("append").parquet(end_dir)
+    # ``mark`` fills every column but the last, the event-time timestamp.
+    end_ts = datetime.datetime.fromtimestamp(END_OF_INPUT_MS / 1000, datetime.timezone.utc)
+    spark.createDataFrame([tuple(mark) + (end_ts,)], input_ddl).write.mode("append") \
+        .parquet(end_dir)
     run_available(build(source.unionByName(marks)), checkpoint)
 
 
@@ -290,6 +282,6 @@ def sensor_deadline_timer_stream(spark: SparkSession, base_dir: str, deadline_ms
                      timeMode="EventTime"))
         return timed.writeStream.format("parquet").outputMode("append").option("path", target)
 
-    mark = (None, None, END_OF_INPUT_MS, None)
+    mark = (None, None, END_OF_INPUT_MS)
     _with_end_mark(spark, folder, readings, DEADLINE_INPUT_DDL, mark, build)
     return spark.read.schema(DEADLINE_OUTPUT_DDL).parquet(target)

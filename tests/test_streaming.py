@@ -164,3 +164,16 @@ def test_deadline_timer_stream(spark):
     got = sorted(tuple(r) for r in sensor_deadline_timer_stream(
         spark, landing, max_files_per_trigger=1).collect())
     assert got == [("s1", 5000, 1, 5999), ("s2", 5000, 3, 5999)]
+
+
+def test_deadline_fires_at_end_of_input(spark):
+    from rillet.streaming.keyed import sensor_deadline_timer_stream
+
+    landing = tempfile.mkdtemp(prefix="rillet-landing-")
+    # A made-up reading whose watermark never reaches the deadline.
+    path = os.path.join(landing, "sensor_readings-000.parquet")
+    spark.createDataFrame([(1, "s1", 4, 1, 0)], "seq bigint, id string, ts bigint, vc int, "
+                                              "arrival_ms bigint").toPandas() \
+        .to_parquet(path, index=False)
+    got = [tuple(r) for r in sensor_deadline_timer_stream(spark, landing).collect()]
+    assert got == [("s1", 5000, 1, None)]
