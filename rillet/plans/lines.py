@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import udtf
 
-from rillet.functions.text import split_fields
+from rillet.functions.text import split_fields, tokens_with_length
 from rillet.functions.timefmt import floor_to
 from rillet.functions.udfs import register_table_function
 from rillet.sources.lines import parse_click_lines, parse_sensor_lines, split_good_bad
@@ -46,12 +46,17 @@ def ingest_click_lines(spark: SparkSession, base_dir: str, sink: str | None = AU
     return _land(good, bad, sink, quarantine, "ingest_click_lines")
 
 
-def word_tokens(lines: DataFrame) -> DataFrame:
-    """One row per token: line_id, pos (1-based), word, length (code points)."""
-    return lines.select("line_id", F.posexplode(split_fields(F.col("line"), " "))
-                        .alias("p", "word")).select(
-        "line_id", (F.col("p") + 1).cast("int").alias("pos"), "word",
-        F.length("word").cast("int").alias("length"))
+def word_tokens(lines: DataFrame, keep_empty_lines: bool = False) -> DataFrame:
+    """One row per token: line_id, pos (1-based), word, length (code points).
+
+    With ``keep_empty_lines`` a line without tokens keeps one row of nulls
+    (a left lateral join); otherwise it gives no row (a cross lateral join).
+    """
+    explode = F.posexplode_outer if keep_empty_lines else F.posexplode
+    return lines.select("line_id", explode(tokens_with_length(F.col("line")))
+                        .alias("p", "t")).select(
+        "line_id", (F.col("p") + 1).cast("int").alias("pos"), F.col("t.word").alias("word"),
+        F.col("t.length").cast("int").alias("length"))
 
 
 def socket_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,11 +73,7 @@ def tokenize_lines_cross_lateral(spark: SparkSession, base_dir: str) -> DataFram
 
 def tokenize_lines_left_lateral(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each line joined with its tokens; a line without tokens keeps one null row."""
-    lines = channel_lines(spark, base_dir, "words")
-    return lines.select("line_id", F.posexplode_outer(split_fields(F.col("line"), " "))
-                        .alias("p", "word")).select(
-        "line_id", (F.col("p") + 1).cast("int").alias("pos"), "word",
-        F.length("word").cast("int").alias("length"))
+    return word_tokens(channel_lines(spark, base_dir, "words"), keep_empty_lines=True)
 
 
 @udtf(returnType="pos int, word string, length int", useArrow=True)
