@@ -38,3 +38,19 @@ def test_report_matches_ranking(spark):
         assert stamp.match(r.window_start_text) and stamp.match(r.window_end_text)
         positions = [r.message.find(f"{u} ({v} views)") for _, u, v in top]
         assert all(p >= 0 for p in positions) and positions == sorted(positions)
+
+
+def test_startup_positions(spark):
+    from rillet.plans import hub
+
+    base = data_dir("sf0.01")
+    every = hub.cdc_startup_position(spark, base, mode="earliest")
+    positions = sorted(r.pos for r in every.collect())
+    assert len(positions) == len(set(positions))
+    middle = positions[len(positions) // 2]
+    from_offset = sorted(r.pos for r in hub.cdc_startup_position(spark, base, mode="offset",
+                                                                  value=middle).collect())
+    assert from_offset == [p for p in positions if p >= middle]
+    assert hub.cdc_startup_position(spark, base, mode="latest").count() == 0
+    stamped = hub.cdc_startup_position(spark, base).collect()
+    assert stamped and all(r.ts_ms >= hub.DEFAULT_START_MS for r in stamped)
