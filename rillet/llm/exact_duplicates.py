@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from rillet.llm.corpus import SPACES, stored, table
 from rillet.session import job_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on the executors' disks, without space set aside in advance by each of its many small stores.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 STATE = "digest binary, group_size bigint, best struct<n_chars: int, order: bigint>"
 
 
@@ -42,8 +47,9 @@ def digest_groups(spark: SparkSession, landing: str, schema, state_dir: str) ->
     continues with the same state.  A micro-batch that runs again writes the
     same folder again.
     """
-    session = spark.newSession()  # its state store setting stays its own
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session = spark.newSession()  # its state store settings stay its own
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     updates = session.readStream.schema(schema).parquet(landing).groupBy("digest").agg(*_best())
     (updates.writeStream.outputMode("update").trigger(availableNow=True)
