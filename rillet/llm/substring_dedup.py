@@ -5,6 +5,9 @@ two neighbouring words in it.  Consecutive windows with the same minimiser
 travel together, as one packed string with the words of all of them, to the
 bucket of that minimiser.  Equal windows meet there; sorting a bucket by
 document lets every window be compared, in full, with all earlier documents.
+
+Packed strings overlap, so each task compresses those that go to the same
+partition together before they are shuffled.
 """
 
 from __future__ import annotations
@@ -14,34 +17,63 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.arrow_text import SPACE, Texts, chunks
 from rillet.llm.corpus import table
 
-PACKED = "bucket bigint, doc_id bigint, text_hash bigint, first int, packed binary"
-SPANS = "doc_id bigint, text_hash bigint, start int, stop int"
+BLOCKS = "partition int, runs int, block binary"
+PACKED = "bucket bigint, id bigint, text_hash bigint, first bigint, packed binary"
+SPANS = "id bigint, text_hash bigint, start int, stop int"
+#: Stands for a null id among the ids, below every other.
+NO_ID = -(1 << 63)
 
 
-def _pack(window: int):
-    """Packed runs of windows, by minimiser, of every text with at least one window."""
+def _pack(window: int, partitions: int):
+    """Packed runs of windows of every text, compressed together by the partition of their minimiser."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor(level=3).compress
         for batch in batches:
-            for at, part in chunks(batch.column("text"), 2 << 20):
+            for at, part in chunks(batch.column("text")):
                 found = _runs(Texts(part), window)
                 if found is None:
                     continue
                 of, minimiser, first, packed = found
-                ids = [batch.column(name).slice(at, len(part)).take(pa.array(of)) for name in ("doc_id", "text_hash")]
+                ids, hashes = (batch.column(name).slice(at, len(part)).to_numpy()[of] for name in ("id", "text_hash"))
+                partition = (minimiser.view(np.uint64) % np.uint64(partitions)).astype(np.int64)
+                order = np.argsort(partition, kind="stable")
+                wide = ids[order].view(np.uint8).reshape(-1, 8)
+                short = np.column_stack([minimiser.view(np.uint64) >> np.uint64(32), hashes & 0xFFFFFFFF, first])
+                short = short.astype(np.uint32)[order]
+                cuts = np.flatnonzero(np.append(True, np.diff(partition[order]) != 0))
+                ends = np.append(cuts[1:], len(order))
+                packed = [packed[i] for i in order.tolist()]
+                blocks = [compress(wide[a:b].T.tobytes() + short[a:b].T.tobytes() + b"\n".join(packed[a:b]))
+                          for a, b in zip(cuts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(minimiser), *ids, pa.array(first, pa.int32()), pa.array(packed, pa.binary())],
-                    ["bucket", "doc_id", "text_hash", "first", "packed"])
+                    [pa.array(partition[order][cuts], pa.int32()), pa.array(ends - cuts, pa.int32()),
+                     pa.array(blocks, pa.binary())], ["partition", "runs", "block"])
 
     return pack
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of compressed blocks, one row each."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for runs, block in zip(batch.column("runs").to_pylist(), batch.column("block")):
+            data = decompress(block.as_py())
+            ids = np.frombuffer(data, dtype=np.uint8, count=8 * runs).reshape(8, runs).T.copy().view(np.int64)[:, 0]
+            short = np.frombuffer(data, dtype=np.uint32, count=3 * runs, offset=8 * runs).reshape(3, runs)
+            bucket, text_hash, first = short.astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (bucket, ids, text_hash, first)), pa.array(data[20 * runs:].split(b"\n"), pa.binary())],
+                ["bucket", "id", "text_hash", "first", "packed"])
+
+
 def _runs(texts: Texts, window: int):
     """Text, minimiser, first word and packed words of each run of windows that share a minimiser."""
     words = texts.words()
@@ -75,7 +107,7 @@ class _Bucket:
     def __init__(self, window: int):
         self.window, self.seen = window, {}
 
-    def repeated(self, doc_id: int | None, first: int, packed: bytes) -> list[tuple[int, int]]:
+    def repeated(self, doc_id: int, first: int, packed: bytes) -> list[tuple[int, int]]:
         """Word spans covered by windows of earlier documents; the others become known."""
         ends = [*np.flatnonzero(SPACE[np.frombuffer(packed, dtype=np.uint8)]).tolist(), len(packed)]
         start, spans = 0, []
@@ -105,7 +137,7 @@ def _repeats(window: int):
             several = stops - starts > 1
             several[[0, -1]] = True
             doc_ids, hashes, firsts, packed = (batch.column(name) for name in
-                                               ("doc_id", "text_hash", "first", "packed"))
+                                               ("id", "text_hash", "first", "packed"))
             out = []
             for start, stop in zip(starts[several].tolist(), stops[several].tolist()):
                 if bucket is None or keys[start] != at:
@@ -117,7 +149,7 @@ def _repeats(window: int):
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-                    ["doc_id", "text_hash", "start", "stop"])
+                    ["id", "text_hash", "start", "stop"])
 
     return find
 
@@ -147,16 +179,16 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     that share an id never remove each other's words, and other columns are
     ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "text_hash", F.xxhash64("text"))
-    spans = (texts.mapInArrow(_pack(window), PACKED)
-             .repartition("bucket").sortWithinPartitions("bucket", "doc_id")
-             .mapInArrow(_repeats(window), SPANS)
-             .groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-             .select(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_hash"), "spans"))
+    doc_id = F.col("doc_id").cast("long")
+    texts = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(NO_ID)).alias("id"),
+                        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spans = (texts.select("id", "text_hash", "text").mapInArrow(_pack(window, partitions), BLOCKS)
+             .repartitionById(partitions, F.col("partition")).mapInArrow(_unpack, PACKED)
+             .sortWithinPartitions("bucket", "id").mapInArrow(_repeats(window), SPANS)
+             .groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     keep = F.arrow_udf(_keep, "kept string, n_words bigint, n_removed bigint")
-    return (texts.join(spans.hint("shuffle_hash"),
-                       F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash")), "left")
+    return (texts.join(spans.hint("shuffle_hash"), ["id", "text_hash"], "left")
             .select("doc_id", keep("text", "spans").alias("result")).select("doc_id", "result.*"))
 
 
