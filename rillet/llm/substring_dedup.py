@@ -181,7 +181,8 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(NO_ID)).alias("id"),
-                        F.coalesce("text", F.lit("")).alias("text")).withColumn("text_hash", F.xxhash64("text"))
+                        F.coalesce("text", F.lit("")).alias("text")).withColumn(
+        "text_hash", F.crc32(F.col("text").cast("binary")))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spans = (texts.select("id", "text_hash", "text").mapInArrow(_pack(window, partitions), BLOCKS)
              .repartitionById(partitions, F.col("partition")).mapInArrow(_unpack, PACKED)
