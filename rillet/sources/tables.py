@@ -40,14 +40,13 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of the files that land in ``base_dir``.
 
-    The file source watches a folder; the glob keeps only this table's files,
-    so several tables may share one landing folder.
+    A table may be one file, a folder of part files, or several of either that
+    land as ``<name>-<anything>.parquet``; other tables may share ``base_dir``.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}*.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(base_dir)
+    return reader.parquet(os.path.join(base_dir, f"{name}{{,-*}}.parquet"))
 
 
 def register_views(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> None:
