@@ -1,12 +1,9 @@
-"""Streaming detection of paid and timed-out orders, keyed by order.
+"""Streaming detection of paid and timed-out orders.
 
-Events arrive in any order.  A create is decided once the watermark (largest
-event time seen minus ``delay_ms``) has passed its deadline: every pay that
-could be its first follower is then older than the watermark and already
-seen.  Decided starts go to the paid table or to the timeout side output of
-their micro-batch; the state keeps undecided creates and the pays recent
-enough to still follow one.  At the end of the available input every
-remaining create is decided, since the input is then complete.
+Events arrive in any order, so a payment can land long after a younger one.
+Each micro-batch only adds its creates and payments to the job's state; starts
+are decided when the available input has been read, over everything that has
+arrived so far.  A later run revises the outcomes that older events change.
 """
 
 from __future__ import annotations
@@ -19,7 +16,6 @@ from pyspark.sql import functions as F
 from rillet.plans.orders import PAY_WITHIN_MS, order_matches
 from rillet.session import job_dir, stable_key
 from rillet.sources.tables import SCHEMAS, stream_table
-from rillet.streaming.clicks import batch_max
 from rillet.streaming.runner import run_batches
 from rillet.streaming.state import VersionedTable
 
@@ -28,43 +24,27 @@ _OUT = ("order_id string, user_id string, create_ms bigint, status string, pay_m
 
 
 def order_payment_timeouts_stream(spark: SparkSession, base_dir: str,
-                                  delay_ms: int = 86_400_000, within_ms: int = PAY_WITHIN_MS,
-                                  folder: str | None = None,
+                                  within_ms: int = PAY_WITHIN_MS, folder: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Paid matches and timed-out starts from the streamed order events."""
-    folder = folder or job_dir(spark, "order_payment_timeouts", stable_key(base_dir))
-    pending = VersionedTable(spark, os.path.join(folder, "pending"), SCHEMAS["order_events"])
+    """Paid matches and timed-out starts from the streamed order events.
+
+    The newest version of the ``paid`` table and that of the ``timeouts`` side
+    output together hold every start once; their rows are returned.
+    """
+    folder = folder or job_dir(spark, "order_payment_timeouts", stable_key(base_dir, str(within_ms)))
+    events = VersionedTable(spark, os.path.join(folder, "events"), SCHEMAS["order_events"])
     paid = VersionedTable(spark, os.path.join(folder, "paid"), _OUT)
     timeouts = VersionedTable(spark, os.path.join(folder, "timeouts"), _OUT)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prev = pending.meta_before(batch_id)
-        events = batch.where(F.col("event_type").isin("create", "pay"))
-        new_max = batch_max(events, "event_ms", prev)
-        every = pending.read_before(batch_id).unionByName(events).distinct()
-        if new_max is None:
-            pending.write(every, batch_id, meta=new_max)
-            paid.write(spark.createDataFrame([], _OUT), batch_id)
-            timeouts.write(spark.createDataFrame([], _OUT), batch_id)
-            return
-        wm = new_max - delay_ms
-        matched = order_matches(every, within_ms).persist()
-        decided = matched.where(F.col("create_ms") + F.lit(within_ms) <= F.lit(wm))
-        paid.write(decided.where(F.col("status") == "paid"), batch_id)
-        timeouts.write(decided.where(F.col("status") == "timeout"), batch_id)
-        open_creates = matched.where(F.col("create_ms") + F.lit(within_ms) > F.lit(wm)) \
-            .select("order_id", "user_id", "create_ms")
-        keep_creates = every.join(
-            open_creates.select("order_id", "user_id", F.col("create_ms").alias("event_ms")),
-            on=["order_id", "user_id", "event_ms"], how="left_semi") \
-            .where(F.col("event_type") == "create")
-        keep_pays = every.where((F.col("event_type") == "pay")
-                                & (F.col("event_ms") > F.lit(wm - within_ms)))
-        pending.write(keep_creates.unionByName(keep_pays), batch_id, meta=new_max)
-        matched.unpersist()
+        events.write(batch.where(F.col("event_type").isin("create", "pay")).distinct(), batch_id)
 
     run_batches(stream_table(spark, base_dir, "order_events", max_files_per_trigger),
                 folder, process)
-    rest = order_matches(pending.read(pending.latest_id()), within_ms)
-    decided = paid.read_all().drop("batch").unionByName(timeouts.read_all().drop("batch"))
-    return decided.unionByName(rest).distinct()
+    latest = events.latest_id()
+    if latest is not None and latest != timeouts.latest_id():
+        starts = order_matches(events.read_all().drop("batch"), within_ms).persist()
+        paid.write(starts.where(F.col("status") == "paid"), latest)
+        timeouts.write(starts.where(F.col("status") == "timeout"), latest)
+        starts.unpersist()
+    return paid.read(paid.latest_id()).unionByName(timeouts.read(timeouts.latest_id()))

@@ -177,3 +177,46 @@ def test_deadline_fires_at_end_of_input(spark):
         .to_parquet(path, index=False)
     got = [tuple(r) for r in sensor_deadline_timer_stream(spark, landing).collect()]
     assert got == [("s1", 5000, 1, None)]
+
+
+STREAMS = {
+    "top_urls": (clicks.stream_top_urls, "click_log", ()),
+    "unique_visitors": (clicks.stream_unique_visitors, "click_log", ()),
+    "late_clicks": (clicks.late_click_counts_stream, "text_lines", ()),
+    "filter": (feeds.sensor_filter_roundtrip_stream, "sensor_readings", ()),
+    "words": (feeds.socket_word_count_stream, "text_lines", ()),
+    "line_windows": (feeds.sensor_line_window_reduce_stream, "text_lines", ()),
+    "ingest": (feeds.resumable_line_ingest, "text_lines", ()),
+    "orders": (stream_orders.order_payment_timeouts_stream, "order_events", ()),
+    "capture": (changes.hub_change_capture_stream, "change_log", ("hub_snapshot",)),
+    "capture_json": (changes.hub_capture_json_stream, "change_log", ("hub_snapshot",)),
+    "current": (changes.hub_current_state_stream, "change_log", ("hub_snapshot",)),
+}
+
+
+@pytest.mark.parametrize("job,name,others", STREAMS.values(), ids=STREAMS)
+def test_streams_read_tables_stored_as_folders(spark, tmp_path, job, name, others):
+    src = data_dir("sf0.001")
+    for table in (name, *others):
+        path = os.path.join(src, f"{table}.parquet")
+        (tmp_path / "file").mkdir(exist_ok=True)
+        pq.write_table(pq.read_table(path), tmp_path / "file" / f"{table}.parquet")
+        spark.read.parquet(path).repartition(3).write.parquet(f"{tmp_path}/parts/{table}.parquet")
+    pq.write_table(pq.read_table(os.path.join(src, f"{name}.parquet")), tmp_path / "file" / f"{name}_old.parquet")
+    found = [job(spark, f"{tmp_path}/{layout}", folder=f"{tmp_path}/job-{layout}") for layout in ("file", "parts")]
+    assert found[0].count() == found[1].count() > 0
+
+
+def test_order_outcomes_do_not_depend_on_arrival(spark, tmp_path):
+    src = data_dir("sf0.01")
+    events = pq.read_table(os.path.join(src, "order_events.parquet"))
+    size = math.ceil(events.num_rows / 4)
+    job = stream_orders.order_payment_timeouts_stream
+    for half in ((0, 1), (2, 3)):
+        for i in half:
+            (tmp_path / "in").mkdir(exist_ok=True)
+            pq.write_table(events.slice(i * size, size), tmp_path / "in" / f"order_events-{i}.parquet")
+        found = job(spark, f"{tmp_path}/in", folder=f"{tmp_path}/job", max_files_per_trigger=1)
+    ok, message = same_rows(spark_rows(found),
+                            duckdb_rows(src, orders.ORDER_PAYMENT_TIMEOUTS_SQL, found.columns))
+    assert ok, message
