@@ -32,7 +32,7 @@ def seconds_to_ms(seconds: Column) -> Column:
 
 def floor_to(ms: Column, step_ms: int) -> Column:
     """Start of the ``step_ms`` slot holding ``ms`` (aligned to the epoch)."""
-    return F.floor(ms / F.lit(step_ms)).cast("bigint") * F.lit(step_ms)
+    return ms - F.pmod(ms, F.lit(step_ms).cast("bigint"))
 
 
 def event_time(value: Column, unit: str = "ms") -> Column:

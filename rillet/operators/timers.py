@@ -36,10 +36,10 @@ def first_reaching(levels: DataFrame, order_col: str, level_col: str, probes: Da
     """
     lv = (levels.where(F.col(level_col).isNotNull())
           .groupBy(level_col).agg(F.min(order_col).alias("__pos"))
-          .select((F.col(level_col) * 2 + 1).alias("__k"), F.col("__pos"),
+          .select((F.col(level_col).cast("decimal(20,0)") * 2 + 1).alias("__k"), F.col("__pos"),
                   F.lit(None).cast(probes.schema[probe_col].dataType).alias("__probe")))
     pr = (probes.where(F.col(probe_col).isNotNull()).select(probe_col).distinct()
-          .select((F.col(probe_col) * 2).alias("__k"), F.lit(None).cast("bigint").alias("__pos"),
+          .select((F.col(probe_col).cast("decimal(20,0)") * 2 + 0).alias("__k"), F.lit(None).cast("bigint").alias("__pos"),
                   F.col(probe_col).alias("__probe")))
     scanned = running(lv.unionByName(pr), "__k", [Running("__first", "min", F.col("__pos"))],
                       inclusive=True, descending=True, rows_per_bucket=rows_per_bucket)

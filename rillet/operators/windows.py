@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 def tumbling_start(ts_ms: Column, size_ms: int) -> Column:
     """Start of the tumbling window of ``size_ms`` holding ``ts_ms``."""
-    return (F.floor(ts_ms / F.lit(size_ms)).cast("bigint") * F.lit(size_ms))
+    return ts_ms - F.pmod(ts_ms, F.lit(size_ms).cast("bigint"))
 
 
 def assign_windows(df: DataFrame, ts_col: str, size_ms: int, slide_ms: int | None = None,

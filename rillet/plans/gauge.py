@@ -3,6 +3,8 @@ declared sink table, and a view queried again with a narrower filter."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.session import job_dir
@@ -20,16 +22,17 @@ def _declare_source(spark: SparkSession, base_dir: str) -> None:
 
 
 def gauge_filtered_sum_sink(spark: SparkSession, base_dir: str, min_id: int = 5,
-                            sink_table: str = "gauge_sum_sink",
+                            sink_table: str | None = None,
                             location: str | None = None) -> DataFrame:
     """Sum vc per id above ``min_id`` and INSERT the result into a declared sink table.
 
     The sink is created (with its own schema) before the insert; without a
-    ``location`` it gets a fresh folder under the shared checkpoint root.
+    ``location`` it gets a fresh folder under the shared checkpoint root, and
+    without a name a new one.  A table that exists is refused, never replaced.
     """
     _declare_source(spark, base_dir)
     where = location or job_dir(spark, "gauge_sum_sink")
-    spark.sql(f"DROP TABLE IF EXISTS {sink_table}")
+    sink_table = sink_table or f"gauge_sum_sink_{uuid.uuid4().hex}"
     spark.sql(f"CREATE TABLE {sink_table} (id INT, sum_vc BIGINT) USING parquet "
               f"LOCATION '{where}'")
     spark.sql(f"INSERT INTO {sink_table} " + FILTERED_SUM_QUERY.format(min_id=int(min_id)))

@@ -118,7 +118,7 @@ def hub_current_state_stream(spark: SparkSession, base_dir: str, folder: str | N
     micro-batch last wrote each bucket.  Buckets never touched still hold the
     snapshot rows.
     """
-    folder = folder or job_dir(spark, "hub_current_state", stable_key(base_dir))
+    folder = folder or job_dir(spark, "hub_current_state", stable_key(base_dir, str(buckets)))
     snapshot = read_table(spark, base_dir, "hub_snapshot")
     snap_pos = snapshot_position(snapshot)
     state_ddl = f"bucket int, hub_id bigint, pos bigint, op string, after {image_type(HUB_IMAGE)}"

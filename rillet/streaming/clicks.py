@@ -58,7 +58,7 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str
     A click is left out of a window whose end the watermark had already passed
     when the click arrived.  Closed windows are ranked and appended once.
     """
-    folder = folder or job_dir(spark, "stream_top_urls", stable_key(base_dir))
+    folder = folder or job_dir(spark, "stream_top_urls", stable_key(base_dir, str(n)))
     # The open windows' counts; their commit records carry the largest event time.
     open_counts = VersionedTable(spark, os.path.join(folder, "open"),
                                  "window_start bigint, url string, views bigint")
@@ -154,7 +154,8 @@ def late_click_counts_stream(spark: SparkSession, base_dir: str, delay_ms: int =
     the side output, and every window whose count changed gets an updated row
     in the result table.  Windows past their lateness leave the state.
     """
-    folder = folder or job_dir(spark, "late_click_counts", stable_key(base_dir))
+    folder = folder or job_dir(spark, "late_click_counts",
+                               stable_key(base_dir, str(delay_ms), str(size_ms), str(lateness_ms)))
     quarantine = VersionedTable(spark, os.path.join(folder, "quarantine"),
                                 "line_id bigint, line string")
     side = VersionedTable(spark, os.path.join(folder, "too_late"),
