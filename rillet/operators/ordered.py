@@ -5,8 +5,9 @@ row, an aggregate over every row that came before it.  A window ordered over
 the whole table (or over one hot key) would send all those rows to one task.
 Instead the order is cut into ranges of about ``rows_per_bucket`` rows:
 
-1. range boundaries come from ``percentile_approx`` of the order column, so the
-   ranges hold similar row counts however the order values are spread;
+1. range boundaries are quantiles of a random sample of the order column, some
+   values per range, so the ranges hold similar row counts however the order
+   values are spread;
 2. each range is scanned on its own (``Window.partitionBy(keys, bucket)``);
 3. the per-range totals, one row per (keys, bucket), are scanned in turn to
    give what every earlier range carries in;
@@ -14,8 +15,8 @@ Instead the order is cut into ranges of about ``rows_per_bucket`` rows:
    result.
 
 For a table smaller than one range the bucket is a constant and steps 3-4 are
-skipped.  Only the boundaries (about ``n / rows_per_bucket`` numbers) reach the
-driver.
+skipped.  Only the sample (``SAMPLE_PER_BUCKET`` numbers per range) reaches the
+driver; it decides where ranges are cut, never what a row's result is.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,6 +36,10 @@ DEFAULT_ROWS_PER_BUCKET = 4_000_000
 #: (sorts spill) so the boundary list in the plan stays a few hundred kB.
 MAX_BUCKETS = 100_000
 
+#: Order values sampled per range: ranges keep within about 30 % of their target
+#: size, and the sample for ``MAX_BUCKETS`` ranges is about 40 MB.
+SAMPLE_PER_BUCKET = 50
+
 #: Above this many (key, range) rows the carry table is joined by shuffle.
 MAX_BROADCAST_BUCKETS = 1_000_000
 
@@ -83,12 +89,12 @@ def range_buckets(df: DataFrame, order_col: str,
         nb = max(nb, 2)
     if nb == 1:
         return df.withColumn(_BUCKET, F.lit(0)), 1
-    probs = [i / nb for i in range(1, nb)]
-    # Rank error n / accuracy keeps every range within +-25 % of its target size.
-    accuracy = max(10_000, 4 * nb)
-    bounds = (df.select(F.percentile_approx(F.col(order_col), probs, accuracy).alias("b"))
-              .first()["b"])
-    cuts = sorted({float(b) for b in bounds if b is not None})
+    sample = (df.select(F.col(order_col).cast("double").alias("v"))
+              .where(F.col("v").isNotNull() & (F.rand(0) < SAMPLE_PER_BUCKET * nb / max(1, n)))
+              .toArrow()["v"].to_numpy())
+    if not len(sample):
+        return df.withColumn(_BUCKET, F.lit(0)), 1
+    cuts = np.unique(np.quantile(sample, np.arange(1, nb) / nb, method="lower")).tolist()
     splits = [-math.inf] + cuts + [math.inf]
     from pyspark.ml.feature import Bucketizer
 
