@@ -18,14 +18,18 @@ results: an associative reduce, an accumulator with a merge, a top-k.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
 from typing import Any, Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, range_buckets
@@ -158,6 +162,31 @@ def grouped_two_level(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame
     return partial.groupBy(_SLOT).applyInPandas(second_level, out_schema)
 
 
+def process_windows(rows: DataFrame, window: list[str], order: list[str],
+                    fn: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+    """Apply ``fn(*window, rows)`` to every whole window and return the rows it gives.
+
+    ``window`` names the columns that tell windows apart (the key and the
+    bounds).  ``fn`` gets their values and an iterator over the other columns
+    of all the window's rows, as tuples sorted by ``order``.  It is called once
+    per window and need not work on parts of one.  Rows are read as ``fn``
+    asks for them, so a worker never holds a whole window.
+    """
+    others = [c for c in rows.columns if c not in window]
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        given = (result for bounds, members in groupby(read, key=lambda row: row[:len(window)])
+                 for result in fn(*bounds, (row[len(window):] for row in members)))
+        while some := list(islice(given, 10_000)):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(values, field.type) for values, field in zip(zip(*some), fields)], schema=fields)
+
+    return (rows.select(*window, *others).repartition(*window)
+            .sortWithinPartitions(*window, *order).mapInArrow(call, schema))
+
+
 def _key_of(values: tuple) -> tuple:
     return tuple((v is None or v != v, None if (v is None or v != v) else v) for v in values)
 

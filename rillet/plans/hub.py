@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import utc_day
+from rillet.operators.ordered import Running, running
 from rillet.sources.changes import (HUB_COLUMNS, HUB_IMAGE, change_key, decode_changes,
                                     encode_snapshot_rows, image_struct, image_type,
                                     quarantine, startup_filter, table_changes)
-from rillet.sources.sinks import write_table
+from rillet.sources.sinks import AUTO, resolve, write_table
 from rillet.sources.tables import read_table
 
 DB, TABLE = "fleet", "hub"
@@ -92,6 +93,22 @@ def hub_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
                     "last_pos"))
 
 
+def hub_history(spark: SparkSession, base_dir: str, quarantine_path: str | None = AUTO) -> DataFrame:
+    """Every version of every hub with the log positions that started and ended it.
+
+    A hub's next change of any kind ends a version; the current one has no end.
+    Records that do not parse go to the quarantine with their position.
+    """
+    log = read_table(spark, base_dir, "change_log")
+    changes = all_hub_changes(spark, base_dir, resolve(log, quarantine_path, "hub_history_quarantine"))
+    ended = running(changes.select("pos", "hub_id", "op", "after"), "pos",
+                    [Running("valid_to", "min", F.col("pos"))], partition_by=["hub_id"],
+                    inclusive=False, descending=True)
+    return ended.where(F.col("op") != F.lit("d")).select(
+        "hub_id", F.col("pos").alias("valid_from"), "valid_to",
+        *[f"after.{c}" for c in ("hub_name", "city", "address", "capacity", "updated_ms")])
+
+
 def cdc_startup_position(spark: SparkSession, base_dir: str, mode: str = "timestamp",
                          value: int | None = DEFAULT_START_MS) -> DataFrame:
     """Read the hub change log without a snapshot from a chosen start position."""
@@ -206,3 +223,9 @@ last AS (SELECT *, row_number() OVER (PARTITION BY hub_id ORDER BY pos DESC) AS
 SELECT hub_id, hub_name, city, address, capacity, updated_ms, pos AS last_pos
 FROM last WHERE rn = 1 AND op <> 'd'
 """
+
+HUB_HISTORY_SQL = HUB_CURRENT_STATE_SQL[:HUB_CURRENT_STATE_SQL.index("last AS")].rstrip().rstrip(",") + """,
+v AS (SELECT *, lead(pos) OVER (PARTITION BY hub_id ORDER BY pos) AS valid_to FROM allc)
+SELECT hub_id, pos AS valid_from, valid_to, hub_name, city, address, capacity, updated_ms
+FROM v WHERE op <> 'd'
+"""

@@ -5,12 +5,14 @@ caller-written functions over the readings.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.hashing import string_hash, string_hash_py
 from rillet.functions.timefmt import floor_to, seconds_to_ms
-from rillet.functions.udfs import grouped_two_level, reduce_rows, register_scalar
+from rillet.functions.udfs import grouped_two_level, process_windows, reduce_rows, register_scalar
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.sources.sinks import AUTO, resolve, write_table
 from rillet.sources.tables import read_table
@@ -169,6 +171,30 @@ def window_udf_sensor_reduce(spark: SparkSession, base_dir: str, size_ms: int =
                           "ts", F.col("vc").alias("vc_sum"))
 
 
+def longest_rise(sensor: str, start: int, end: int, readings: Iterator[tuple[int, int]]) -> Iterator[tuple]:
+    """Example caller function: a window's longest run of readings each above the one before."""
+    count = length = longest = 0
+    before = first = longest_first = None
+    for seq, level in readings:
+        if before is None or level <= before:
+            first, length = seq, 0
+        count, length, before = count + 1, length + 1, level
+        if length > longest:
+            longest, longest_first = length, first
+    yield sensor, start, end, count, longest, longest_first
+
+
+def window_process_udf_longest_rise(spark: SparkSession, base_dir: str, size_ms: int = 86_400_000,
+                                    process_fn=longest_rise) -> DataFrame:
+    """A caller's function over each sensor's whole tumbling windows of arrival time, in delivery order."""
+    start = floor_to(F.col("arrival_ms"), size_ms)
+    readings = (_readings(spark, base_dir).where(F.col("vc").isNotNull())
+                .select("id", start.alias("window_start"), (start + size_ms).alias("window_end"), "seq", "vc"))
+    return process_windows(readings, ["id", "window_start", "window_end"], ["seq"], process_fn,
+                           "id string, window_start bigint, window_end bigint, readings bigint, "
+                           "rise_length bigint, rise_start_seq bigint")
+
+
 # Reference SQL (DuckDB) over views named after the tables.
 
 SENSOR_RUNNING_SUM_SQL = """
@@ -234,3 +260,13 @@ SELECT id, (floor(ts * 1000 / 10000) * 10000)::BIGINT AS window_start,
        arg_max(ts, seq) AS ts, sum(vc::BIGINT)::BIGINT AS vc_sum
 FROM sensor_readings WHERE ts IS NOT NULL AND vc IS NOT NULL GROUP BY 1, 2, 3
 """
+
+WINDOW_PROCESS_UDF_LONGEST_RISE_SQL = """
+WITH r AS (SELECT id, seq, vc, arrival_ms - arrival_ms % 86400000 AS ws FROM sensor_readings WHERE vc IS NOT NULL),
+f AS (SELECT *, CASE WHEN vc > lag(vc) OVER (PARTITION BY id, ws ORDER BY seq) THEN 0 ELSE 1 END AS begins FROM r),
+g AS (SELECT *, sum(begins) OVER (PARTITION BY id, ws ORDER BY seq ROWS UNBOUNDED PRECEDING) AS run FROM f),
+runs AS (SELECT id, ws, run, count(*) AS n, min(seq) AS first FROM g GROUP BY id, ws, run)
+SELECT id, ws AS window_start, ws + 86400000 AS window_end, sum(n)::BIGINT AS readings,
+       max(n)::BIGINT AS rise_length, (array_agg(first ORDER BY n DESC, first))[1] AS rise_start_seq
+FROM runs GROUP BY id, ws
+"""

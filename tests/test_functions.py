@@ -104,3 +104,19 @@ def test_split_keeps_spaces_before_a_final_newline(spark):
     got = [r[0] for r in _one_column(spark, ["a b \n", "x  ", "p\n  "])
            .select(split_fields(F.col("v"), " ")).collect()]
     assert got == [["a", "b", "\n"], ["x"], ["p\n"]]
+
+
+def test_process_windows_takes_any_function(spark):
+    """Whole windows in order; functions may give no row or several, and need not read all rows."""
+    from rillet.functions.udfs import process_windows
+
+    rows = spark.createDataFrame([("a", 0, 3, None), ("a", 0, 1, 5), ("a", 0, 2, 7), ("a", 10, 4, 1), (None, 0, 9, 2)],
+                                 "k string, start long, seq long, v int")
+
+    def two_first(key, start, members):
+        if start == 0:
+            yield key, start, next(members)[1]
+            yield key, start, sum(1 for _ in members)
+
+    found = process_windows(rows, ["k", "start"], ["seq"], two_first, "k string, start long, n long").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([("a", 0, 5), ("a", 0, 2), (None, 0, 2), (None, 0, 0)], key=str)

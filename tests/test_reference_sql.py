@@ -3,7 +3,7 @@ on the small tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from rillet.plans import clicks, gauge, hub, lines, orders, scores, sensors, watermarks
+from rillet.plans import clicks, gauge, hub, lines, orders, scores, sensors, visits, watermarks
 from tests.frames import data_dir, duckdb_rows, same_rows, spark_rows
 
 CASES = [
@@ -59,6 +59,9 @@ CASES = [
     (hub.cdc_startup_position, hub.CDC_STARTUP_POSITION_SQL),
     (hub.hub_change_counts_daily, hub.HUB_CHANGE_COUNTS_DAILY_SQL),
     (hub.hub_snapshot_drift, hub.HUB_SNAPSHOT_DRIFT_SQL),
+    (hub.hub_history, hub.HUB_HISTORY_SQL),
+    (visits.user_sessions, visits.USER_SESSIONS_SQL),
+    (sensors.window_process_udf_longest_rise, sensors.WINDOW_PROCESS_UDF_LONGEST_RISE_SQL),
 ]
 
 
