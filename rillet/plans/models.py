@@ -112,9 +112,11 @@ def order_creation_features(events: DataFrame,
             .select("user_id", F.col("t").alias("create_ms"), "prior_orders", "prior_outcomes",
                     "prior_paid", "prev_create")
             # Creates of one buyer at the same instant do not see each other:
-            # the smallest history among them is the one before all of them.
-            .groupBy("user_id", "create_ms").agg(*[F.min(c).alias(c) for c in (
-                "prior_orders", "prior_outcomes", "prior_paid", "prev_create")]))
+            # the shortest history among them is the one before all of them.
+            .groupBy("user_id", "create_ms").agg(F.min_by(
+                F.struct("prior_orders", "prior_outcomes", "prior_paid", "prev_create"),
+                F.coalesce("prior_orders", F.lit(0))).alias("history"))
+            .select("user_id", "create_ms", "history.*"))
     modifies = (events.where(F.col("event_type") == "modify").distinct()
                 .join(base.select("order_id", "create_ms"), "order_id")
                 .where(F.col("event_ms") < F.col("create_ms"))

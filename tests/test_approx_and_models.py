@@ -141,3 +141,12 @@ def _unparseable(text):
         return False
     except ValueError:
         return True
+
+
+def test_first_simultaneous_orders_have_no_history(spark):
+    from rillet.plans.models import order_creation_features
+
+    events = spark.createDataFrame([("u", "a", "create", 1_000), ("u", "b", "create", 1_000), ("u", "c", "create", 5_000)],
+                                   "user_id string, order_id string, event_type string, event_ms long")
+    prior = {r.order_id: r.log_prior_orders for r in order_creation_features(events).collect()}
+    assert prior["a"] == prior["b"] == 0 < prior["c"]
