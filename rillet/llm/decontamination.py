@@ -48,27 +48,30 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share:
     short = [r.n for r in items.where(F.col("n") < window).select("n").distinct().collect()]
     masks = {number: mask for number, mask in enumerate(MASKS)} | {100 + n: tuple(range(n)) for n in short}
     seeds = (items.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-             .select("item", "at", F.explode(F.array(*[
+             .select("item", "at", "n", F.explode(F.array(*[
                  F.when((F.col("n") == number - 100 if number >= 100 else F.col("n") >= window)
                         & (F.col("at") + mask[-1] < F.col("n")), _seed(number, mask, F.col("at")))
                  for number, mask in masks.items()])).alias("seed"))
              .where("seed is not null").distinct())
-    if seeds.count() <= MOST_BROADCAST:
-        seeds = F.broadcast(seeds)
+    few = seeds.count() <= MOST_BROADCAST  # bounds the words of the items too: each place has a seed or two
 
+    texts = docs.select("doc_id", words(F.col("text")).alias("words")).where(F.size("words") >= least_words)
     place = F.col("place")
-    hits = (docs.select("doc_id", words(F.col("text")).alias("words")).where(F.size("words") >= least_words)
-            .select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("place"))
-            .select("doc_id", "words", "place",
-                    F.explode(F.array(*[_seed(number, mask, place) for number, mask in masks.items()])).alias("seed"))
-            .join(seeds, "seed")
-            .select("doc_id", "item", (place - F.col("at")).alias("first_word"), "words"))
-    items = items.withColumnRenamed("words", "item_words")
-    facing = (hits.join(F.broadcast(items) if items.count() <= MOST_BROADCAST // 100 else items, "item")
-              .select("doc_id", "item_id", "first_word", "item_words", "n",
-                      F.transform(F.sequence(F.lit(0), F.col("n") - 1),
-                                  lambda i: F.get("words", F.col("first_word") + i)).alias("facing"))
-              .distinct())
+    hashed = (texts.select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 1)).alias("place"))
+              .select("doc_id", "words", "place",
+                      F.explode(F.array(*[_seed(number, mask, place) for number, mask in masks.items()])).alias("seed")))
+    begins = (place - F.col("at")).alias("first_word")
+    if few:
+        hits = hashed.join(F.broadcast(seeds), "seed").select("doc_id", "words", "item", "n", begins)
+    else:  # shuffled places carry no texts; only those that hit meet their document again
+        found = (hashed.drop("words").join(seeds, "seed")
+                 .select(F.col("doc_id").alias("found_id"), "item", "n", begins).distinct())
+        hits = found.join(texts, F.col("found_id").eqNullSafe(F.col("doc_id")))
+    items = items.select("item", "item_id", F.col("words").alias("item_words"))
+    facing = (hits.select("doc_id", "item", "n", "first_word",
+                          F.transform(F.sequence(F.lit(0), F.col("n") - 1),
+                                      lambda i: F.get("words", F.col("first_word") + i)).alias("facing"))
+              .distinct().join(F.broadcast(items) if few else items, "item"))
     agree = F.transform("facing", lambda word, i: F.when(word == F.get("item_words", i), 1).otherwise(0))
     run = F.least(F.lit(window), F.col("n"))
     best = F.array_max(F.transform(

@@ -1,6 +1,9 @@
 import random
 from itertools import combinations
 
+import pytest
+
+from rillet.llm import decontamination
 from rillet.llm.decontamination import MASKS, contaminated
 from tests.llm.rows import ODD, documents, prose, words
 
@@ -15,7 +18,9 @@ def test_masks_survive_any_two_substitutions_in_thirteen_words():
                    for mask in MASKS for at in range(13 - mask[-1]))
 
 
-def test_passages_are_found_with_substitutions_and_clean_documents_are_not(spark):
+@pytest.mark.parametrize("most_broadcast", [decontamination.MOST_BROADCAST, 0])
+def test_passages_are_found_with_substitutions_and_clean_documents_are_not(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(decontamination, "MOST_BROADCAST", most_broadcast)
     rows = [(i, prose(1000 + i, 20 + i)) for i in range(10)]
     bench = items(spark, [(i, t, 1) for i, t in rows] + [(50, "one two three four five six", 1), (51, "the", 1),
                                                          (52, None, 1), (None, prose(1000, 20), 1)])
