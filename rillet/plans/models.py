@@ -11,25 +11,24 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.plans.orders import PAY_WITHIN_MS, order_matches
-from rillet.session import checkpoint_root
+from rillet.session import checkpoint_root, materialize
 from rillet.sources.tables import read_table
 
 CRAWLER_FEATURES = ["log_clicks", "log_urls", "clicks_per_minute"]
 
 
-def user_click_features(clicks: DataFrame, min_clicks: int = 30) -> DataFrame:
+def user_click_features(clicks: DataFrame) -> DataFrame:
     """Behaviour features per user from (user_name, url, event_ms) clicks.
 
     ``log_clicks`` (volume), ``log_urls`` (distinct pages) and
-    ``clicks_per_minute`` (clicks per active minute; burstiness, only measured
-    for users with ``min_clicks`` or more, else null).  Every feature is a
+    ``clicks_per_minute`` (clicks per active minute; burstiness).  Every feature is a
     partial aggregate over user or user x minute, so the work per user is
     spread however many clicks it has.
     """
@@ -44,8 +43,7 @@ def user_click_features(clicks: DataFrame, min_clicks: int = 30) -> DataFrame:
         "user_name", "clicks", "urls",
         F.log1p("clicks").alias("log_clicks"),
         F.log1p("urls").alias("log_urls"),
-        F.when(F.col("clicks") >= min_clicks, F.col("clicks") / F.col("active_minutes"))
-        .alias("clicks_per_minute"))
+        (F.col("clicks") / F.col("active_minutes")).alias("clicks_per_minute"))
 
 
 def crawler_traffic_detection(spark: SparkSession, base_dir: str, threshold: float = 4.5,
@@ -54,6 +52,10 @@ def crawler_traffic_detection(spark: SparkSession, base_dir: str, threshold: flo
 
     The model learns, from all users, the median and the median absolute
     deviation of each behaviour feature (robust to the crawlers themselves).
+    What burstiness is usual is learned from users with ``min_clicks`` or more,
+    as fewer clicks rarely share a minute; every user is scored on it.
+    Among users that are all alike, a tenth more clicks or pages is still one
+    deviation, so small differences flag nobody.
     A user's evidence is its smallest robust z-score across volume, page
     variety and burstiness - a crawler is unusual in all of them at once -
     and ``crawler_score = sigmoid(2 * (evidence - threshold))``.
@@ -62,14 +64,16 @@ def crawler_traffic_detection(spark: SparkSession, base_dir: str, threshold: flo
     """
     checkpoint_root(spark)
     # Medians, deviations and scores are three passes over the per-user table.
-    feats = user_click_features(read_table(spark, base_dir, "click_log"), min_clicks).checkpoint()
-    centers = feats.agg(*[F.percentile_approx(c, 0.5, 10_000).alias(c)
-                          for c in CRAWLER_FEATURES]).first()
-    spreads = feats.agg(*[F.percentile_approx(F.abs(F.col(c) - F.lit(centers[c])), 0.5, 10_000)
-                          .alias(c) for c in CRAWLER_FEATURES]).first()
-    zs = [((F.col(c) - F.lit(centers[c])) / F.lit(max(1.4826 * (spreads[c] or 0.0), 1e-6)))
-          for c in CRAWLER_FEATURES]
-    evidence = F.least(*[F.coalesce(z, F.lit(0.0)) for z in zs])
+    feats = user_click_features(read_table(spark, base_dir, "click_log")).checkpoint()
+    learned = {c: F.when(F.col("clicks") >= min_clicks, F.col(c)) if c == "clicks_per_minute" else F.col(c)
+               for c in CRAWLER_FEATURES}
+    centers = feats.agg(*[F.coalesce(F.percentile_approx(value, 0.5, 10_000), F.lit(0.0)).alias(c)
+                          for c, value in learned.items()]).first()
+    spreads = feats.agg(*[F.percentile_approx(F.abs(value - F.lit(centers[c])), 0.5, 10_000).alias(c)
+                          for c, value in learned.items()]).first()
+    least = {"log_clicks": 0.1, "log_urls": 0.1, "clicks_per_minute": 1e-6}
+    zs = [(F.col(c) - F.lit(centers[c])) / F.lit(max(1.4826 * (spreads[c] or 0.0), least[c])) for c in CRAWLER_FEATURES]
+    evidence = F.least(*zs)
     score = 1.0 / (1.0 + F.exp(-2.0 * (F.col("evidence") - F.lit(threshold))))
     return (feats.withColumn("evidence", evidence)
             .withColumn("crawler_score", score)
@@ -78,6 +82,8 @@ def crawler_traffic_detection(spark: SparkSession, base_dir: str, threshold: flo
 
 ORDER_FEATURES = ["hour_of_day", "day_of_week", "log_prior_orders", "prior_paid_share",
                   "log_gap_since_prior", "modifies_before"]
+CHECKOUT_NUMBERS = ["log_seconds_open", "log_items", "log_cart_cents", "log_past_orders"]
+CHECKOUT_CHOICES = ["channel", "pay_method"]
 
 
 def order_creation_features(events: DataFrame,
@@ -88,7 +94,8 @@ def order_creation_features(events: DataFrame,
     previous create) comes from running aggregates per user in time order,
     which split a buyer with a large share of the orders into ranges.
     """
-    starts = order_matches(events, PAY_WITHIN_MS, rows_per_bucket)
+    # Written once: the history, the outcomes and the modifications all start from it.
+    starts = materialize(order_matches(events, PAY_WITHIN_MS, rows_per_bucket))
     label = (F.col("status") == "paid").cast("double")
     base = starts.select("order_id", "user_id", "create_ms", "pay_ms", label.alias("label"))
     # Outcomes become known to the history at the pay time (or at the timeout).
@@ -137,13 +144,35 @@ def order_creation_features(events: DataFrame,
         F.coalesce(F.col("modifies_before"), F.lit(0)).cast("double").alias("modifies_before"))
 
 
+def with_checkout_features(orders: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Add what the shop knew at checkout to orders with ``order_id`` and ``create_ms``.
+
+    An order's last checkout counts.  A missing number becomes 0 with a 1 in
+    its ``no_...`` column, a missing choice becomes ``unknown``, so orders
+    without a checkout are scored too.
+    """
+    last = checkouts.groupBy("order_id").agg(F.max_by(
+        F.struct("opened_ms", "channel", "pay_method", "items", "cart_cents", "past_orders"),
+        "checkout_id").alias("c"))
+    numbers = {"log_seconds_open": (F.col("create_ms") - F.col("c.opened_ms")) / 1_000.0,
+               "log_items": F.col("c.items"), "log_cart_cents": F.col("c.cart_cents"),
+               "log_past_orders": F.col("c.past_orders")}
+    return (orders.join(last, "order_id", "left")
+            .withColumns({name: F.when(value.isNull(), 0.0).otherwise(F.log1p(F.greatest(value, F.lit(0))))
+                          for name, value in numbers.items()})
+            .withColumns({f"no_{name}": value.isNull().cast("double") for name, value in numbers.items()})
+            .withColumns({name: F.coalesce(f"c.{name}", F.lit("unknown")) for name in CHECKOUT_CHOICES})
+            .drop("c"))
+
+
 def payment_propensity_model(spark: SparkSession, base_dir: str, train_share: float = 0.8,
                              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Probability that a newly created order is paid within 15 minutes.
 
-    Trains a logistic regression on the earliest ``train_share`` of creation
-    time, measures AUC on the later, held-out orders, and scores every order -
-    including the open ones whose 15 minutes had not passed when the log ends.
+    Trains a logistic regression over the buyer's history and the order's
+    checkout on the earliest ``train_share`` of creation time, measures AUC on
+    the later, held-out orders, and scores every order - including the open
+    ones whose 15 minutes had not passed when the log ends.
     Columns: order_id, user_id, create_ms, split (train / test / open),
     label (null when open), score, test_auc.
     """
@@ -151,15 +180,21 @@ def payment_propensity_model(spark: SparkSession, base_dir: str, train_share: fl
     # The estimator makes many passes over its input: write the features once
     # to the shared checkpoint folder and read them from there.
     checkpoint_root(spark)
-    feats = order_creation_features(events, rows_per_bucket).checkpoint()
+    feats = with_checkout_features(order_creation_features(events, rows_per_bucket),
+                                   read_table(spark, base_dir, "order_checkouts")).checkpoint()
     bounds = events.agg(F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi")).first()
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_share)
     open_from = bounds["hi"] - PAY_WITHIN_MS
     split = (F.when(F.col("create_ms") > F.lit(open_from), "open")
              .when(F.col("create_ms") < F.lit(cut), "train").otherwise("test"))
     data = feats.withColumn("split", split)
+    chosen = [f"{name}_is" for name in CHECKOUT_CHOICES]
     pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=ORDER_FEATURES, outputCol="raw"),
+        StringIndexer(inputCols=CHECKOUT_CHOICES, outputCols=[f"{name}_id" for name in CHECKOUT_CHOICES],
+                      handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{name}_id" for name in CHECKOUT_CHOICES], outputCols=chosen, dropLast=False),
+        VectorAssembler(inputCols=[*ORDER_FEATURES, *CHECKOUT_NUMBERS, *[f"no_{name}" for name in CHECKOUT_NUMBERS],
+                                   *chosen], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=20,
                            regParam=0.01, probabilityCol="prob")])

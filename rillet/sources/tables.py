@@ -17,6 +17,8 @@ SCHEMAS = {
                  "arrival_ms bigint, source_wm_ms bigint",
     "sensor_readings": "seq bigint, id string, ts bigint, vc int, arrival_ms bigint",
     "order_events": "user_id string, order_id string, event_type string, event_ms bigint",
+    "order_checkouts": "checkout_id bigint, order_id string, opened_ms bigint, channel string, "
+                       "pay_method string, items int, cart_cents bigint, past_orders int",
     "score_sheet": "name string, score int, weight int",
     "text_lines": "line_id bigint, channel string, line string, received_ms bigint",
     "gauge_samples": "id int, ts bigint, vc int",

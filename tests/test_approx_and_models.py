@@ -1,6 +1,7 @@
 """Approximate queries stay within their stated error; learned jobs behave."""
 
 import json
+import math
 
 import duckdb
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rillet.plans import clicks, hub, models, orders
 from rillet.sources.changes import HUB_COLUMNS
+from rillet.sources.tables import SCHEMAS
 from tests.frames import data_dir
+from tests.tables import write_tables
 
 
 def _con(base):
@@ -87,9 +90,37 @@ def test_crawler_is_found(spark):
     assert scored.count() == scored.select("user_name").distinct().count()
 
 
+def _clicks(spark, users):
+    """A click log of ``user -> (clicks, milliseconds between them)``, each click on its own page."""
+    rows = [(user, i, i * step) for user, (n, step) in users.items() for i in range(n)]
+    return write_tables(spark, {"click_log": [(k, user, f"/p{i}", ms, k, None) for k, (user, i, ms) in enumerate(rows)]})
+
+
+def test_crawler_with_few_clicks_is_found(spark):
+    base = _clicks(spark, {f"u{i}": (3 + i % 2, 60_000) for i in range(200)} | {"fast": (29, 1_000)})
+    assert [r.user_name for r in models.crawler_traffic_detection(spark, base).where("is_crawler").collect()] == ["fast"]
+
+
+def test_small_differences_between_like_users_flag_nobody(spark):
+    base = _clicks(spark, {f"u{i}": (40, 60_000) for i in range(50)} | {"quick": (42, 50_000)})
+    assert models.crawler_traffic_detection(spark, base).where("is_crawler").isEmpty()
+
+
+def test_missing_checkouts_are_features_too(spark):
+    created = spark.createDataFrame([("a", 61_000), ("b", 61_000), ("c", 61_000)], "order_id string, create_ms bigint")
+    checkouts = spark.createDataFrame([(1, "a", 0, "web", "card", 1, 100, 0), (2, "a", 1_000, None, "wallet", 2, None, 3),
+                                       (3, "b", 90_000, "app", None, 0, 0, None)], SCHEMAS["order_checkouts"])
+    got = {r.order_id: r for r in models.with_checkout_features(created, checkouts).collect()}
+    assert (got["a"].channel, got["a"].pay_method, got["a"].no_log_cart_cents) == ("unknown", "wallet", 1)
+    assert abs(got["a"].log_seconds_open - math.log1p(60)) < 1e-9
+    assert (got["b"].log_seconds_open, got["b"].no_log_seconds_open, got["b"].no_log_past_orders) == (0, 0, 1)
+    assert all(got["c"][f"no_{name}"] == 1 and got["c"][name] == 0 for name in models.CHECKOUT_NUMBERS)
+
+
 def test_propensity_scores_every_start(spark):
     base = data_dir("sf0.01")
     scored = models.payment_propensity_model(spark, base)
+    assert scored.first().test_auc > 0.75
     starts = orders.order_payment_timeouts(spark, base).count()
     assert scored.count() == starts
     assert scored.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
