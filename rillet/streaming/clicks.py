@@ -94,6 +94,64 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str
     return result.read_all().drop("batch").unionByName(rank(remaining))
 
 
+def stream_url_early_counts(spark: SparkSession, base_dir: str, size_ms: int = 10_000, tick_ms: int = 1_000,
+                            folder: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Clicks so far per url at every ``tick_ms`` of each window, zero-delay watermark.
+
+    A tick's counts are appended once the watermark passes it and never
+    corrected: a click that arrives later counts from the next open tick on.
+    """
+    folder = folder or job_dir(spark, "url_early_counts", stable_key(base_dir, str(size_ms), str(tick_ms)))
+    # Clicks of open windows by the first tick that counts them.
+    counts = VersionedTable(spark, os.path.join(folder, "open"),
+                            "url string, window_start bigint, first_tick bigint, n bigint")
+    result = VersionedTable(spark, os.path.join(folder, "result"),
+                            "url string, window_start bigint, window_end bigint, tick_ms bigint, clicks bigint")
+    window_end = F.col("window_start") + size_ms
+
+    def ticks(open_counts: DataFrame, after: int | None, through: int | None = None) -> DataFrame:
+        """Counts at the ticks above ``after``, up to ``through`` if given."""
+        each = open_counts.select("url", "window_start", window_end.alias("window_end"), "n", F.explode(
+            F.sequence("first_tick", window_end, F.lit(tick_ms).cast("bigint"))).alias("tick_ms"))
+        for bound, kept in ((after, F.col("tick_ms") > after), (through, F.col("tick_ms") <= through)):
+            each = each if bound is None else each.where(kept)
+        return each.groupBy("url", "window_start", "window_end", "tick_ms").agg(F.sum("n").alias("clicks"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        prev = counts.meta_before(batch_id)
+        marked = with_row_watermark(batch.select("offset_id", "url", "event_ms"), "offset_id", "event_ms",
+                                    prev, 0).persist()
+        first = floor_to(F.greatest("event_ms", F.col("wm") + 1), tick_ms) + tick_ms
+        new = (marked.where("url is not null and event_ms is not null")
+               .groupBy("url", floor_to(F.col("event_ms"), size_ms).alias("window_start"), first.alias("first_tick"))
+               .agg(F.count(F.lit(1)).alias("n")).where(F.col("first_tick") <= window_end))
+        merged = (counts.read_before(batch_id).unionByName(new).groupBy("url", "window_start", "first_tick")
+                  .agg(F.sum("n").alias("n"))).persist()
+        largest = batch_max(marked, "event_ms", prev)
+        # The watermark is the largest event time less 1, and a tick is due 1 ms before its end.
+        result.write(merged.limit(0).selectExpr("url", "window_start", "n as window_end", "n as tick_ms", "n as clicks")
+                     if largest is None else ticks(merged, prev, largest), batch_id)
+        counts.write(merged if largest is None else merged.where(window_end > largest), batch_id, meta=largest)
+        merged.unpersist()
+        marked.unpersist()
+
+    run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger), folder, process)
+    latest = counts.latest_id()
+    rest = ticks(counts.read(latest), None if latest is None else counts.meta_before(latest + 1))
+    return result.read_all().drop("batch").unionByName(rest)
+
+
+STREAM_URL_EARLY_COUNTS_SQL = """
+WITH r AS (SELECT url, event_ms, event_ms - event_ms % 10000 AS window_start,
+                  max(event_ms) OVER (ORDER BY offset_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1 AS wm
+           FROM click_log),
+t AS (SELECT *, window_start + 1000 * unnest(range(1, 11)) AS tick_ms FROM r
+      WHERE url IS NOT NULL AND event_ms IS NOT NULL)
+SELECT url, window_start, window_start + 10000 AS window_end, tick_ms, count(*) AS clicks
+FROM t WHERE event_ms < tick_ms AND (wm IS NULL OR wm < tick_ms - 1) GROUP BY ALL
+"""
+
+
 def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct users per 10 s tumbling window from the click stream, zero-delay watermark.

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillet.plans import hub, lines, orders, watermarks
-from rillet.streaming import changes, clicks, feeds
+from rillet.streaming import changes, clicks, feeds, timers
 from rillet.streaming import orders as stream_orders
 from tests.frames import data_dir, duckdb_rows, same_rows, spark_rows
 
@@ -66,6 +66,18 @@ def test_landing_is_exactly_once(spark):
     assert ok, message
 
 
+@pytest.mark.parametrize("job,sql,table,order_col", [
+    (clicks.stream_url_early_counts, clicks.STREAM_URL_EARLY_COUNTS_SQL, "click_log", "offset_id"),
+    (timers.click_timer_firings_stream, timers.CLICK_TIMER_FIRINGS_SQL, "click_log", "offset_id"),
+    (timers.deadline_firings_stream, timers.DEADLINE_FIRINGS_SQL, "sensor_readings", "seq"),
+    (timers.processing_time_timer_stream, timers.PROCESSING_TIME_TIMERS_SQL, "sensor_readings", "seq"),
+], ids=["early_counts", "click_timers", "deadlines", "silence"])
+def test_timer_streams_restart(spark, job, sql, table, order_col):
+    df, src = _run_twice(spark, job, table, order_col)
+    ok, message = same_rows(spark_rows(df), duckdb_rows(src, sql, df.columns))
+    assert ok, message
+
+
 def test_order_stream_restart(spark):
     df, src = _run_twice(spark, stream_orders.order_payment_timeouts_stream, "order_events",
                          "event_ms")
