@@ -3,7 +3,7 @@ encoded, folded into the current table, counted and classified."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import utc_day
@@ -109,6 +109,40 @@ def hub_history(spark: SparkSession, base_dir: str, quarantine_path: str | None
         *[f"after.{c}" for c in ("hub_name", "city", "address", "capacity", "updated_ms")])
 
 
+def capacity_changelog(changes: DataFrame) -> DataFrame:
+    """Every change of the total capacity per city, from hub changes (pos, hub_id, op, after).
+
+    ``+I`` is a city's first total, ``-U`` and ``+U`` are an old and a new one,
+    and ``-D`` is the last total of a city that has no hub left.  A null
+    capacity counts 0, and hubs without a city have a total of their own.
+    Columns: city, log_pos, kind, total_capacity.
+    """
+    image = F.struct(F.col("after.city").alias("city"), F.coalesce("after.capacity", F.lit(0)).cast("bigint").alias("capacity"),
+                     F.when(F.col("op") == "d", 0).otherwise(1).cast("bigint").alias("hubs"))
+    followed = running(changes.select("pos", "hub_id", image.alias("now")), "pos",
+                       [Running("last", "max", F.struct("pos", "now"))], partition_by=["hub_id"], inclusive=False)
+    # A change takes the hub's last image out of its city and puts the new one into its own.
+    steps = (followed.select("pos", F.explode(F.array(
+        F.struct(F.col("last.now").alias("image"), F.lit(-1).alias("sign")),
+        F.struct(F.col("now").alias("image"), F.lit(1).alias("sign")))).alias("step"))
+        .where(F.col("step.image.hubs") > 0)
+        .groupBy(F.col("step.image.city").alias("city"), "pos")
+        .agg(F.sum(F.col("step.sign") * F.col("step.image.capacity")).alias("more"),
+             F.sum(F.col("step.sign") * F.col("step.image.hubs")).alias("more_hubs")))
+    totals = running(steps, "pos", [Running("total", "sum", F.col("more")), Running("hubs", "sum", F.col("more_hubs"))],
+                     partition_by=["city"])
+    old, had = F.col("total") - F.col("more"), F.col("hubs") - F.col("more_hubs")
+
+    def row(kind: str, total: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), total.alias("total_capacity"))
+
+    rows = (F.when((had == 0) & (F.col("hubs") > 0), F.array(row("+I", F.col("total"))))
+            .when((had > 0) & (F.col("hubs") == 0), F.array(row("-D", old)))
+            .when(F.col("more") != 0, F.array(row("-U", old), row("+U", F.col("total")))))
+    return totals.select("city", F.col("pos").alias("log_pos"), F.explode(rows).alias("row")).select(
+        "city", "log_pos", "row.*")
+
+
 def cdc_startup_position(spark: SparkSession, base_dir: str, mode: str = "timestamp",
                          value: int | None = DEFAULT_START_MS) -> DataFrame:
     """Read the hub change log without a snapshot from a chosen start position."""
@@ -229,3 +263,17 @@ v AS (SELECT *, lead(pos) OVER (PARTITION BY hub_id ORDER BY pos) AS valid_to FR
 SELECT hub_id, pos AS valid_from, valid_to, hub_name, city, address, capacity, updated_ms
 FROM v WHERE op <> 'd'
 """
+
+CAPACITY_CHANGELOG_SQL = HUB_CURRENT_STATE_SQL[:HUB_CURRENT_STATE_SQL.index("last AS")].rstrip().rstrip(",") + """,
+v AS (SELECT city, coalesce(capacity, 0) AS capacity, op, pos,
+             lead(pos) OVER (PARTITION BY hub_id ORDER BY pos) AS gone FROM allc),
+d AS (SELECT city, pos, capacity AS more, 1 AS hubs FROM v WHERE op <> 'd'
+      UNION ALL SELECT city, gone, -capacity, -1 FROM v WHERE op <> 'd' AND gone IS NOT NULL),
+s AS (SELECT city, pos, sum(more) AS more, sum(hubs) AS more_hubs FROM d GROUP BY city, pos),
+t AS (SELECT *, sum(more) OVER w AS total, sum(more_hubs) OVER w AS hubs FROM s
+      WINDOW w AS (PARTITION BY city ORDER BY pos))
+SELECT city, pos AS log_pos, '+I' AS kind, total::BIGINT AS total_capacity FROM t WHERE hubs = more_hubs AND hubs > 0
+UNION ALL SELECT city, pos, '-D', (total - more)::BIGINT FROM t WHERE hubs = 0 AND more_hubs < 0
+UNION ALL SELECT city, pos, unnest(['-U', '+U']), unnest([total - more, total])::BIGINT
+FROM t WHERE hubs > 0 AND hubs <> more_hubs AND more <> 0
+"""

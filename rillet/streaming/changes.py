@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.plans.hub import DB, TABLE, _snapshot_changes, snapshot_position
+from rillet.plans.hub import DB, TABLE, _snapshot_changes, capacity_changelog, snapshot_position
 from rillet.session import job_dir, stable_key
 from rillet.sources.changes import (HUB_COLUMNS, HUB_IMAGE, change_key, decode_changes,
                                     image_type, quarantine, table_changes)
@@ -68,6 +68,26 @@ def hub_change_capture_stream(spark: SparkSession, base_dir: str, folder: str |
     return snap.unionByName(logged).select("pos", "hub_id", "op", "ts_ms", "before", "after")
 
 
+def city_capacity_changelog_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """The total hub capacity per city as a changelog, kept up to date from the streamed log.
+
+    Changes are captured once each and unparseable records are quarantined, as in
+    :func:`hub_change_capture_stream`.  The newest version of the ``changelog``
+    table covers all that has landed, so a change delivered late takes its place in order.
+    """
+    folder = folder or job_dir(spark, "city_capacity_changelog", stable_key(base_dir))
+    captured = hub_change_capture_stream(spark, base_dir, folder, max_files_per_trigger)
+    totals = VersionedTable(spark, os.path.join(folder, "changelog"),
+                            "city string, log_pos bigint, kind string, total_capacity bigint")
+    latest = VersionedTable(spark, os.path.join(folder, "changes"), _CHANGE_DDL).latest_id()
+    if latest is None:
+        return capacity_changelog(captured)
+    if latest != totals.latest_id():
+        totals.write(capacity_changelog(captured), latest)
+    return totals.read(latest)
+
+
 def hub_capture_json_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The capture delivered as JSON change documents to a text sink, from the streamed log.

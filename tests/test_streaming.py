@@ -98,6 +98,19 @@ def test_hub_streams_restart(spark, job, batch_job):
     assert ok, message
 
 
+def test_capacity_changelog_restart(spark):
+    df, src = _run_twice(spark, changes.city_capacity_changelog_stream, "change_log", "log_pos",
+                         extra_tables=["hub_snapshot"])
+    got = spark_rows(df)
+    ok, message = same_rows(got, duckdb_rows(src, hub.CAPACITY_CHANGELOG_SQL, df.columns))
+    assert ok, message
+    last = {city: (kind, total) for city, _, kind, total in sorted(got, key=lambda r: (r[1], r[2] in ("+U", "+I")))}
+    current: dict = {}
+    for r in hub.hub_current_state(spark, src).collect():
+        current[r.city] = current.get(r.city, 0) + (r.capacity or 0)
+    assert {city: total for city, (kind, total) in last.items() if kind != "-D"} == current
+
+
 def test_native_watermark_windows_are_final(spark):
     from rillet.plans.clicks import url_views_sliding
     from rillet.streaming.windows import url_window_counts_stream
