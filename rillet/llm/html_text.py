@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 
 from rillet.llm.corpus import hash_sample, table
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|svg|iframe|head|select|textarea|button"
+#: Elements whose content is never text of the page, and those of them that hold no elements: only their end tag ends them.
+HIDDEN = set("head svg select button template".split())
+RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.I) for tag in "script style textarea title iframe noscript".split()}
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?/][^>]*>", re.S | re.I)
+#: Elements that a head may hold; any other ends it.
+IN_HEAD = set("base basefont bgsound head link meta template".split())
+#: Elements that end a drawing in which they stand, but for its parts that hold HTML.
+ENDS_SVG = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu "
+               "meta nobr ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+HTML_IN_SVG = {"foreignobject", "desc"}
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark q "
              "s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that an opening tag of the same kind closes.
 REPEATED = set("p li dt dd tr td th option".split())
 #: Elements and words in class, id or role that name boilerplate.
-CHROME_TAGS = set("nav aside footer form menu dialog".split())
+CHROME_TAGS = set("nav aside footer menu dialog".split())
 CHROME = re.compile(
     r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ad|ads|advert\w*|banner|sponsor\w*"
     r"|promo\w*|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|login|search|share|sharing|social"
@@ -52,56 +58,115 @@ class Block:
     article: bool
 
 
+@dataclass
+class Container:
+    """An element that holds blocks, and why it may be boilerplate: by its kind, or by a name that wrappers have too."""
+
+    tag: str
+    parent: int
+    kind: bool
+    named: bool
+
+
+def goes_on(hidden: list[str], closing: bool, tag: str, alone: bool, around: set[str]) -> bool:
+    """Whether ``tag`` still belongs to the hidden element, whose open elements are ``hidden``; keeps them up to date."""
+    if closing:
+        if tag in hidden:
+            del hidden[len(hidden) - 1 - hidden[::-1].index(tag):]
+            return True
+        if tag in around:  # the end of an element around the hidden one ends both
+            hidden.clear()
+        return bool(hidden)
+    if "svg" in hidden and tag in ENDS_SVG and not HTML_IN_SVG & set(hidden):
+        del hidden[hidden.index("svg"):]
+    if hidden == ["head"] and tag not in IN_HEAD or hidden[:1] == ["head"] and tag == "body" or hidden == [tag] == ["button"]:
+        hidden.clear()
+    if hidden and tag not in VOID and not alone:
+        hidden.append(tag)
+    return bool(hidden)
+
+
 def blocks(html: str) -> list[Block]:
     """The page's blocks of text in order; unclosed and stray tags are taken as browsers take them."""
     found: list[Block] = []
-    open_elements = [("", False, False, 0)]
+    containers = [Container("", 0, False, False)]
+    open_elements = [0]
+    hidden: list[str] = []
     text: list[str] = []
-    linked = in_link = at = serial = 0
+    linked = in_link = at = 0
+
+    def add(piece: str) -> None:
+        nonlocal linked
+        if hidden == ["head"] and piece.strip():
+            hidden.clear()
+        if piece and not hidden:
+            text.append(piece)
+            linked += in_link * len(piece)
 
     def close() -> None:
         nonlocal linked
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            tag, chrome, article, _ = open_elements[-1]
-            found.append(Block(joined, linked, tuple(e[3] for e in open_elements), tag, chrome, article))
+            found.append(Block(joined, linked, tuple(open_elements), containers[open_elements[-1]].tag, False, False))
         text.clear()
         linked = 0
 
-    for match in MARKUP.finditer(html):
-        if match.start() > at:
-            text.append(html[at:match.start()])
-            linked += in_link * (match.start() - at)
+    while match := MARKUP.search(html, at):
+        add(html[at:match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
+        closing, tag, inside = bool(match[1]), (match[2] or "").lower(), match[3] or ""
+        if not tag:
+            continue
+        alone = inside.endswith("/") and (tag == "svg" or "svg" in hidden)
+        if tag in RAW and not closing and not alone:
+            end = RAW[tag].search(html, at)
+            at = end.start() if end else len(html)
+            continue
+        if tag in RAW:
+            continue
+        if hidden and goes_on(hidden, closing, tag, alone, {containers[e].tag for e in open_elements}):
+            continue
+        if tag in HIDDEN:
+            if not closing and not alone:
+                hidden.append(tag)
+            continue
         if tag == "a":
-            in_link = int(not match[2])
+            in_link = int(not closing)
         if tag == "br":
             text.append(" ")
-        if not tag or tag in INLINE or tag == "br":
+        if tag in INLINE or tag == "br":
             continue
         close()
-        if match[2]:
+        if closing:
             for depth in range(len(open_elements) - 1, 0, -1):
-                if open_elements[depth][0] == tag:
+                if containers[open_elements[depth]].tag == tag:
                     del open_elements[depth:]
                     break
         elif tag not in VOID:
-            if open_elements[-1][0] == "p" or tag in REPEATED and open_elements[-1][0] == tag:
+            around = containers[open_elements[-1]].tag
+            if around == "p" or tag in REPEATED and around == tag:
                 open_elements.pop()
-            _, chrome, article, _ = open_elements[-1]
-            names = " ".join(n.strip("\"'") for n in NAMES.findall(match[4])) if match[4] else ""
-            serial += 1
-            article = article or tag in ("article", "main")
-            chrome = (chrome or tag in CHROME_TAGS or tag == "header" and not article
-                      or tag not in ("html", "body") and bool(CHROME.search(names)))
-            open_elements.append((tag, chrome, article, serial))
-    text.append(html[at:])
-    linked += in_link * (len(html) - at)
+            names = " ".join(n.strip("\"'") for n in NAMES.findall(inside)) if inside else ""
+            containers.append(Container(
+                tag, open_elements[-1], tag in CHROME_TAGS,
+                tag == "form" or tag not in ("html", "body") and bool(CHROME.search(names))))
+            open_elements.append(len(containers) - 1)
+    add(html[at:])
     close()
+    mark(found, containers)
     return found
 
 
+def mark(page: list[Block], containers: list[Container]) -> None:
+    """Say of each block whether its containers make it boilerplate, and whether an article holds it."""
+    chrome, article = [False], [False]
+    for c in containers[1:]:
+        article.append(article[c.parent] or c.tag in ("article", "main"))
+        chrome.append(chrome[c.parent] or c.kind or c.named or c.tag == "header" and not article[-1])
+    for block in page:
+        block.chrome, block.article = chrome[block.path[-1]], article[block.path[-1]]
+
+
 def block_features(page: list[Block]) -> np.ndarray:
     """A constant, what the containers' names say, and what the text itself looks like."""
     return np.array([[1, b.chrome, b.article and not b.chrome, np.log1p(len(b.text)) - 4,

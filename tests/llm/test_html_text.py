@@ -38,6 +38,16 @@ def test_main_text(page, expected):
     assert main_text(page, WEIGHTS) == expected
 
 
+@pytest.mark.parametrize("before", [
+    "<head><title>No</title><meta charset=utf-8><body>", "<html><head><title>No</title><script>no</script>",
+    "<svg width='1'/>", "<svg-icon name=x></svg-icon>", "<button-group></button-group>", "<title>No</title>",
+    "<svg><path d='M0'><title/><style/></svg>", "<svg><path d='M0'>", "<div><button>No</div>", "<select><option>No</select>",
+    "<head><template><p>No</p></template></head>", "<script>'<p>no</p>'</script >", "<button>No<button>No</button>",
+    "<svg><foreignObject><p>No</p></foreignObject></svg>"])
+def test_hidden_elements_end_where_browsers_end_them(before):
+    assert main_text(f"{before}<p>{TEXT}</p><p>{TEXT}</p>", WEIGHTS) == f"{TEXT}\n{TEXT}"
+
+
 def test_blocks_rebuild_the_text_of_a_long_page():
     page = "<article>" + "".join(f"<p>Paragraph {i}, with text.</p>" for i in range(5_000)) + "</article>"
     assert len(blocks(page)) == 5_000
