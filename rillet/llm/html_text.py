@@ -46,6 +46,8 @@ CHROME = re.compile(
     r"|copyright|toolbar|widget)(?:$|[\s_-])", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Characters from which an unlinked block outside articles counts as prose.
+PROSE = 60
 
 
 @dataclass
@@ -149,7 +151,7 @@ def blocks(html: str) -> list[Block]:
             names = " ".join(n.strip("\"'") for n in NAMES.findall(inside)) if inside else ""
             containers.append(Container(
                 tag, open_elements[-1], tag in CHROME_TAGS,
-                tag == "form" or tag not in ("html", "body") and bool(CHROME.search(names))))
+                tag == "form" or tag not in ("html", "body", "main") and bool(CHROME.search(names))))
             open_elements.append(len(containers) - 1)
     add(html[at:])
     close()
@@ -158,13 +160,38 @@ def blocks(html: str) -> list[Block]:
 
 
 def mark(page: list[Block], containers: list[Container]) -> None:
-    """Say of each block whether its containers make it boilerplate, and whether an article holds it."""
-    chrome, article = [False], [False]
-    for c in containers[1:]:
-        article.append(article[c.parent] or c.tag in ("article", "main"))
-        chrome.append(chrome[c.parent] or c.kind or c.named or c.tag == "header" and not article[-1])
+    """Say of each block whether its containers make it boilerplate, and whether an article holds it.
+
+    A form or a named container is a wrapper of the page, not boilerplate, if
+    it holds most of the text and next to no prose is left outside boilerplate.
+    Nor does such a mark reach a main element, or the article that makes up
+    most of the container.
+    """
+    size = [0] * len(containers)
+    for block in page:
+        size[block.path[-1]] += len(block.text)
+    for i in range(len(containers) - 1, 0, -1):
+        size[containers[i].parent] += size[i]
+
+    def marks(wrappers: bool) -> tuple[list[int], list[bool]]:
+        by, article = [0], [False]  # the container whose mark holds, 0 for none
+        for i, c in enumerate(containers[1:], 1):
+            above = by[c.parent]
+            article.append(article[c.parent] or c.tag in ("article", "main"))
+            if c.tag == "main" or c.tag == "article" and not containers[above].kind and 2 * size[i] > size[above]:
+                above = 0
+            own = (c.kind or c.tag == "header" and not article[i]
+                   or c.named and not (wrappers and 2 * size[i] > size[0]))
+            by.append(i if own else above)
+        return by, article
+
+    by, article = marks(False)
+    prose = sum(len(b.text) for b in page if not by[b.path[-1]]
+                and (article[b.path[-1]] or len(b.text) >= PROSE and 2 * b.linked < len(b.text)))
+    if 20 * prose < size[0]:
+        by, article = marks(True)
     for block in page:
-        block.chrome, block.article = chrome[block.path[-1]], article[block.path[-1]]
+        block.chrome, block.article = by[block.path[-1]] > 0, article[block.path[-1]]
 
 
 def block_features(page: list[Block]) -> np.ndarray:

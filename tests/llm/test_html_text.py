@@ -38,6 +38,23 @@ def test_main_text(page, expected):
     assert main_text(page, WEIGHTS) == expected
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<form id=aspnetForm>", "</form>"), ('<div class="content-sidebar-wrap">', "</div>"),
+    ("<form><div class='layout has-sidebar'>", "</div></form>"),
+    ("<div class='layout has-sidebar'><article>", "</article></div>")])
+def test_a_wrapper_of_the_whole_page_is_no_boilerplate(start, end):
+    page = f"<nav><a href=x>Home</a></nav>{start}<p>{TEXT}</p><p>{TEXT}</p><div class=sidebar>{TEXT}</div>{end}<footer>{TEXT}</footer>"
+    assert main_text(page, WEIGHTS) == f"{TEXT}\n{TEXT}"
+
+
+@pytest.mark.parametrize("page", [
+    f"<article><p>{TEXT}</p></article><div class=comments><p>{TEXT}</p><p>{TEXT}</p><p>{TEXT}</p></div>",
+    f"<article><p>{TEXT}</p></article><div class=related><article>{TEXT}</article><article>{TEXT}</article></div>",
+    f"<div class=layout-sidebar><main><p>{TEXT}</p></main></div><aside><article>{TEXT}</article></aside>"])
+def test_boilerplate_stays_out_even_if_it_is_longer(page):
+    assert main_text(page, WEIGHTS) == TEXT
+
+
 @pytest.mark.parametrize("before", [
     "<head><title>No</title><meta charset=utf-8><body>", "<html><head><title>No</title><script>no</script>",
     "<svg width='1'/>", "<svg-icon name=x></svg-icon>", "<button-group></button-group>", "<title>No</title>",
