@@ -6,21 +6,25 @@ return them with their columns unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.corpus import stored, table
 from rillet.llm.decontamination import contaminated
-from rillet.llm.exact_duplicates import exact_duplicates
+from rillet.llm.exact_duplicates import content, exact_duplicates, sha256
 from rillet.llm.near_duplicates import near_duplicates
 from rillet.llm.packing import packed_pieces
 from rillet.llm.quality import learn_quality, quality_score
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in the one column of ``ids``."""
-    gone = ids.toDF("gone_id").distinct()
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+def without(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the one column of ``gone``.
+
+    Ids alone don't tell rows apart, as they may be null or shared; a key also
+    says what the row's text is.
+    """
+    gone = gone.toDF("gone_key").distinct()
+    return docs.withColumn("row_key", key).join(gone, F.col("row_key") == F.col("gone_key"), "left_anti").drop("row_key")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,20 +34,29 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text; a row repeated under its own id stays once."""
-    kept = without(docs, exact_duplicates(docs).where(~F.col("kept")).select("doc_id"))
-    repeated = kept.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return kept if repeated.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
+    """One document of each text, white space aside."""
+    found = exact_duplicates(docs)
+    digest = sha256(content(F.col("text")))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
+                   digest.alias("digest"))
+    kept = without(docs, key, found.where(~F.col("kept")).select(F.struct("doc_id", "n_chars", "digest")))
+    # Rows of one text that are equally long and share an id, or have none, are all marked as the one that stays.
+    tied = found.where("kept").groupBy("digest").count().where("count > 1")
+    return kept if tied.isEmpty() else kept.withColumn("row_key", digest).dropDuplicates(["row_key"]).drop("row_key")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    return without(docs, near_duplicates(docs).where("doc_id is distinct from component_id").select("doc_id"))
+    """The document with the smallest id of each group of near duplicates; one without an id only if none has one."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", sha256(F.coalesce("text", F.lit(""))).alias("digest"))
+    found = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    return without(docs, key, found.where("doc_id <> component_id").select("doc_id"))
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any passage of the benchmark."""
-    return without(docs, contaminated(docs, table(spark, sf_dir, "benchmark")).select("doc_id"))
+    key = F.xxhash64("doc_id", "text")
+    found = contaminated(docs.select(key.alias("doc_id"), "text"), table(spark, sf_dir, "benchmark"))
+    return without(docs, key, found.select("doc_id"))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def exact_duplicates(docs: DataFrame, digest=sha256, state_dir: str | None = Non
     keep_id = -F.col("best.order")
     return result.select("doc_id", keep_id.alias("keep_id"), "group_size",
                          (F.col("doc_id").eqNullSafe(keep_id) & (F.col("n_chars") == F.col("best.n_chars")))
-                         .alias("kept"), "digest")
+                         .alias("kept"), "digest", "n_chars")
 
 
 def document_exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -28,6 +28,28 @@ def test_each_stage_takes_out_its_own_documents(spark, tmp_path):
     assert left[4] == left[3] >= set(clean) - {2}
 
 
+def test_rows_without_an_id_or_with_a_shared_one_are_judged_by_themselves(spark, tmp_path):
+    item, long = prose(5000, 25), prose(3, 4_000, vocabulary=4_000)
+    near = f"{long.rsplit(' ', 1)[0]} changed"
+    leak = f"{prose(51, 90)} {item} {prose(52, 90)}"
+    clean = [(None, prose(1, 200)), (None, prose(2, 200)), (7, prose(4, 200)), (8, prose(5, 200)), (9, prose(6, 200))]
+    copies = [(None, clean[3][1]), (7, clean[3][1]), (None, clean[0][1]), (None, clean[0][1])]
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [*clean, *copies, (1, long), (None, near), (7, near + " again"), (None, leak), (9, leak + " more")]
+    docs = documents(spark, rows)
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[1:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    left = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
+    assert left == sorted([*clean[:3], (7, clean[3][1]), clean[4], (1, long)], key=str)
+
+
+def test_of_near_copies_without_ids_one_stays(spark, tmp_path):
+    long = prose(3, 4_000, vocabulary=4_000)
+    docs = documents(spark, [(None, long), (None, f"{long} changed"), (None, prose(1, 200))])
+    assert corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).count() == 2
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
