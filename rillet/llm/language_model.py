@@ -3,8 +3,8 @@
 Every training word is counted.  The model predicts a symbol from the two
 before it: a frequent word is a symbol of its own, all other words share one by
 their last two bytes, within which they are as likely as they are frequent.
-The symbols' vectors are trained by noise-contrastive estimation, which needs
-no normalisation; afterwards matrix products over all pairs of preceding
+The symbols' vectors are trained on all texts by noise-contrastive estimation,
+which needs no normalisation; afterwards matrix products over all pairs of preceding
 symbols give the exact normaliser of each, so the probabilities sum to one.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm.arrow_text import Texts, chunks, sum_by_text
-from rillet.llm.corpus import fold, hash_sample, stored, table
+from rillet.llm.corpus import fold, stored, table
 
 #: The end of a text as a token; no word holds white space.
 END = b"\n"
@@ -117,41 +117,73 @@ class BilinearModel:
         return self.by_one[one, following] + self.by_two[two, following] - self.normaliser[one, two]
 
 
-def train(one: np.ndarray, two: np.ndarray, following: np.ndarray, symbols: int, width: int = 24,
-          noise: int = 128, batch: int = 512, epochs: int = 3, rate: float = 0.15) -> BilinearModel:
-    """Fit by noise-contrastive estimation: tell each real next symbol from draws of the unigram distribution."""
+def untrained(share: np.ndarray, width: int = 24) -> np.ndarray:
+    """By symbol: its vectors as first and second symbol before another and as the next, its bias, then their squares.
+
+    ``share`` is the unigram distribution; the squares are those of past gradients in sum.
+    """
+    state = np.empty((len(share), 2 * (3 * width + 1)), dtype=np.float32)
+    state[:, :3 * width] = np.random.default_rng(0).normal(0, 0.1, (len(share), 3 * width))
+    state[:, 3 * width] = np.log(share)
+    state[:, 3 * width + 1:] = 1e-2
+    return state
+
+
+def descend(state: np.ndarray, share: np.ndarray, one: np.ndarray, two: np.ndarray, following: np.ndarray,
+            random: np.random.Generator, noise: int = 128, batch: int = 512, rate: float = 0.15) -> np.ndarray:
+    """One pass of noise-contrastive estimation: tell each real next symbol from draws of the unigram distribution."""
+    half = state.shape[1] // 2
+    width = half // 3
+    log_noise = np.log(noise * share).astype(np.float32)
+    cuts = [slice(0, width), slice(width, 2 * width), slice(2 * width, half)]  # the bias follows the last vector
+    parameters = [state[:, c].copy() for c in cuts]
+    squares = [state[:, half:][:, c].copy() for c in cuts]
+    first, second, out = parameters
+    order = random.permutation(len(following))
+    every = random.choice(len(share), (-(-len(order) // batch), noise), p=share)
+    room = np.empty((batch, noise), dtype=np.float32)  # new arrays of this size would cost more than what fills them
+
+    def update(which: int, rows: np.ndarray, gradient: np.ndarray) -> None:
+        places = rows[:, None] * gradient.shape[1] + np.arange(gradient.shape[1])
+        total = np.bincount(places.ravel(), gradient.ravel(), parameters[which].size).astype(np.float32)
+        total = total.reshape(parameters[which].shape)
+        squares[which] += total * total
+        parameters[which] -= rate * total / np.sqrt(squares[which])
+
+    for at, drawn in zip(range(0, len(order), batch), every):
+        some = order[at:at + batch]
+        a, b, real = one[some], two[some], following[some]
+        context = np.ones((len(some), width + 1), dtype=np.float32)
+        context[:, :width] = first[a] + second[b]
+        real_error = 1 / (1 + np.exp(log_noise[real] - (context * out[real]).sum(1))) - 1
+        drawn_error = np.matmul(context, out[drawn].T, out=room[:len(some)])
+        np.subtract(log_noise[drawn], drawn_error, out=drawn_error)
+        np.exp(drawn_error, out=drawn_error)
+        drawn_error += 1
+        np.reciprocal(drawn_error, out=drawn_error)
+        to_context = ((real_error[:, None] * out[real] + drawn_error @ out[drawn]) / batch)[:, :width]
+        to_out = np.concatenate([real_error[:, None] * context, drawn_error.T @ context]) / batch
+        update(0, a, to_context)
+        update(1, b, to_context)
+        update(2, np.concatenate([real, drawn]), to_out)
+    return np.concatenate(parameters + squares, axis=1)
+
+
+def model_of(state: np.ndarray) -> BilinearModel:
+    half = state.shape[1] // 2
+    first, second, out, bias = np.split(state[:, :half], [half // 3, 2 * (half // 3), half - 1], axis=1)
+    return normalised(first @ out.T + bias[:, 0], second @ out.T)
+
+
+def train(one: np.ndarray, two: np.ndarray, following: np.ndarray, symbols: int, epochs: int = 3) -> BilinearModel:
+    """Fit the model to tokens in memory."""
     random = np.random.default_rng(0)
     share = np.bincount(following, minlength=symbols) + 1.0
     share /= share.sum()
-    log_noise = np.log(noise * share).astype(np.float32)
-    first, second, out = (random.normal(0, 0.1, (symbols, width)).astype(np.float32) for _ in range(3))
-    bias = np.log(share).astype(np.float32)
-    squares = [np.full_like(p, 1e-2) for p in (first, second, out, bias)]
-
-    def update(which: int, parameter: np.ndarray, rows: np.ndarray, gradient: np.ndarray) -> None:
-        total = np.zeros_like(parameter)
-        np.add.at(total, rows, gradient)
-        squares[which] += total * total
-        parameter -= rate * total / np.sqrt(squares[which])
-
-    for _ in range(epochs if len(following) else 0):
-        order = random.permutation(len(following))
-        for at in range(0, len(order), batch):
-            some = order[at:at + batch]
-            a, b, real = one[some], two[some], following[some]
-            drawn = random.choice(symbols, noise, p=share)
-            context = first[a] + second[b]
-            real_error = 1 / (1 + np.exp(-((context * out[real]).sum(1) + bias[real] - log_noise[real]))) - 1
-            drawn_error = 1 / (1 + np.exp(-(context @ out[drawn].T + bias[drawn] - log_noise[drawn])))
-            to_context = (real_error[:, None] * out[real] + drawn_error @ out[drawn]) / batch
-            rows = np.concatenate([real, drawn])
-            to_out = np.concatenate([real_error[:, None] * context, drawn_error.T @ context]) / batch
-            to_bias = np.concatenate([real_error, drawn_error.sum(0)]) / batch
-            update(0, first, a, to_context)
-            update(1, second, b, to_context)
-            update(2, out, rows, to_out)
-            update(3, bias, rows, to_bias)
-    return normalised(first @ out.T + bias, second @ out.T)
+    state = untrained(share)
+    for _ in range(epochs):
+        state = descend(state, share, one, two, following, random)
+    return model_of(state)
 
 
 def normalised(by_one: np.ndarray, by_two: np.ndarray) -> BilinearModel:
@@ -161,23 +193,68 @@ def normalised(by_one: np.ndarray, by_two: np.ndarray) -> BilinearModel:
     return BilinearModel(by_one, by_two, np.log(sums) + top_one[:, None] + top_two[None, :])
 
 
-def learn(docs: DataFrame, vocabulary: Vocabulary, rows: int = 3_000) -> BilinearModel:
-    """Fit the model on about ``rows`` whole texts drawn by a hash of their ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+def learn(docs: DataFrame, vocabulary: Vocabulary, passes: int = 3) -> BilinearModel:
+    """Fit the model on all texts.
 
-    def symbols(column: pa.Array) -> pa.Array:
-        of = []
-        for _, part in chunks(column):
-            found, _, starts, _ = encode(Texts(part), shared.value)
-            of += [found[a:b].astype("<u2").tobytes() for a, b in zip(starts[:-1], starts[1:])]
-        return pa.array(of, pa.binary())
+    In each pass every task starts from the same parameters and improves them
+    on its texts; the next pass starts from their mean, in which a symbol's
+    parameters weigh as much as the task has seen of it.
+    """
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+    end = vocabulary.end()
+    single = vocabulary.other - len(vocabulary.endings)
+    share = np.concatenate([vocabulary.counts[:single] + 1.0, vocabulary.mass[single:]])
+    share /= share.sum()
 
-    sample = hash_sample(docs, "doc_id", rows, docs.count()).select(
-        F.arrow_udf(symbols, "binary")("text").alias("symbols")).toArrow()["symbols"].to_pylist()
-    found = np.frombuffer(b"".join(sample), dtype="<u2").astype(np.int64)
-    starts = np.cumsum([0, *(len(s) // 2 for s in sample)])
-    one, two = before(found, starts, vocabulary.end()) if len(found) else (found, found)
-    return train(one, two, found, len(vocabulary.mass))
+    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in chunks(batch.column("text"), 4 << 20):
+                found = encode(Texts(part), shared.value)[0]
+                yield pa.RecordBatch.from_arrays([pa.array([found.astype("<u2").tobytes()], pa.binary())], ["symbols"])
+
+    texts = stored(docs.select("text").mapInArrow(symbols, "symbols binary"), "text-symbols")
+    state = untrained(share)
+    for number in range(passes):
+        start = spark.sparkContext.broadcast(state)
+
+        def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, seen, random = start.value, np.zeros(len(share)), np.random.default_rng(number)
+            for batch in batches:
+                for coded in batch.column("symbols"):
+                    found = np.frombuffer(coded.as_py(), dtype="<u2").astype(np.int64)
+                    one, two = before(found, np.append(0, np.flatnonzero(found == end) + 1), end)
+                    own = descend(own, share, one, two, found, random)
+                    seen += np.bincount(found, minlength=len(share))
+            if seen.any():
+                yield _rows(np.arange(len(share)), seen + 1e-3, own * (seen + 1e-3)[:, None])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            weights, total = np.zeros(len(share)), np.zeros(state.shape)
+            for batch in batches:
+                rows = batch.column("symbol").to_numpy()
+                np.add.at(weights, rows, batch.column("weight").to_numpy())
+                np.add.at(total, rows, batch.column("state").flatten().to_numpy().reshape(len(rows), -1))
+            some = np.flatnonzero(weights)
+            yield _rows(some, weights[some], total[some])
+
+        found = (texts.mapInArrow(improve, STATES).repartition("symbol").mapInArrow(add, STATES)).toArrow()
+        if not len(found):
+            break
+        mean = found["state"].combine_chunks().flatten().to_numpy().reshape(len(found), -1)
+        state = np.empty_like(state)
+        state[found["symbol"].to_numpy()] = mean / found["weight"].to_numpy()[:, None]
+    return model_of(state)
+
+
+STATES = "symbol bigint, weight double, state array<double>"
+
+
+def _rows(symbols: np.ndarray, weights: np.ndarray, state: np.ndarray) -> pa.RecordBatch:
+    offsets = pa.array(np.arange(len(symbols) + 1) * state.shape[1], pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(symbols, pa.int64()), pa.array(weights), pa.ListArray.from_arrays(offsets, pa.array(state.ravel(), pa.float64()))],
+        ["symbol", "weight", "state"])
 
 
 SCORED = "n_tokens bigint, n_known bigint, base double, score double, rare array<binary>"

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.llm.corpus import fold, table
+from rillet.llm.corpus import fold, hash_sample, table
 from rillet.llm.language import learn_languages, predict_language
-from rillet.llm.language_model import document_scores, normalised, score_texts, train
+from rillet.llm.language_model import document_scores, learn, normalised, read_vocabulary, score_texts, train, word_counts
 from rillet.llm.quality import document_quality, fit, learn_quality, positive_share, quality_score
 from tests.llm.rows import ODD, documents, prose
 
@@ -102,6 +102,16 @@ def test_unigram_scores_equal_plain_counting(spark):
     assert len(alone) == len(rows) and all(r.n_known == 0 and np.isfinite(r.score) for r in alone)
 
 
+def test_the_model_learns_from_every_text(spark):
+    ids = spark.range(6_000).withColumnRenamed("id", "doc_id")
+    some = {r.doc_id for r in hash_sample(ids, "doc_id", 3_000, 6_000).collect()}
+    # Made-up texts; only those outside a sample of 3,000 say what follows "tick".
+    docs = documents(spark, [(i, "tick tack " * 10 if i not in some else prose(i, 20, 5)) for i in range(6_000)])
+    vocabulary = read_vocabulary(word_counts(docs))
+    tick, tack = (np.array([vocabulary.symbols[vocabulary.words[w]]]) for w in (b"tick", b"tack"))
+    assert np.exp(learn(docs, vocabulary).log_probability(tick, tack, tack))[0] > 0.8
+
+
 def test_the_model_beats_the_unigram_baseline_on_held_out_documents(spark, tables):
     found = document_scores(spark, tables).where("held_out").agg(F.sum("score"), F.sum("base_score"),
                                                                  F.sum("n_tokens")).first()
