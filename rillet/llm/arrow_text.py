@@ -42,19 +42,19 @@ class Texts:
         self.data = self.data + upper.astype(np.uint8) * np.uint8(32)
         return self
 
-    def words(self) -> Words:
-        return Words(self)
+    def words(self, between: np.ndarray = SPACE) -> Words:
+        return Words(self, between)
 
 
 class Words:
-    """All words of :class:`Texts`, packed without the white space between them.
+    """All words of :class:`Texts`, packed without the bytes ``between`` them (white space).
 
     ``offsets`` bounds each word in ``data``; ``of_text[i]:of_text[i + 1]`` are
     the words of text ``i``.
     """
 
-    def __init__(self, texts: Texts):
-        inside = ~SPACE[texts.data]
+    def __init__(self, texts: Texts, between: np.ndarray = SPACE):
+        inside = ~between[texts.data]
         first = np.empty_like(inside)
         if len(inside):
             first[0] = True
