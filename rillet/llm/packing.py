@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.arrow_text import chunks
 from rillet.llm.corpus import table
-from rillet.llm.tokenizing import PieceTokenizer, read_tokenizer
+from rillet.llm.tokenizing import loaded_tokenizer, read_tokenizer
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
           "sequence_id bigint, offset bigint")
@@ -68,10 +68,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 1024, e
     """
     if capacity & (capacity - 1):
         raise ValueError("capacity must be a power of two")
-    definition, _ = read_tokenizer(docs.sparkSession, tokenizer_path)
+    definition, version = read_tokenizer(docs.sparkSession, tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = PieceTokenizer(definition.value)
+        tokenizer = loaded_tokenizer(definition, version)
         sequence = TaskContext.get().partitionId() << 33
         held: list[tuple[int | None, np.ndarray]] = []
         tokens = 0

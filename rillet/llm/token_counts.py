@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.arrow_text import chunks
 from rillet.llm.corpus import table
-from rillet.llm.tokenizing import PieceTokenizer, read_tokenizer
+from rillet.llm.tokenizing import loaded_tokenizer, read_tokenizer
 from rillet.session import job_dir
 
 CACHE_SCHEMA = "tokenizer string, digest binary, n_tokens bigint"
@@ -34,11 +34,11 @@ def content_digest(text: Column) -> Column:
     return F.unhex(F.sha2(F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", " ").cast("binary"), 256))
 
 
-def token_counter(definition):
-    """A column function that counts the tokens of texts; ``definition`` is a broadcast tokenizer file."""
+def token_counter(definition, version: str):
+    """A column function that counts the tokens of texts by a tokenizer of :func:`read_tokenizer`."""
 
     def count(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = PieceTokenizer(definition.value)
+        tokenizer = loaded_tokenizer(definition, version)
         for column in columns:
             counts = [np.diff(tokenizer.encode(part)[1]) for _, part in chunks(column)]
             yield pa.array(np.concatenate(counts) if counts else [], pa.int64())
@@ -73,7 +73,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     misses = (keyed.select("digest", "text")
               .join(read_cache(spark, cache_path, version), "digest", "left_anti")
               .dropDuplicates(["digest"]))
-    (misses.select(F.lit(version).alias("tokenizer"), "digest", token_counter(definition)("text").alias("n_tokens"))
+    (misses.select(F.lit(version).alias("tokenizer"), "digest", token_counter(definition, version)("text").alias("n_tokens"))
      .write.mode("append").parquet(cache_path))
     return (keyed.select("doc_id", "digest", F.octet_length("text").cast("long").alias("n_bytes"))
             .join(read_cache(spark, cache_path, version), "digest")

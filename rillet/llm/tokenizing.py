@@ -38,6 +38,17 @@ def read_tokenizer(spark: SparkSession, path: str):
     return spark.sparkContext.broadcast(text), hashlib.sha256(text.encode("utf-8")).hexdigest()
 
 
+_LOADED: dict[str, PieceTokenizer] = {}
+
+
+def loaded_tokenizer(definition, version: str) -> PieceTokenizer:
+    """The tokenizer of :func:`read_tokenizer`, which a Python worker keeps with its pieces from task to task."""
+    if version not in _LOADED:
+        _LOADED.clear()
+        _LOADED[version] = PieceTokenizer(definition.value)
+    return _LOADED[version]
+
+
 class PieceTokenizer:
     """Ids of texts by a ``tokenizers`` file, without special tokens at the ends."""
 

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import ODD, documents, prose
 
@@ -50,6 +52,19 @@ def test_of_near_copies_without_ids_one_stays(spark, tmp_path):
     assert corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).count() == 2
 
 
+def test_columns_of_any_name_survive_every_stage(spark, tmp_path):
+    names = ["row_key", "gone_key", "key", "row", "digest", "kept", "component_id", "order", "fingerprint"]
+    docs = documents(spark, [(1, prose(1, 200)), (1, prose(1, 200)), (2, prose(1, 200)), (3, prose(2, 200)), *ODD])
+    docs = docs.drop(*names).select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    spark.createDataFrame([(1, prose(3, 25))], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[1:4]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        columns, docs = docs.columns, spark.read.parquet(f"{tmp_path}/{number}")
+        assert docs.columns == columns
+        assert docs.where("doc_id in (1, 2, 3)").count() == 2
+        assert docs.select(*names).distinct().collect() == [tuple(range(len(names)))]
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
