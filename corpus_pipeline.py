@@ -20,11 +20,12 @@ from rillet.llm.quality import learn_quality, quality_score
 def without(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in the one column of ``gone``.
 
-    Ids alone don't tell rows apart, as they may be null or shared; a key also
-    says what the row's text is.
+    Ids alone don't tell rows apart, as they may be null or shared, so keys are
+    64-bit hashes of a row's id and text: small to join on, and among 10 billion
+    rows of which a tenth go, less than one other is expected to share a key.
     """
-    gone = gone.toDF("gone_key").distinct()
-    return docs.withColumn("row_key", key).join(gone, F.col("row_key") == F.col("gone_key"), "left_anti").drop("row_key")
+    gone = gone.toDF("key").distinct()
+    return docs.join(gone, key == gone["key"], "left_anti")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,22 +35,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text, white space aside."""
-    found = exact_duplicates(docs)
+    """One document of each text, white space aside; of repeated rows one stays."""
+    row = lambda digest, n_chars: F.xxhash64(F.col("doc_id").cast("long"), n_chars, digest)
+    found = stored(exact_duplicates(docs).select(row(F.col("digest"), F.col("n_chars")).alias("row"), "digest", "kept"), "copies")
     digest = sha256(content(F.col("text")))
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.char_length(F.coalesce("text", F.lit(""))).alias("n_chars"),
-                   digest.alias("digest"))
-    kept = without(docs, key, found.where(~F.col("kept")).select(F.struct("doc_id", "n_chars", "digest")))
+    kept = without(docs, row(digest, F.char_length(F.coalesce("text", F.lit("")))), found.where("not kept").select("row"))
     # Rows of one text that are equally long and share an id, or have none, are all marked as the one that stays.
-    tied = found.where("kept").groupBy("digest").count().where("count > 1")
-    return kept if tied.isEmpty() else kept.withColumn("row_key", digest).dropDuplicates(["row_key"]).drop("row_key")
+    if found.where("kept").groupBy("digest").count().where("count > 1").isEmpty():
+        return kept
+    name = "digest" + "_" * max(map(len, docs.columns))
+    return kept.withColumn(name, digest).dropDuplicates([name]).drop(name)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates; one without an id only if none has one."""
-    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", sha256(F.coalesce("text", F.lit(""))).alias("digest"))
-    found = near_duplicates(docs.select(key.alias("doc_id"), "text"))
-    return without(docs, key, found.where("doc_id <> component_id").select("doc_id"))
+    row = F.xxhash64("doc_id", "text")
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    grouped = found.where("doc_id <> component_id").select("component_id").distinct()
+    members = stored(found.join(grouped, "component_id").select(F.col("doc_id").alias("row"), "component_id")
+                     .join(docs.select(row.alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("order")), "row"),
+                     "near-copies")
+    stay = members.groupBy("component_id").agg(F.min_by("row", "order").alias("row")).select("row")
+    return without(docs, row, members.select("row").join(stay, "row", "left_anti"))
 
 
 def no_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
