@@ -26,7 +26,7 @@ def split_fields(line: Column, sep: str) -> Column:
 
 def trim_control(value: Column) -> Column:
     """Remove characters up to U+0020 from both ends of ``value``."""
-    return F.regexp_replace(value, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(value, r"^[\x00-\x20]+|[\x00-\x20]+\z", "")
 
 
 def integer_field(value: Column, type_name: str = "bigint") -> Column:

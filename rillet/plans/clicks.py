@@ -83,44 +83,6 @@ def top_url_report(spark: SparkSession, base_dir: str, n: int = 2) -> DataFrame:
         ).alias("message"))
 
 
-def rank_window_pairs(frame: "pd.DataFrame", n: int = 2) -> "pd.DataFrame":
-    """Example caller keyed function: per window, urls by views then url, first ``n``.
-
-    It can be applied to its own output (the top ``n`` of several top-``n``
-    lists is the top ``n``), so it runs in two levels.
-    """
-    import pandas as pd
-
-    # Python orders strings by code point, the same order as their UTF-8 bytes.
-    ordered = frame.sort_values(["window_end", "views", "url"], ascending=[True, False, True],
-                                kind="stable")
-    ordered = ordered.assign(rank=ordered.groupby("window_end", sort=False).cumcount() + 1)
-    top = ordered[ordered["rank"] <= n]
-    return pd.DataFrame({"window_start": top["window_start"].to_numpy(),
-                         "window_end": top["window_end"].to_numpy(),
-                         "rank": top["rank"].astype("int32").to_numpy(),
-                         "url": top["url"].to_numpy(), "views": top["views"].to_numpy()})
-
-
-def keyed_process_top_urls(spark: SparkSession, base_dir: str, n: int = 2,
-                           fn=None) -> DataFrame:
-    """Top ``n`` urls per window from a caller's function keyed by window end.
-
-    The caller's function sees the (url, views) pairs of its windows and emits
-    the ranked first ``n``; it runs on pieces of the counts, then on their
-    partial results, with many windows per Python call.  The streaming form
-    with keyed state and event-time timers is
-    :func:`rillet.streaming.keyed.keyed_process_top_urls`.
-    """
-    from rillet.functions.udfs import grouped_two_level
-
-    counts = url_window_counts(spark, base_dir)
-    func = fn or (lambda frame: rank_window_pairs(frame, n))
-    return grouped_two_level(
-        counts, ["window_end"], func,
-        "window_start bigint, window_end bigint, rank int, url string, views bigint")
-
-
 def user_clicks_tumbling(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
     """Clicks per user in each 5 s tumbling window."""
     clicks = _clicks(spark, base_dir, "user_name", "event_ms")

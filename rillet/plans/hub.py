@@ -145,7 +145,15 @@ def capacity_changelog(changes: DataFrame) -> DataFrame:
 
 def cdc_startup_position(spark: SparkSession, base_dir: str, mode: str = "timestamp",
                          value: int | None = DEFAULT_START_MS) -> DataFrame:
-    """Read the hub change log without a snapshot from a chosen start position."""
+    """Read the hub change log without a snapshot from a chosen start position.
+
+    ``mode`` is ``earliest``, ``offset`` or ``timestamp`` (from ``value`` on), or
+    ``latest``: only what lands after the first call with it, which returns nothing.
+    """
+    if mode == "latest":
+        from rillet.streaming.changes import changes_since_start
+
+        return changes_since_start(spark, base_dir)
     decoded = decode_changes(read_table(spark, base_dir, "change_log"), HUB_IMAGE)
     changes = table_changes(decoded, DB, TABLE).where(startup_filter(mode, value))
     return changes.select(F.col("log_pos").alias("pos"), change_key("hub_id").alias("hub_id"),

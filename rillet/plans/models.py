@@ -183,6 +183,9 @@ def payment_propensity_model(spark: SparkSession, base_dir: str, train_share: fl
     feats = with_checkout_features(order_creation_features(events, rows_per_bucket),
                                    read_table(spark, base_dir, "order_checkouts")).checkpoint()
     bounds = events.agg(F.min("event_ms").alias("lo"), F.max("event_ms").alias("hi")).first()
+    if bounds["lo"] is None:
+        return feats.select("order_id", "user_id", "create_ms", F.lit("open").alias("split"), "label",
+                            *[F.lit(None).cast("double").alias(name) for name in ("score", "test_auc")])
     cut = bounds["lo"] + int((bounds["hi"] - bounds["lo"]) * train_share)
     open_from = bounds["hi"] - PAY_WITHIN_MS
     split = (F.when(F.col("create_ms") > F.lit(open_from), "open")

@@ -11,38 +11,45 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 #: Row image of the captured hub table.
 HUB_IMAGE = ("hub_id bigint, hub_name string, city string, address string, "
              "capacity int, updated_ms bigint")
 HUB_COLUMNS = ["hub_id", "hub_name", "city", "address", "capacity", "updated_ms"]
 
-_CORRUPT = "_unparsed"
-
-
 def image_type(image_ddl: str) -> str:
     """``struct<...>`` type text of a row image given as column DDL."""
     fields = [part.strip().split(" ", 1) for part in image_ddl.split(",")]
     return "struct<" + ", ".join(f"{name}:{kind}" for name, kind in fields) + ">"
 
 
-def envelope_schema(image_ddl: str) -> StructType:
-    """Schema of a change document whose row images have columns ``image_ddl``."""
-    image = image_type(image_ddl)
-    return StructType.fromDDL(
-        f"before {image}, after {image}, "
-        "source struct<db:string, table:string, pos:bigint, ts_ms:bigint>, "
-        f"op string, ts_ms bigint, {_CORRUPT} string")
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is one JSON value and nothing else; an object may not repeat a key."""
+    # A parser stops at the end of the first value, so only text that fits into both brackets is complete.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(alone & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull(), F.lit(False))
+
+
+def _typed(raw: Column, fields: dict[str, str]) -> Column:
+    """A struct of the text values of ``raw``; null where a value is not of its type."""
+    return F.when(raw.isNotNull(), F.struct(*[raw[name].try_cast(kind).alias(name) for name, kind in fields.items()]))
 
 
-def decode_changes(log: DataFrame, image_ddl: str = HUB_IMAGE, pos_col: str = "log_pos",
-                   record_col: str = "record") -> DataFrame:
-    """Parse every record; adds ``doc`` (the parsed envelope) and ``parsed`` (bool)."""
-    doc = F.from_json(F.col(record_col), envelope_schema(image_ddl),
-                      {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    return (log.withColumn("doc", doc)
-            .withColumn("parsed", F.col("doc").isNotNull() & F.col(f"doc.{_CORRUPT}").isNull()))
+def decode_changes(log: DataFrame, image_ddl: str = HUB_IMAGE, record_col: str = "record") -> DataFrame:
+    """Parse every record; adds ``doc`` (the change document) and ``parsed`` (whether the record is JSON).
+
+    A value that does not fit its column's type, such as a number with decimals in
+    a whole-number column, is null; the rest of the document is kept.
+    """
+    image = dict(part.strip().split(" ", 1) for part in image_ddl.split(","))
+    source = {"db": "string", "table": "string", "pos": "bigint", "ts_ms": "bigint"}
+    text = lambda fields: "struct<" + ", ".join(f"{name}:string" for name in fields) + ">"
+    schema = f"before {text(image)}, after {text(image)}, source {text(source)}, op string, ts_ms string"
+    raw = F.from_json(F.col(record_col), schema, {"allowSingleQuotes": "false"})
+    doc = F.struct(_typed(raw["before"], image).alias("before"), _typed(raw["after"], image).alias("after"),
+                   _typed(raw["source"], source).alias("source"), raw["op"].alias("op"),
+                   raw["ts_ms"].try_cast("bigint").alias("ts_ms"))
+    return log.select("*", doc.alias("doc"), is_json(F.col(record_col)).alias("parsed"))
 
 
 def quarantine(decoded: DataFrame, pos_col: str = "log_pos",
@@ -51,6 +58,12 @@ def quarantine(decoded: DataFrame, pos_col: str = "log_pos",
     return decoded.where(~F.col("parsed")).select(pos_col, record_col)
 
 
+def is_table_change(db: str, table: str, ops: tuple[str, ...] = ("c", "u", "d")) -> Column:
+    """Whether a decoded record is a change of one table."""
+    source = F.col("doc.source")
+    return F.col("parsed") & (source["db"] == db) & (source["table"] == table) & F.col("doc.op").isin(*ops)
+
+
 def table_changes(decoded: DataFrame, db: str, table: str, pos_col: str = "log_pos",
                   ops: tuple[str, ...] = ("c", "u", "d")) -> DataFrame:
     """Parsed changes of one table, each log position once.
@@ -58,11 +71,7 @@ def table_changes(decoded: DataFrame, db: str, table: str, pos_col: str = "log_p
     Redeliveries repeat a position with the same record, so keeping one row per
     position (a partial aggregate) removes them however many copies arrive.
     """
-    good = decoded.where(F.col("parsed")
-                         & (F.col("doc.source.db") == F.lit(db))
-                         & (F.col("doc.source.table") == F.lit(table))
-                         & F.col("doc.op").isin(*ops))
-    return good.dropDuplicates([pos_col])
+    return decoded.where(is_table_change(db, table, ops)).dropDuplicates([pos_col])
 
 
 def change_key(key: str) -> Column:
@@ -97,7 +106,7 @@ def startup_filter(mode: str, value: int | None = None, pos_col: str = "log_pos"
     """Where to start reading a change log without a snapshot.
 
     ``earliest``: everything; ``offset``: positions >= value; ``timestamp``:
-    changes with ``ts_ms >= value``; ``latest``: nothing already in the log.
+    changes with ``ts_ms >= value``.
     The condition is pushed into the scan of the landed log.
     """
     if mode == "earliest":
@@ -106,6 +115,4 @@ def startup_filter(mode: str, value: int | None = None, pos_col: str = "log_pos"
         return F.col(pos_col) >= F.lit(int(value))
     if mode == "timestamp":
         return F.col("doc.ts_ms") >= F.lit(int(value))
-    if mode == "latest":
-        return F.lit(False)
     raise ValueError(f"unknown startup mode {mode!r}")

@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def landing_path(base_dir: str, name: str) -> str:
+    """All that lands as table ``name``: ``<name>.parquet`` and ``<name>-<anything>.parquet``, files or folders."""
+    return os.path.join(base_dir, f"{name}{{,-*}}.parquet")
+
+
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a stream of the files that land in ``base_dir``.
@@ -48,7 +53,7 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(os.path.join(base_dir, f"{name}{{,-*}}.parquet"))
+    return reader.parquet(landing_path(base_dir, name))
 
 
 def register_views(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> None:

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from rillet.plans.hub import DB, TABLE, _snapshot_changes, capacity_changelog, snapshot_position
 from rillet.session import job_dir, stable_key
 from rillet.sources.changes import (HUB_COLUMNS, HUB_IMAGE, change_key, decode_changes,
-                                    image_type, quarantine, table_changes)
-from rillet.sources.tables import read_table, stream_table
-from rillet.streaming.runner import run_batches
+                                    image_type, is_table_change, quarantine, table_changes)
+from rillet.sources.tables import SCHEMAS, landing_path, read_table, stream_table
+from rillet.streaming.runner import run_available, run_batches
 from rillet.streaming.state import VersionedTable, exists
 
 _CHANGE_DDL = (f"pos bigint, hub_id bigint, op string, ts_ms bigint, "
@@ -68,6 +68,28 @@ def hub_change_capture_stream(spark: SparkSession, base_dir: str, folder: str |
     return snap.unionByName(logged).select("pos", "hub_id", "op", "ts_ms", "before", "after")
 
 
+def changes_since_start(spark: SparkSession, base_dir: str, folder: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hub changes that landed after the first run, whose last log position is the start of all later ones.
+
+    Columns: pos, hub_id, op, ts_ms.  The start is written down before anything is read,
+    so a run that fails does not move it.
+    """
+    folder = folder or job_dir(spark, "hub_changes_since_start", stable_key(base_dir))
+    start, target = os.path.join(folder, "start"), os.path.join(folder, "changes")
+    if not exists(spark, start):
+        landed = spark.read.schema(SCHEMAS["change_log"]).parquet(landing_path(base_dir, "change_log"))
+        landed.agg(F.max("log_pos").alias("pos")).write.parquet(start)
+    pos = spark.read.schema("pos bigint").parquet(start).first()["pos"]
+    later = stream_table(spark, base_dir, "change_log", max_files_per_trigger)
+    if pos is not None:
+        later = later.where(F.col("log_pos") > pos)
+    good = later.transform(decode_changes).where(is_table_change(DB, TABLE)).select(
+        F.col("log_pos").alias("pos"), change_key("hub_id").alias("hub_id"), "doc.op", "doc.ts_ms")
+    run_available(good.writeStream.format("parquet").option("path", target), os.path.join(folder, "checkpoint"))
+    return spark.read.schema("pos bigint, hub_id bigint, op string, ts_ms bigint").parquet(target).dropDuplicates(["pos"])
+
+
 def city_capacity_changelog_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
     """The total hub capacity per city as a changelog, kept up to date from the streamed log.

@@ -30,6 +30,9 @@ def resumable_line_ingest(spark: SparkSession, base_dir: str, channel: str | Non
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Land the raw line feed in a table partitioned by channel, exactly once.
 
+    Folders are named by ``feed``, a copy of the channel, so that the channel itself
+    is read back from the files as the text it was.
+
     The file sink records every committed micro-batch in its own log, so a
     restarted job neither skips nor repeats files, and readers of the landed
     table only see committed files.
@@ -39,11 +42,10 @@ def resumable_line_ingest(spark: SparkSession, base_dir: str, channel: str | Non
     if channel:
         lines = lines.where(F.col("channel") == F.lit(channel))
     target = os.path.join(folder, "table")
-    writer = (lines.writeStream.format("parquet").partitionBy("channel")
+    writer = (lines.withColumn("feed", F.col("channel")).writeStream.format("parquet").partitionBy("feed")
               .option("path", target))
     run_available(writer, os.path.join(folder, "checkpoint"))
-    landed = spark.read.parquet(target)
-    return landed.select("line_id", "channel", "line", "received_ms")
+    return spark.read.schema(SCHEMAS["text_lines"]).parquet(target).select("line_id", "channel", "line", "received_ms")
 
 
 LANDED_LINES_SQL = "SELECT line_id, channel, line, received_ms FROM text_lines"

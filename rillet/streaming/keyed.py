@@ -1,287 +1,117 @@
-"""Keyed processing with state and event-time timers on a stream.
+"""A caller's function over whole windows of a stream, with keyed state and timers.
 
-:class:`TopUrlsProcessor` is an example of a caller-written keyed process
-function: keyed by the end of a window, it gathers the window's (url, views)
-pairs in list state, sets an event-time timer at the window's end, and when
-the watermark reaches it ranks the urls, emits the first ``n`` and clears the
-window's state.  :func:`keyed_process_top_urls` runs it with
-``transformWithStateInPandas`` over the per-window url counts.
-
-A bounded input ends with an end-of-input mark - one row far in the future,
-landed after the data - so the watermark passes every real window and all
-timers fire, as a bounded job flushes its windows at the end.
+The state of a window is the list of what it counts so far.  A timer calls the
+function once the watermark has passed the window, and the window's state is
+cleared.  Windows that are still open when the available input ends are read from
+the state store and given to the function as they are; their state stays, so a
+later run goes on counting.
 """
 
 from __future__ import annotations
 
-import datetime
+import heapq
 import os
-from typing import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.stateful_processor import (ExpiredTimerInfo, StatefulProcessor,
-                                                      StatefulProcessorHandle, TimerValues)
-
-from rillet.functions.timefmt import seconds_to_ms
-from rillet.plans.clicks import url_window_counts
-from rillet.session import job_dir
-from rillet.streaming.runner import run_available
-from rillet.streaming.state import exists
-
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-END_OF_INPUT_MS = 7_258_118_400_000  # 2200-01-01T00:00:00Z, far past any real window
-
-COUNTS_DDL = "window_end bigint, window_start bigint, url string, views bigint, event_ts timestamp"
-OUTPUT_DDL = "window_start bigint, window_end bigint, rank int, url string, views bigint"
-
-
-class TopUrlsProcessor(StatefulProcessor):
-    """Gather (url, views) per window end; emit the top ``n`` when the window completes."""
-
-    def __init__(self, n: int = 2):
-        self.n = n
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.pairs = handle.getListState("pairs", "window_start bigint, url string, views bigint")
-        self.armed = handle.getValueState("armed", "flag boolean")
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        window_end = int(key[0])
-        for frame in rows:
-            if window_end >= END_OF_INPUT_MS:
-                continue
-            self.pairs.appendList([(int(a), str(b), int(c)) for a, b, c in zip(
-                frame["window_start"], frame["url"], frame["views"])])
-        if window_end < END_OF_INPUT_MS and not self.armed.exists():
-            self.handle.registerTimer(window_end)
-            self.armed.update((True,))
-        yield pd.DataFrame(columns=["window_start", "window_end", "rank", "url", "views"])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        window_end = int(key[0])
-        pairs = sorted(self.pairs.get(), key=lambda p: (-int(p[2]), p[1].encode("utf-8")))
-        top = pairs[: self.n]
-        self.pairs.clear()
-        self.armed.clear()
-        yield pd.DataFrame({
-            "window_start": [int(p[0]) for p in top],
-            "window_end": [window_end] * len(top),
-            "rank": list(range(1, len(top) + 1)),
-            "url": [p[1] for p in top],
-            "views": [int(p[2]) for p in top]})
-
-    def close(self) -> None:
-        pass
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
+from rillet.functions.timefmt import floor_to
+from rillet.functions.udfs import process_windows
+from rillet.operators.windows import assign_windows
+from rillet.session import job_dir, stable_key
+from rillet.sources.tables import stream_table
+from rillet.streaming.runner import run_available, stateful_session, stored_state
 
-def keyed_process_top_urls(spark: SparkSession, base_dir: str, n: int = 2,
-                           folder: str | None = None, processor=None) -> DataFrame:
-    """Top ``n`` urls per window from a caller's keyed process function with timers."""
-    folder = folder or job_dir(spark, "keyed_process_top_urls")
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    landing = os.path.join(folder, "counts")
-    counts = (url_window_counts(spark, base_dir)
-              .withColumn("event_ts", F.timestamp_millis(F.col("window_end")))
-              .select("window_end", "window_start", "url", "views", "event_ts"))
-    counts.write.parquet(os.path.join(landing, "part=0"))
-    end_mark = spark.createDataFrame(
-        [(END_OF_INPUT_MS, END_OF_INPUT_MS, None, 0)],
-        "window_end bigint, window_start bigint, url string, views bigint") \
-        .withColumn("event_ts", F.timestamp_millis(F.col("window_end")))
-    end_mark.write.parquet(os.path.join(landing, "part=1"))
+#: Called with a window's end and its (item, count) pairs in the items' order; gives rows.
+WindowFunction = Callable[[int, Iterable[tuple[str, int]]], Iterable[tuple]]
 
-    # All count files form the first micro-batch, the end mark the second.
-    count_files = len(spark.read.parquet(os.path.join(landing, "part=0")).inputFiles())
-    stream = (spark.readStream.schema(COUNTS_DDL)
-              .option("maxFilesPerTrigger", str(max(1, count_files)))
-              .option("recursiveFileLookup", "true").parquet(landing)
-              .withWatermark("event_ts", "0 seconds"))
-    ranked = stream.groupBy("window_end").transformWithStateInPandas(
-        statefulProcessor=processor or TopUrlsProcessor(n), outputStructType=OUTPUT_DDL,
-        outputMode="Append", timeMode="EventTime")
-    target = os.path.join(folder, "result")
-    writer = ranked.writeStream.format("parquet").outputMode("append").option("path", target)
-    run_available(writer, os.path.join(folder, "checkpoint"))
-    return spark.read.schema(OUTPUT_DDL).parquet(target)
+TOP_URLS = "window_start bigint, window_end bigint, rank int, url string, views bigint"
 
 
-TIMER_INPUT_DDL = "user_name string, event_ms bigint, offset_id bigint, event_ts timestamp"
-TIMER_OUTPUT_DDL = ("user_name string, timer_ms bigint, registered_offset bigint, "
-                    "fired_at_ms bigint")
+class CountedWindows(StatefulProcessor):
+    """Counts items per window and calls ``function`` for every window that is complete.
 
-
-class ClickTimerProcessor(StatefulProcessor):
-    """Per user, an event-time timer ``delay_ms`` after each click.
-
-    A timer at ``T`` fires once the watermark (largest event time minus the
-    configured lateness, minus 1 ms) reaches ``T``; Spark's own watermark is
-    1 ms higher, so the timer is registered at ``T + 1``.  A second
-    registration of a pending timer is absorbed; the map state remembers the
-    first registering click of each pending timer and is cleared on firing.
+    Neighbouring windows, those that end within one slot of ``slot_ms``, share a key
+    and a timer, so short windows do not each cost a call from Spark.
     """
 
-    def __init__(self, delay_ms: int = 10_000):
-        self.delay_ms = delay_ms
+    def __init__(self, function: WindowFunction, slot_ms: int, columns: list[str]):
+        self.function, self.slot_ms, self.columns = function, slot_ms, columns
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
+    def init(self, handle) -> None:
         self.handle = handle
-        self.pending = handle.getMapState("pending", "timer_ms bigint", "offset bigint")
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if user is not None:
-            for frame in rows:
-                for event_ms, offset in sorted(zip(frame["event_ms"], frame["offset_id"]),
-                                               key=lambda r: r[1]):
-                    timer = int(event_ms) + self.delay_ms
-                    if not self.pending.containsKey((timer,)):
-                        self.pending.updateValue((timer,), (int(offset),))
-                        self.handle.registerTimer(timer + 1)
-        yield pd.DataFrame(columns=["user_name", "timer_ms", "registered_offset", "fired_at_ms"])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        timer = int(expiredTimerInfo.getExpiryTimeInMs()) - 1
-        offset = self.pending.getValue((timer,))
-        self.pending.removeKey((timer,))
-        watermark = int(timerValues.getCurrentWatermarkInMs())
-        # Reported in the job's own terms (1 ms below Spark's); null at end of input.
-        fired = None if watermark >= END_OF_INPUT_MS - 86_400_000 else watermark - 1
-        yield pd.DataFrame({"user_name": [key[0]], "timer_ms": [timer],
-                            "registered_offset": [int(offset[0]) if offset else None],
-                            "fired_at_ms": [fired]})
+        self.counts = handle.getListState("counts", "window_end array<bigint>, item array<string>, n array<bigint>")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        counted = pd.concat(rows).groupby(["window_end", "item"], sort=False).size().reset_index(name="n")
+        self.counts.appendValue(tuple(counted[c].tolist() for c in ("window_end", "item", "n")))
+        self.handle.registerTimer(key[0] + self.slot_ms)
+        yield pd.DataFrame(columns=self.columns)
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        windows: dict[int, dict[str, int]] = defaultdict(lambda: defaultdict(int))
+        for counted in self.counts.get():
+            for end, item, n in zip(*counted):
+                windows[end][item] += n
+        self.counts.clear()
+        given = [row for end, items in sorted(windows.items()) for row in self.function(end, sorted(items.items()))]
+        yield pd.DataFrame(given, columns=self.columns)
 
     def close(self) -> None:
         pass
 
 
-def click_event_timers_stream(spark: SparkSession, base_dir: str, delay_ms: int = 10_000,
-                              lateness_ms: int = 0, folder: str | None = None,
-                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Event-time timers per user from the click stream, with keyed state and timers.
+def process_counted_windows(events: DataFrame, function: WindowFunction, schema: str, folder: str,
+                            lateness_ms: int, slot_ms: int) -> DataFrame:
+    """``function`` over every window of the stream ``events`` (window_end, item, event_ms), as rows of ``schema``.
 
-    The watermark advances per micro-batch, as Spark's does; with one click
-    per micro-batch it follows every row.  Clicks at or below the watermark
-    are dropped before the processor, as late data.  After the available
-    input an end-of-input mark is landed so every pending timer fires.
+    A window is complete once an event more than ``lateness_ms`` after its slot has
+    been read; events that are later than that are left out.  ``folder`` keeps the
+    read position, the state and the rows of complete windows.
     """
-    from rillet.sources.tables import stream_table
-
-    folder = folder or job_dir(spark, "click_event_timers_stream")
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    clicks = (stream_table(spark, base_dir, "click_log", max_files_per_trigger)
-              .where(F.col("event_ms").isNotNull())
-              .select("user_name", "event_ms", "offset_id",
-                      F.timestamp_millis(F.col("event_ms")).alias("event_ts")))
-    target = os.path.join(folder, "result")
-
-    def build(source: DataFrame):
-        timed = (source.withWatermark("event_ts", f"{lateness_ms} milliseconds")
-                 .groupBy("user_name").transformWithStateInPandas(
-                     statefulProcessor=ClickTimerProcessor(delay_ms),
-                     outputStructType=TIMER_OUTPUT_DDL, outputMode="Append",
-                     timeMode="EventTime"))
-        return timed.writeStream.format("parquet").outputMode("append").option("path", target)
-
-    _with_end_mark(spark, folder, clicks, TIMER_INPUT_DDL, (None, END_OF_INPUT_MS, None), build)
-    return spark.read.schema(TIMER_OUTPUT_DDL).parquet(target)
-
-
-DEADLINE_INPUT_DDL = "id string, seq bigint, event_ms bigint, event_ts timestamp"
-DEADLINE_OUTPUT_DDL = "id string, deadline_ms bigint, first_seq bigint, fired_at_ms bigint"
-
-
-class DeadlineProcessor(StatefulProcessor):
-    """Per key, one absolute event-time timer set at the key's first row.
-
-    Later rows of the key do not set it again.  When it fires the processor
-    reports the watermark in the job's own terms (1 ms below Spark's), or null
-    when it only fires at the end of the input, and clears the key's state.
+    spark = events.sparkSession
+    columns = [field.split()[0] for field in schema.split(", ")]
+    keyed = (events.withColumn("slot", floor_to(F.col("window_end") - 1, slot_ms))
+             .withColumn("event_time", F.timestamp_millis("event_ms"))
+             .withWatermark("event_time", f"{lateness_ms} milliseconds"))
+    complete = keyed.groupBy("slot").transformWithStateInPandas(
+        CountedWindows(function, slot_ms, columns), schema, "Append", "EventTime")
+    result = os.path.join(folder, "complete")
+    run_available(complete.writeStream.format("parquet").option("path", result), os.path.join(folder, "checkpoint"))
+    still_open = (stored_state(spark, folder, "counts").select("list_element.*")
+                  .select(F.inline(F.arrays_zip("window_end", "item", "n")))
+                  .groupBy("window_end", "item").agg(F.sum("n").alias("n")))
+    return spark.read.schema(schema).parquet(result).unionByName(
+        process_windows(still_open, ["window_end"], ["item"], function, schema))
+
+
+def top_urls(n: int, size_ms: int) -> WindowFunction:
+    """A caller's function: the ``n`` most viewed urls of a window, equals by code point."""
+
+    def rank(window_end: int, views: Iterable[tuple[str, int]]) -> Iterator[tuple]:
+        best = heapq.nsmallest(n, views, key=lambda pair: (-pair[1], pair[0]))
+        for place, (url, count) in enumerate(best, 1):
+            yield window_end - size_ms, window_end, place, url, count
+
+    return rank
+
+
+def keyed_process_top_urls(spark: SparkSession, base_dir: str, n: int = 2, function: WindowFunction | None = None,
+                           schema: str = TOP_URLS, size_ms: int = 10_000, slide_ms: int = 5_000,
+                           lateness_ms: int = 86_400_000, slot_ms: int = 3_600_000, folder: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``n`` most viewed urls of each sliding window of the click stream, by a caller's function.
+
+    Pass another ``function`` with its ``schema`` to run it instead.  Clicks up to
+    ``lateness_ms`` late still count.
     """
-
-    def __init__(self, deadline_ms: int):
-        self.deadline_ms = deadline_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.first = handle.getValueState("first_seq", "seq bigint")
-
-    def handleInputRows(self, key, rows, timerValues: TimerValues) -> Iterator[pd.DataFrame]:
-        first = None
-        for frame in rows:
-            seqs = frame["seq"].dropna()
-            if key[0] is not None and len(seqs):
-                low = int(seqs.min())
-                first = low if first is None else min(first, low)
-        if key[0] is not None and first is not None and not self.first.exists():
-            self.first.update((first,))
-            self.handle.registerTimer(self.deadline_ms + 1)
-        yield pd.DataFrame(columns=["id", "deadline_ms", "first_seq", "fired_at_ms"])
-
-    def handleExpiredTimer(self, key, timerValues: TimerValues,
-                           expiredTimerInfo: ExpiredTimerInfo) -> Iterator[pd.DataFrame]:
-        watermark = int(timerValues.getCurrentWatermarkInMs())
-        fired = None if watermark >= END_OF_INPUT_MS - 86_400_000 else watermark - 1
-        first = self.first.get()
-        yield pd.DataFrame({"id": [key[0]], "deadline_ms": [self.deadline_ms],
-                            "first_seq": [int(first[0]) if first else None],
-                            "fired_at_ms": [fired]})
-
-    def close(self) -> None:
-        pass
-
-
-def _with_end_mark(spark: SparkSession, folder: str, source: DataFrame, input_ddl: str,
-                   mark: tuple, build) -> None:
-    """Run ``build(source + end marks)`` over the available input, then land one
-    end-of-input mark and run the same query again from its checkpoint."""
-    end_dir = os.path.join(folder, "end_of_input")
-    if not exists(spark, end_dir):
-        spark.createDataFrame([], input_ddl).write.parquet(end_dir)
-    marks = spark.readStream.schema(input_ddl).parquet(end_dir)
-    checkpoint = os.path.join(folder, "checkpoint")
-    run_available(build(source.unionByName(marks)), checkpoint)
-    # ``mark`` fills every column but the last, the event-time timestamp.
-    end_ts = datetime.datetime.fromtimestamp(END_OF_INPUT_MS / 1000, datetime.timezone.utc)
-    spark.createDataFrame([tuple(mark) + (end_ts,)], input_ddl).write.mode("append") \
-        .parquet(end_dir)
-    run_available(build(source.unionByName(marks)), checkpoint)
-
-
-def sensor_deadline_timer_stream(spark: SparkSession, base_dir: str, deadline_ms: int = 5_000,
-                                 delay_ms: int = 3_000, folder: str | None = None,
-                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Per sensor, an absolute deadline timer on the stream of readings.
-
-    Event time is ``ts`` seconds; the watermark lags the largest event time by
-    ``delay_ms``.  One row per sensor: its first reading's seq and the
-    watermark at which the deadline fired (null: only at the end of input).
-    """
-    from rillet.sources.tables import stream_table
-
-    folder = folder or job_dir(spark, "sensor_deadline_timer_stream")
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != ROCKSDB:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    readings = (stream_table(spark, base_dir, "sensor_readings", max_files_per_trigger)
-                .where(F.col("ts").isNotNull())
-                .select("id", "seq", seconds_to_ms(F.col("ts")).alias("event_ms"))
-                .withColumn("event_ts", F.timestamp_millis(F.col("event_ms"))))
-    target = os.path.join(folder, "result")
-
-    def build(source: DataFrame):
-        timed = (source.withWatermark("event_ts", f"{delay_ms} milliseconds")
-                 .groupBy("id").transformWithStateInPandas(
-                     statefulProcessor=DeadlineProcessor(deadline_ms),
-                     outputStructType=DEADLINE_OUTPUT_DDL, outputMode="Append",
-                     timeMode="EventTime"))
-        return timed.writeStream.format("parquet").outputMode("append").option("path", target)
-
-    mark = (None, None, END_OF_INPUT_MS)
-    _with_end_mark(spark, folder, readings, DEADLINE_INPUT_DDL, mark, build)
-    return spark.read.schema(DEADLINE_OUTPUT_DDL).parquet(target)
+    key = None if function else stable_key(base_dir, *map(str, (n, size_ms, slide_ms, lateness_ms, slot_ms)))
+    clicks = stream_table(stateful_session(spark), base_dir, "click_log", max_files_per_trigger)
+    windows = assign_windows(clicks.where("url is not null and event_ms is not null"), "event_ms", size_ms, slide_ms)
+    return process_counted_windows(
+        windows.select("window_end", F.col("url").alias("item"), "event_ms"), function or top_urls(n, size_ms), schema,
+        folder or job_dir(spark, "keyed_top_urls", key), lateness_ms, slot_ms)

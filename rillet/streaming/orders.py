@@ -1,50 +1,86 @@
 """Streaming detection of paid and timed-out orders.
 
-Events arrive in any order, so a payment can land long after a younger one.
-Each micro-batch only adds its creates and payments to the job's state; starts
-are decided when the available input has been read, over everything that has
-arrived so far.  A later run revises the outcomes that older events change.
+Per order the state holds its creates and payments until the watermark has passed
+the time to pay; then each start is written once, as paid or timed out, and leaves
+the state.  Starts still open when the available input ends are decided by what
+has arrived, and a payment that lands later still revises them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rillet.plans.orders import PAY_WITHIN_MS, order_matches
 from rillet.session import job_dir, stable_key
-from rillet.sources.tables import SCHEMAS, stream_table
-from rillet.streaming.runner import run_batches
-from rillet.streaming.state import VersionedTable
+from rillet.sources.tables import stream_table
+from rillet.streaming.runner import run_available, stateful_session, stored_state
 
-_OUT = ("order_id string, user_id string, create_ms bigint, status string, pay_ms bigint, "
-        "timeout_ms bigint")
+STARTS = "order_id string, user_id string, create_ms bigint, status string, pay_ms bigint, timeout_ms bigint"
+KEPT = "users array<string>, created array<bigint>, paid array<bigint>"
 
 
-def order_payment_timeouts_stream(spark: SparkSession, base_dir: str,
-                                  within_ms: int = PAY_WITHIN_MS, folder: str | None = None,
+def decide_orders(within_ms: int):
+    """The function that Spark calls with an order's new events, and when the watermark reaches its timeout."""
+
+    def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        users, created, paid = state.get if state.exists else ([], [], [])
+        starts, pays = set(zip(created, users)), set(paid)
+        for frame in frames:
+            for user, kind, at in zip(frame["user_id"], frame["event_type"], frame["event_ms"]):
+                starts.add((int(at), user)) if kind == "create" else pays.add(int(at))
+        passed = state.getCurrentWatermarkMs()
+        rows = []
+        for at, user in sorted(starts) if state.hasTimedOut else []:
+            if at + within_ms <= passed:
+                pay = min((p for p in pays if at < p < at + within_ms), default=None)
+                rows.append((key[0], user, at, "timeout" if pay is None else "paid", pay,
+                             at + within_ms if pay is None else None))
+                starts.remove((at, user))
+        # No create that is yet to come can be older than the watermark.
+        pays = {p for p in pays if p > min([passed, *(at for at, _ in starts)])}
+        if starts or pays:
+            state.update(([user for _, user in sorted(starts)], [at for at, _ in sorted(starts)], sorted(pays)))
+            due = min([at + within_ms for at, _ in starts] or [max(pays)])
+            state.setTimeoutTimestamp(max(due, passed + 1))
+        elif state.exists:
+            state.remove()
+        yield pd.DataFrame(rows, columns=[field.split()[0] for field in STARTS.split(", ")]).astype(
+            {"pay_ms": "Int64", "timeout_ms": "Int64"})
+
+    return decide
+
+
+def order_payment_timeouts_stream(spark: SparkSession, base_dir: str, within_ms: int = PAY_WITHIN_MS,
+                                  lateness_ms: int = 60 * 86_400_000, folder: str | None = None,
                                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Paid matches and timed-out starts from the streamed order events.
+    """Every start of the streamed order events, paid or timed out.
 
-    The newest version of the ``paid`` table and that of the ``timeouts`` side
-    output together hold every start once; their rows are returned.
+    Events may land in any order, each up to ``lateness_ms`` after younger ones.  Starts
+    that nothing can change any more are appended to ``starts`` in the job's folder,
+    with paid ones and those that timed out in a folder each.
     """
-    folder = folder or job_dir(spark, "order_payment_timeouts", stable_key(base_dir, str(within_ms)))
-    events = VersionedTable(spark, os.path.join(folder, "events"), SCHEMAS["order_events"])
-    paid = VersionedTable(spark, os.path.join(folder, "paid"), _OUT)
-    timeouts = VersionedTable(spark, os.path.join(folder, "timeouts"), _OUT)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        events.write(batch.where(F.col("event_type").isin("create", "pay")).distinct(), batch_id)
-
-    run_batches(stream_table(spark, base_dir, "order_events", max_files_per_trigger),
-                folder, process)
-    latest = events.latest_id()
-    if latest is not None and latest != timeouts.latest_id():
-        starts = order_matches(events.read_all().drop("batch"), within_ms).persist()
-        paid.write(starts.where(F.col("status") == "paid"), latest)
-        timeouts.write(starts.where(F.col("status") == "timeout"), latest)
-        starts.unpersist()
-    return paid.read(paid.latest_id()).unionByName(timeouts.read(timeouts.latest_id()))
+    folder = folder or job_dir(spark, "order_payment_timeouts", stable_key(base_dir, str(within_ms), str(lateness_ms)))
+    events = (stream_table(stateful_session(spark), base_dir, "order_events", max_files_per_trigger)
+              .where(F.col("event_type").isin("create", "pay"))
+              .withColumn("event_time", F.timestamp_millis("event_ms"))
+              .withWatermark("event_time", f"{lateness_ms} milliseconds"))
+    decided = events.groupBy("order_id").applyInPandasWithState(
+        decide_orders(within_ms), STARTS, KEPT, "append", GroupStateTimeout.EventTimeTimeout)
+    path = os.path.join(folder, "starts")
+    run_available(decided.writeStream.format("parquet").partitionBy("status").option("path", path),
+                  os.path.join(folder, "checkpoint"))
+    state = F.col("value.groupState")
+    event = lambda user, kind, at: F.struct(user.alias("user_id"), F.lit(kind).alias("event_type"), at.alias("event_ms"))
+    still_open = stored_state(spark, folder).select(F.col("key.order_id").alias("order_id"), F.inline(F.concat(
+        F.transform(F.arrays_zip(state["users"].alias("user"), state["created"].alias("at")),
+                    lambda start: event(start["user"], "create", start["at"])),
+        F.transform(state["paid"], lambda at: event(F.lit(None).cast("string"), "pay", at)))))
+    columns = [field.split()[0] for field in STARTS.split(", ")]
+    return (spark.read.schema(STARTS).parquet(path).select(columns)
+            .unionByName(order_matches(still_open, within_ms).select(columns)))

@@ -12,9 +12,36 @@ from __future__ import annotations
 import os
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+#: State on the executors' disks, without space set aside in advance by each of its many small stores.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A session for queries with state of their own, whose settings leave ``spark`` as it is."""
+    session = spark.newSession()
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    return session
+
+
+def stored_state(spark: SparkSession, folder: str, variable: str | None = None) -> DataFrame:
+    """What a query of :func:`run_available` or :func:`run_batches` in ``folder`` remembers after its last micro-batch.
+
+    One row per key, or per entry of the list ``variable`` of a stateful processor.
+    """
+    reader = spark.read.format("statestore")
+    if variable:
+        reader = reader.option("stateVarName", variable)
+    return reader.load(os.path.join(folder, "checkpoint"))
+
 
 def run_available(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None,
                   timeout_s: float | None = None) -> None:

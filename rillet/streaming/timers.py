@@ -9,9 +9,13 @@ on how many rows land together.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from rillet.functions.timefmt import floor_to, seconds_to_ms
 from rillet.operators.ordered import Running, running
@@ -19,7 +23,7 @@ from rillet.operators.timers import first_reaching
 from rillet.session import job_dir, stable_key
 from rillet.sources.tables import stream_table
 from rillet.streaming.clicks import batch_max, with_row_watermark
-from rillet.streaming.runner import run_batches
+from rillet.streaming.runner import run_batches, stateful_session
 from rillet.streaming.state import VersionedTable
 
 _SILENCE = "id string, timer_ms bigint, last_seq bigint, readings bigint"
@@ -73,6 +77,48 @@ def processing_time_timer_stream(spark: SparkSession, base_dir: str, delay_ms: i
     return fired.read_all().drop("batch").unionByName(pending.read(pending.latest_id()))
 
 
+class SilenceAlarm(StatefulProcessor):
+    """Per sensor one timer, ``delay_ms`` after its latest reading by the clock of the machine that reads it."""
+
+    def __init__(self, delay_ms: int):
+        self.delay_ms = delay_ms
+
+    def init(self, handle) -> None:
+        self.handle = handle
+        self.pending = handle.getValueState("pending", "timer_ms bigint, last_seq bigint, readings bigint")
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        new, readings = pd.concat(rows)["seq"], 0
+        if self.pending.exists():
+            timer, _, readings = self.pending.get()
+            self.handle.deleteTimer(timer)
+        timer = timerValues.getCurrentProcessingTimeInMs() + self.delay_ms
+        self.handle.registerTimer(timer)
+        self.pending.update((timer, int(new.max()), readings + len(new)))
+        yield pd.DataFrame(columns=["id", "timer_ms", "last_seq", "readings"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        timer, last_seq, readings = self.pending.get()
+        self.pending.clear()
+        yield pd.DataFrame({"id": [key[0]], "timer_ms": [timer], "last_seq": [last_seq], "readings": [readings]})
+
+    def close(self) -> None:
+        pass
+
+
+def watch_silence(spark: SparkSession, base_dir: str, folder: str, delay_ms: int = 10_000,
+                  every: str = "1 second") -> StreamingQuery:
+    """Start raising an alarm for each sensor from which nothing lands for ``delay_ms``, until the query is stopped.
+
+    Alarms have the columns of :func:`processing_time_timer_stream`, but time is the
+    clock while the query runs.  They are appended to ``alarms`` in ``folder``, which also
+    keeps pending timers for the next start.
+    """
+    readings = stream_table(stateful_session(spark), base_dir, "sensor_readings").select("id", "seq")
+    alarms = readings.groupBy("id").transformWithStateInPandas(SilenceAlarm(delay_ms), _SILENCE, "Append", "ProcessingTime")
+    return (alarms.writeStream.format("parquet").option("path", os.path.join(folder, "alarms"))
+            .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(processingTime=every).start())
+
 
 def with_rises(batch: DataFrame, order_col: str, carried: int | None, delay_ms: int) -> DataFrame:
     """Add ``rise``, the watermark where a row raises it, and ``next_rise``, the first one from that row on."""

@@ -1,6 +1,7 @@
 """Golden cases: small hand-built inputs with hand-derived expected rows."""
 
 from rillet.plans import clicks, lines, orders, scores, sensors, watermarks
+from rillet.streaming.keyed import keyed_process_top_urls
 from tests.tables import write_tables
 
 C = "click_log"
@@ -31,7 +32,7 @@ def test_sliding_counts_and_top2(spark):
     assert top == [(-5000, 1, "./home"), (-5000, 2, "./cart"), (0, 1, "./cart"),
                    (0, 2, "./home"), (5000, 1, "./cart"), (5000, 2, "./fav"),
                    (10000, 1, "./home")]
-    keyed = _rows(clicks.keyed_process_top_urls(spark, base), "window_start", "rank", "url")
+    keyed = _rows(keyed_process_top_urls(spark, base), "window_start", "rank", "url")
     assert keyed == top
 
 

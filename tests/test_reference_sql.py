@@ -8,7 +8,6 @@ from tests.frames import data_dir, duckdb_rows, same_rows, spark_rows
 
 CASES = [
     (clicks.top_urls_per_window, clicks.TOP_URLS_PER_WINDOW_SQL),
-    (clicks.keyed_process_top_urls, clicks.TOP_URLS_PER_WINDOW_SQL),
     (clicks.url_views_sliding, clicks.URL_VIEWS_SLIDING_SQL),
     (clicks.user_clicks_tumbling, clicks.USER_CLICKS_TUMBLING_SQL),
     (clicks.unique_visitors_per_window, clicks.UNIQUE_VISITORS_PER_WINDOW_SQL),

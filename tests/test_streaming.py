@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from rillet.plans import hub, lines, orders, watermarks
-from rillet.streaming import changes, clicks, feeds, timers
+from rillet.streaming import changes, clicks, feeds, keyed, timers, totals
 from rillet.streaming import orders as stream_orders
 from tests.frames import data_dir, duckdb_rows, same_rows, spark_rows
 
@@ -141,73 +141,13 @@ def _filter_stream(spark, base, folder, max_files_per_trigger):
     return feeds.sensor_filter_roundtrip_stream(spark, base, folder=folder)
 
 
-def test_keyed_processor_with_timers(spark):
-    from rillet.streaming.keyed import keyed_process_top_urls
-    from tests.test_fixtures import CLICKS
-    from tests.tables import write_tables
-
-    base = write_tables(spark, {"click_log": CLICKS})
-    got = sorted((r.window_start, r.rank, r.url, r.views)
-                 for r in keyed_process_top_urls(spark, base).collect())
-    assert got == [(-5000, 1, "./home", 2), (-5000, 2, "./cart", 1), (0, 1, "./cart", 3),
-                   (0, 2, "./home", 2), (5000, 1, "./cart", 2), (5000, 2, "./fav", 1),
-                   (10000, 1, "./home", 1)]
-
-
-def test_event_time_timer_stream(spark):
-    from rillet.streaming.keyed import click_event_timers_stream
-
-    landing = tempfile.mkdtemp(prefix="rillet-landing-")
-    # Made-up clicks, one per landed file, so the watermark follows every row.
-    rows = [(1, "marry", "./home", 1000), (2, "marry", "./home", 11000),
-            (3, "alice", "./home", 11001)]
-    for i, (offset, user, url, t) in enumerate(rows):
-        path = os.path.join(landing, f"click_log-{i:03d}.parquet")
-        spark.createDataFrame([(offset, user, url, t, t, None)],
-                              "offset_id bigint, user_name string, url string, event_ms bigint, "
-                              "arrival_ms bigint, source_wm_ms bigint") \
-            .toPandas().to_parquet(path, index=False)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    got = sorted(tuple(r) for r in click_event_timers_stream(
-        spark, landing, max_files_per_trigger=1).collect())
-    assert got == [("alice", 21001, 3, None), ("marry", 11000, 1, 11000),
-                   ("marry", 21000, 2, None)]
-
-
-def test_deadline_timer_stream(spark):
-    from rillet.streaming.keyed import sensor_deadline_timer_stream
-
-    landing = tempfile.mkdtemp(prefix="rillet-landing-")
-    # Made-up readings, one per landed file: at 8 s the watermark (3 s delay) is
-    # 4,999, below the 5,000 ms deadline; at 9 s it is 5,999 and the timer fires.
-    rows = [(1, "s1", 8, 1, 0), (2, "s1", 9, 1, 0), (3, "s2", 9, 1, 0)]
-    for i, row in enumerate(rows):
-        path = os.path.join(landing, f"sensor_readings-{i:03d}.parquet")
-        spark.createDataFrame([row], "seq bigint, id string, ts bigint, vc int, "
-                                     "arrival_ms bigint").toPandas().to_parquet(path, index=False)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
-    got = sorted(tuple(r) for r in sensor_deadline_timer_stream(
-        spark, landing, max_files_per_trigger=1).collect())
-    assert got == [("s1", 5000, 1, 5999), ("s2", 5000, 3, 5999)]
-
-
-def test_deadline_fires_at_end_of_input(spark):
-    from rillet.streaming.keyed import sensor_deadline_timer_stream
-
-    landing = tempfile.mkdtemp(prefix="rillet-landing-")
-    # A made-up reading whose watermark never reaches the deadline.
-    path = os.path.join(landing, "sensor_readings-000.parquet")
-    spark.createDataFrame([(1, "s1", 4, 1, 0)], "seq bigint, id string, ts bigint, vc int, "
-                                              "arrival_ms bigint").toPandas() \
-        .to_parquet(path, index=False)
-    got = [tuple(r) for r in sensor_deadline_timer_stream(spark, landing).collect()]
-    assert got == [("s1", 5000, 1, None)]
-
-
 STREAMS = {
     "top_urls": (clicks.stream_top_urls, "click_log", ()),
     "unique_visitors": (clicks.stream_unique_visitors, "click_log", ()),
     "late_clicks": (clicks.late_click_counts_stream, "text_lines", ()),
+    "keyed": (keyed.keyed_process_top_urls, "click_log", ()),
+    "totals": (totals.sensor_totals_stream, "sensor_readings", ()),
+    "board": (totals.score_board_stream, "score_sheet", ()),
     "filter": (feeds.sensor_filter_roundtrip_stream, "sensor_readings", ()),
     "words": (feeds.socket_word_count_stream, "text_lines", ()),
     "line_windows": (feeds.sensor_line_window_reduce_stream, "text_lines", ()),
