@@ -20,7 +20,7 @@ from rillet.session import job_dir, stable_key
 from rillet.sources.changes import (HUB_COLUMNS, HUB_IMAGE, change_key, decode_changes,
                                     image_type, is_table_change, quarantine, table_changes)
 from rillet.sources.tables import SCHEMAS, landing_path, read_table, stream_table
-from rillet.streaming.runner import run_available, run_batches
+from rillet.streaming.runner import run_available, run_batches, stateful_session, stored_state
 from rillet.streaming.state import VersionedTable, exists
 
 _CHANGE_DDL = (f"pos bigint, hub_id bigint, op string, ts_ms bigint, "
@@ -148,77 +148,28 @@ def hub_capture_json_stream(spark: SparkSession, base_dir: str, folder: str | No
 
 
 def hub_current_state_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
-                             max_files_per_trigger: int | None = None,
-                             buckets: int = 1024) -> DataFrame:
-    """Current hub table maintained by upserting each micro-batch of changes.
-
-    The state keeps, per hub, the change with the largest position - deletes
-    included, as tombstones - so a replayed or late older change can never
-    revive a deleted hub or overwrite a newer image.  Hubs are spread over
-    ``buckets`` hash buckets; a micro-batch reads and writes anew only the buckets
-    its changes touch, and a small index (one row per bucket) records which
-    micro-batch last wrote each bucket.  Buckets never touched still hold the
-    snapshot rows.
+                             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Current hub table: the snapshot with the latest change of each hub from the streamed log in its place.
+
+    The state store is the table of latest changes, one per hub however long the log.
+    A delete stays there as a tombstone, so an older change that is replayed or lands
+    late can neither revive a hub nor overwrite a newer image.  Records that are not
+    JSON are appended to ``quarantine`` in the job's folder.
     """
-    folder = folder or job_dir(spark, "hub_current_state", stable_key(base_dir, str(buckets)))
+    folder = folder or job_dir(spark, "hub_current_state", stable_key(base_dir))
     snapshot = read_table(spark, base_dir, "hub_snapshot")
     snap_pos = snapshot_position(snapshot)
-    state_ddl = f"bucket int, hub_id bigint, pos bigint, op string, after {image_type(HUB_IMAGE)}"
-    state = VersionedTable(spark, os.path.join(folder, "state"), state_ddl)
-    index = VersionedTable(spark, os.path.join(folder, "index"), "bucket int, written bigint")
-    bad = VersionedTable(spark, os.path.join(folder, "quarantine"), "log_pos bigint, record string")
-
-    def bucket_of(col: str):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int").alias("bucket")
-
-    seed = _snapshot_changes(snapshot).select(bucket_of("hub_id"), "hub_id", "pos", "op",
-                                              "after")
-
-    def written_by(batch_id: int | None) -> dict[int, int]:
-        if batch_id is None:
-            return {}
-        return {int(r.bucket): int(r.written) for r in index.read(batch_id).collect()}
-
-    def rows_of(versions: dict[int, int], wanted: list[int]) -> DataFrame:
-        """The current rows of the ``wanted`` buckets."""
-        parts = []
-        stored = [(b, versions[b]) for b in wanted if b in versions]
-        fresh = [b for b in wanted if b not in versions]
-        if stored:
-            # At most one row per bucket: a bounded broadcast.
-            where = F.broadcast(spark.createDataFrame(stored, "bucket int, batch bigint"))
-            parts.append(state.read_all().join(where, ["bucket", "batch"], "left_semi")
-                         .drop("batch"))
-        if fresh:
-            parts.append(seed.where(F.col("bucket").isin(fresh)))
-        if not parts:
-            return spark.createDataFrame([], state_ddl)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
-
-    def upsert(current: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = current.unionByName(incoming)
-        return both.groupBy("bucket", "hub_id").agg(
-            F.max_by(F.struct("pos", "op", "after"), "pos").alias("last")).select(
-            "bucket", "hub_id", "last.pos", "last.op", "last.after")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        good, broken = _decoded_batch(batch, snap_pos)
-        bad.write(broken, batch_id)
-        incoming = good.select(bucket_of("hub_id"), "hub_id", "pos", "op", "after").persist()
-        touched = sorted(int(r.bucket) for r in incoming.select("bucket").distinct().collect())
-        versions = written_by(index.latest_id(before=batch_id))
-        state.write(upsert(rows_of(versions, touched), incoming), batch_id)
-        versions.update({b: batch_id for b in touched})
-        index.write(spark.createDataFrame(sorted(versions.items()),
-                                          "bucket int, written bigint"), batch_id)
-        incoming.unpersist()
-
-    run_batches(stream_table(spark, base_dir, "change_log", max_files_per_trigger),
-                folder, process)
-    current = rows_of(written_by(index.latest_id()), list(range(buckets)))
-    return (current.where(F.col("op") != F.lit("d"))
-            .select("hub_id", *[F.col(f"after.{c}").alias(c) for c in HUB_COLUMNS[1:]],
-                    F.col("pos").alias("last_pos")))
+    log = stream_table(stateful_session(spark), base_dir, "change_log", max_files_per_trigger).transform(decode_changes)
+    changes = log.where(is_table_change(DB, TABLE))
+    if snap_pos is not None:
+        changes = changes.where(F.col("log_pos") > snap_pos)
+    latest = (changes.select(change_key("hub_id").alias("hub_id"), F.struct("log_pos", "doc.op", "doc.after").alias("change"))
+              .groupBy("hub_id").agg(F.max("change")))
+    run_available(latest.writeStream.format("noop").outputMode("update"), os.path.join(folder, "checkpoint"))
+    run_available(quarantine(log).writeStream.format("parquet").option("path", os.path.join(folder, "quarantine")),
+                  os.path.join(folder, "quarantine-checkpoint"))
+    changed = stored_state(spark, folder).select("key.hub_id", "value.*").toDF("hub_id", "last")
+    names = HUB_COLUMNS[1:]
+    return (snapshot.join(changed, "hub_id", "left_anti").select("hub_id", *names, F.col("snap_pos").alias("last_pos"))
+            .unionByName(changed.where("last.op <> 'd'").select(
+                "hub_id", *[F.col("last.after")[name].alias(name) for name in names], F.col("last.log_pos").alias("last_pos"))))

@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from rillet.functions.timefmt import floor_to
 from rillet.operators.lateness import too_late_for_window
 from rillet.operators.ordered import Running, running
+from rillet.operators.timers import first_reaching
 from rillet.operators.windows import assign_windows
 from rillet.plans.clicks import rank_urls
+from rillet.plans.watermarks import CLICK_LINES_SQL
 from rillet.session import job_dir, stable_key
 from rillet.sources.lines import parse_click_lines
 from rillet.sources.tables import stream_table
@@ -253,3 +255,97 @@ def late_click_counts_stream(spark: SparkSession, base_dir: str, delay_ms: int =
         F.max_by("clicks", "batch").alias("clicks"))
     return latest.select("url", "window_start",
                          (F.col("window_start") + size_ms).alias("window_end"), "clicks")
+
+
+def late_click_updates_stream(spark: SparkSession, base_dir: str, delay_ms: int = 2_000, size_ms: int = 10_000,
+                              lateness_ms: int = 60_000, folder: str | None = None,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every result of the late-click job as lines land: each window's first count, then one per late click.
+
+    A window first counts once the watermark has passed it.  Columns: url, window_start,
+    revision (0 for the first result), clicks so far and wm_ms, the watermark that the
+    line behind the result left.  The state is one row per open window: its clicks and
+    how many results it has given.  Windows without a result when the input ends are
+    returned with a null wm_ms, and go on as they were in a later run.  Bad lines and
+    clicks past the allowed lateness have tables of their own.
+    """
+    folder = folder or job_dir(spark, "late_click_updates",
+                               stable_key(base_dir, str(delay_ms), str(size_ms), str(lateness_ms)))
+    window = ["url", "window_start"]
+    quarantine = VersionedTable(spark, os.path.join(folder, "quarantine"), "line_id bigint, line string")
+    side = VersionedTable(spark, os.path.join(folder, "too_late"), "line_id bigint, user_name string, url string, event_ms bigint")
+    open_windows = VersionedTable(spark, os.path.join(folder, "open"), "url string, window_start bigint, clicks bigint, results int")
+    updates = VersionedTable(spark, os.path.join(folder, "updates"),
+                             "url string, window_start bigint, revision int, clicks bigint, wm_ms bigint")
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_click_lines(batch.where(F.col("channel") == "click")).persist()
+        quarantine.write(parsed.where("not ok").select("line_id", "line"), batch_id)
+        before = open_windows.meta_before(batch_id)
+        good = parsed.where("ok").select("line_id", "user_name", "url", "event_ms")
+        lines = (with_row_watermark(good, "line_id", "event_ms", before, delay_ms)
+                 .withColumn("window_start", floor_to(F.col("event_ms"), size_ms))
+                 .withColumn("wm_ms", F.greatest("wm", F.col("event_ms") - delay_ms - 1))).persist()
+        too_late = too_late_for_window(F.col("wm"), F.col("window_start"), size_ms, lateness_ms)
+        side.write(lines.where(too_late), batch_id)
+
+        counted = running(lines.where(~too_late).select("line_id", "wm_ms", *window), "line_id",
+                          [Running("nth", "count", F.lit(1))], partition_by=window).persist()
+        due = F.col("window_start") + size_ms - 1
+        windows = (open_windows.read_before(batch_id).withColumn("new", F.lit(0))
+                   .unionByName(counted.groupBy(*window).agg(F.max("nth").alias("new"))
+                                .select("*", F.lit(0).alias("clicks"), F.lit(0).alias("results")))
+                   .groupBy(*window).agg(*[F.sum(c).alias(c) for c in ("clicks", "results", "new")])
+                   .withColumn("due", due)).persist()
+        reached = first_reaching(lines, "line_id", "wm_ms", windows.where("results = 0").select("due"), "due", "due_line")
+        # The first result follows the line that passes the window, or its first click if that comes later.
+        at_due = reached.join(lines.select(F.col("line_id").alias("due_line"), F.col("wm_ms").alias("due_wm")), "due_line")
+        state = windows.join(at_due, "due", "left").persist()
+        clicks = counted.join(state, window).withColumn("counts_at_first", F.when(
+            F.col("results") == 0, (F.col("line_id") <= F.col("due_line")) | ((F.col("nth") == 1) & (F.col("clicks") == 0))).otherwise(False))
+        first = (state.where("results = 0 and due_line is not null")
+                 .join(clicks.where("counts_at_first").groupBy(*window).agg(
+                     F.max("nth").alias("through"), F.min("wm_ms").alias("first_wm")), window, "left")
+                 .select(*window, F.lit(0).alias("revision"), F.coalesce("through", F.lit(0)).alias("through"),
+                         (F.col("clicks") + F.coalesce("through", F.lit(0))).alias("clicks"),
+                         F.when(F.col("clicks") > 0, F.col("due_wm")).otherwise(F.greatest("due_wm", "first_wm")).alias("wm_ms"))).persist()
+        later = (clicks.join(first.select(*window, "through"), window, "left")
+                 .where((F.col("results") > 0) | (F.col("nth") > F.col("through")))
+                 .select(*window, (F.col("results") + F.col("nth") - F.when(F.col("results") > 0, 1).otherwise(F.col("through")))
+                         .cast("int").alias("revision"), (F.col("clicks") + F.col("nth")).alias("clicks"), "wm_ms"))
+        updates.write(first.drop("through").unionByName(later), batch_id)
+
+        largest = batch_max(lines, "event_ms", before)
+        given = F.when(F.col("results") > 0, F.col("results") + F.col("new")).otherwise(
+            F.coalesce(1 + F.col("new") - F.col("through"), F.lit(0)))
+        kept = windows.join(first.select(*window, "through"), window, "left").select(
+            *window, (F.col("clicks") + F.col("new")).alias("clicks"), given.cast("int").alias("results"))
+        if largest is not None:
+            kept = kept.where(F.col("window_start") + size_ms - 1 + lateness_ms > largest - delay_ms - 1)
+        open_windows.write(kept, batch_id, meta=largest)
+        for frame in (first, state, windows, counted, lines, parsed):
+            frame.unpersist()
+
+    run_batches(stream_table(spark, base_dir, "text_lines", max_files_per_trigger), folder, process)
+    pending = open_windows.read(open_windows.latest_id()).where("results = 0").select(
+        *window, F.lit(0).alias("revision"), "clicks", F.lit(None).cast("bigint").alias("wm_ms"))
+    return updates.read_all().drop("batch").unionByName(pending)
+
+
+LATE_CLICK_UPDATES_SQL = "WITH " + CLICK_LINES_SQL + """,
+counted AS (SELECT line_id, url, window_start, mt - 2001 AS wm_after,
+                   count(*) OVER (PARTITION BY url, window_start ORDER BY line_id) AS clicks
+            FROM c WHERE NOT too_late),
+passing AS (SELECT mt, min(line_id) AS line_id FROM c GROUP BY mt),
+due AS (SELECT w.*, CASE WHEN p.line_id IS NOT NULL THEN greatest(w.first_line, p.line_id) END AS due_line
+        FROM (SELECT url, window_start, min(line_id) AS first_line FROM counted GROUP BY ALL) w
+        ASOF LEFT JOIN passing p ON w.window_start + 12000 <= p.mt),
+results AS (SELECT url, window_start, max(k.clicks) AS clicks, due_line AS line_id
+            FROM due JOIN counted k USING (url, window_start) WHERE due_line IS NULL OR k.line_id <= due_line GROUP BY ALL
+            UNION ALL
+            SELECT url, window_start, k.clicks, k.line_id FROM due JOIN counted k USING (url, window_start)
+            WHERE k.line_id > due_line)
+SELECT url, window_start, (row_number() OVER (PARTITION BY url, window_start ORDER BY clicks) - 1)::INTEGER AS revision,
+       clicks::BIGINT AS clicks, c.mt - 2001 AS wm_ms
+FROM results r LEFT JOIN (SELECT line_id, mt FROM c) c USING (line_id)
+"""

@@ -17,7 +17,7 @@ from rillet.functions.timefmt import floor_to
 from rillet.session import job_dir, stable_key
 from rillet.sources.lines import parse_sensor_lines
 from rillet.sources.tables import SCHEMAS, stream_table
-from rillet.streaming.runner import run_available, run_batches
+from rillet.streaming.runner import run_available, run_batches, stateful_session, stored_state
 from rillet.streaming.state import VersionedTable
 
 
@@ -53,21 +53,18 @@ LANDED_LINES_SQL = "SELECT line_id, channel, line, received_ms FROM text_lines"
 
 def socket_word_count_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running word totals of the free-text feed, kept as an updating result table.
+    """Running word totals of the free-text feed.
 
-    The streaming aggregation keeps one count per word in the state store;
-    each micro-batch writes the full current table as a new version.
+    The state store holds one count per word; a micro-batch writes only the words
+    that it brings, and the totals are read from there.
     """
     folder = _folder(spark, "socket_word_count", base_dir, folder)
-    words = (stream_table(spark, base_dir, "text_lines", max_files_per_trigger)
+    words = (stream_table(stateful_session(spark), base_dir, "text_lines", max_files_per_trigger)
              .where(F.col("channel") == F.lit("words"))
              .select(F.explode(split_fields(F.col("line"), " ")).alias("word")))
-    totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    table = VersionedTable(spark, os.path.join(folder, "totals"), "word string, count bigint")
-    writer = totals.writeStream.outputMode("complete").foreachBatch(
-        lambda batch, batch_id: table.write(batch, batch_id))
-    run_available(writer, os.path.join(folder, "checkpoint"))
-    return table.read(table.latest_id())
+    run_available(words.groupBy("word").count().writeStream.format("noop").outputMode("update"),
+                  os.path.join(folder, "checkpoint"))
+    return stored_state(spark, folder).select("key.word", "value.*").toDF("word", "count")
 
 
 def sensor_filter_roundtrip_stream(spark: SparkSession, base_dir: str, threshold: int = 2,

@@ -6,12 +6,15 @@ import time
 import pytest
 
 from rillet.plans import clicks, hub, sensors
+from rillet.streaming import clicks as stream_clicks
 from rillet.streaming import keyed, timers, totals
-from rillet.streaming.changes import changes_since_start
+from rillet.streaming.changes import changes_since_start, hub_current_state_stream
 from rillet.streaming.feeds import resumable_line_ingest
 from rillet.streaming.orders import order_payment_timeouts_stream
 from rillet.streaming.runner import stored_state
 from rillet.sources.changes import decode_changes, quarantine
+from rillet.sources.tables import SCHEMAS
+from rillet.streaming.state import VersionedTable
 from tests.frames import duckdb_rows, same_rows, spark_rows
 from tests.tables import write_tables
 from tests.test_streaming import _run_twice
@@ -32,7 +35,8 @@ def append(spark, folder, name, schema, rows, number):
     (keyed.keyed_process_top_urls, "click_log", "offset_id", clicks.TOP_URLS_PER_WINDOW_SQL),
     (totals.sensor_totals_stream, "sensor_readings", "seq", totals.SENSOR_TOTALS_SQL),
     (totals.score_board_stream, "score_sheet", "score", totals.SCORE_BOARD_SQL),
-], ids=["top_urls", "totals", "board"])
+    (stream_clicks.late_click_updates_stream, "text_lines", "line_id", stream_clicks.LATE_CLICK_UPDATES_SQL),
+], ids=["top_urls", "totals", "board", "late_updates"])
 def test_restart(spark, job, name, order, sql):
     df, src = _run_twice(spark, job, name, order)
     same(df, src, sql)
@@ -159,3 +163,40 @@ def test_decided_orders_leave_the_state(spark, tmp_path):
     assert {r.key.order_id for r in stored_state(spark, f"{tmp_path}/job").collect()} == {"z"}
     paid = spark.read.parquet(f"{tmp_path}/job/starts/status=paid")
     assert {r.order_id for r in paid.collect()} == {"a", "c"}
+
+
+def test_replayed_changes_revive_nothing(spark, tmp_path):
+    hub_row = lambda i, name: (i, name, "street", "city", 5, 0, 10)
+    write_tables_into = lambda rows: spark.createDataFrame(rows, SCHEMAS["hub_snapshot"]).write.parquet(f"{tmp_path}/hub_snapshot.parquet")
+    write_tables_into([hub_row(1, "one"), hub_row(2, "two"), hub_row(3, "three")])
+    deleted = record(20, 1).replace('"before": null, "after"', '"after": null, "before"').replace('"c"', '"d"')
+    land = lambda number, *rows: append(spark, tmp_path, "change_log", SCHEMAS["change_log"], list(rows), number)
+    run = lambda: {r.hub_id: r.last_pos for r in hub_current_state_stream(spark, str(tmp_path), folder=f"{tmp_path}/job").collect()}
+    land(0, (20, deleted), (9, record(9, 3)), (30, record(30, 2)), (31, "no json"))
+    assert run() == {2: 30, 3: 10}
+    land(1, (15, record(15, 1)), (20, deleted), (25, record(25, 2)), (40, record(40, 4)), (41, record(41, 5, "other")))
+    assert run() == {2: 30, 3: 10, 4: 40}
+    assert spark.read.parquet(f"{tmp_path}/job/quarantine").collect() == [(31, "no json")]
+    assert stored_state(spark, f"{tmp_path}/job").count() == 3
+
+
+def test_late_clicks_land_one_by_one_or_together(spark, tmp_path):
+    """Made-up lines around one window: two in time, the one that passes it, and two late ones of which one is too late."""
+    rows = [(i, "click", f"u /a {at}", 0) for i, at in enumerate([1_000, 2_000, 15_000, 3_000, 4_000, 90_000, 5_000])]
+    rows += [(7, "click", "u /b 85000", 0), (8, "click", "bad", 0)]
+    expected = None
+    for size in (9, 3):
+        base = tmp_path / str(size)
+        base.mkdir()
+        for number in range(0, len(rows), size):
+            append(spark, base, "text_lines", SCHEMAS["text_lines"], rows[number:number + size], number)
+            found = stream_clicks.late_click_updates_stream(spark, str(base), folder=f"{base}/job")
+        found = sorted(map(tuple, found.collect()), key=str)
+        assert expected in (None, found)
+        expected = found
+        side = VersionedTable(spark, f"{base}/job/too_late", "line_id bigint, user_name string, url string, event_ms bigint")
+        bad = VersionedTable(spark, f"{base}/job/quarantine", "line_id bigint, line string")
+        assert [r.line_id for r in side.read_all().collect()] == [6] and [r.line_id for r in bad.read_all().collect()] == [8]
+    assert expected == sorted([
+        ("/a", 0, 0, 2, 12_999), ("/a", 0, 1, 3, 12_999), ("/a", 0, 2, 4, 12_999), ("/a", 10_000, 0, 1, 87_999),
+        ("/a", 90_000, 0, 1, None), ("/b", 80_000, 0, 1, None)], key=str)
