@@ -1,10 +1,12 @@
 """The main text of web pages, separated from boilerplate by a minimum cut.
 
-A page is cut into blocks of text.  A classifier trained on the corpus says how
-much each block looks like content; that becomes the capacity of its edge to
-the content or the boilerplate terminal.  Edges between neighbouring blocks,
-stronger the closer they are in the document tree, make it costly to separate
-them.  The minimum cut is the labelling of least total cost.
+A page is cut into blocks of text.  A classifier trained on the corpus says from its
+length, links and punctuation how much each block looks like content.  It learns
+from blocks whose elements state their role, such as article or nav, without
+seeing that role.  Its cost and that of going against a stated role are the capacity
+of a block's edge to the content or the boilerplate terminal.  Edges between
+neighbouring blocks, stronger the closer they are in the document tree, make it
+costly to separate them.  The minimum cut is the labelling of least total cost.
 """
 
 from __future__ import annotations
@@ -39,15 +41,22 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 REPEATED = set("p li dt dd tr td th option".split())
 #: Elements and words in class, id or role that name boilerplate.
 CHROME_TAGS = set("nav aside footer menu dialog".split())
+_CHROME = (r"nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ad|ads|advert\w*|banner|sponsor\w*"
+           r"|promo\w*|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|login|search|share|sharing|social"
+           r"|related|recommend\w*|breadcrumbs?|pagination|comments?|disqus|replies|reply|respond|contentinfo|complementary"
+           r"|copyright|toolbar|widget")
+#: What a name ends in says what it names: comment-list and cookie-notice are boilerplate, related-work and comments-open aren't.
 CHROME = re.compile(
-    r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|header|masthead|footer|sidebar|aside|ad|ads|advert\w*|banner|sponsor\w*"
-    r"|promo\w*|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|subscribe|login|search|share|sharing|social"
-    r"|related|recommend\w*|breadcrumbs?|pagination|comments?|disqus|replies|reply|respond|contentinfo|complementary"
-    r"|copyright|toolbar|widget)(?:$|[\s_-])", re.I)
+    rf"(?:^|\s)(?!(?:has|with|no|layout)[_-])(?:[^\s_-]+[_-]+)*(?:{_CHROME})(?:[_-]+(?:area|bar|block|box|buttons?|container"
+    r"|content|form|inner|items?|links?|list|main|posts|section|slot|thread|top|bottom|left|right|unit|\d+))*(?=\s|$)", re.I)
+#: Of those names, the ones that parts of an article have too.
+PART = re.compile(r"(?:^|\s)(?:[^\s_-]+[_-]+)*header(?=\s|$)", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Characters from which an unlinked block outside articles counts as prose.
 PROSE = 60
+#: Cost of giving a block another label than its elements state.
+ROLE = 4.0
 
 
 @dataclass
@@ -56,18 +65,22 @@ class Block:
     linked: int
     path: tuple[int, ...]
     tag: str
-    chrome: bool
-    article: bool
+    role: int = 0
+    named: bool = False
 
 
 @dataclass
 class Container:
-    """An element that holds blocks, and why it may be boilerplate: by its kind, or by a name that wrappers have too."""
+    """An element that holds blocks, and why it may be boilerplate: by its kind, or by a name that wrappers have too.
+
+    ``part`` marks a name that is boilerplate only outside articles.
+    """
 
     tag: str
     parent: int
     kind: bool
     named: bool
+    part: bool = False
 
 
 def goes_on(hidden: list[str], closing: bool, tag: str, alone: bool, around: set[str]) -> bool:
@@ -109,7 +122,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         joined = " ".join(unescape("".join(text)).split())
         if joined:
-            found.append(Block(joined, linked, tuple(open_elements), containers[open_elements[-1]].tag, False, False))
+            found.append(Block(joined, linked, tuple(open_elements), containers[open_elements[-1]].tag))
         text.clear()
         linked = 0
 
@@ -151,7 +164,7 @@ def blocks(html: str) -> list[Block]:
             names = " ".join(n.strip("\"'") for n in NAMES.findall(inside)) if inside else ""
             containers.append(Container(
                 tag, open_elements[-1], tag in CHROME_TAGS,
-                tag == "form" or tag not in ("html", "body", "main") and bool(CHROME.search(names))))
+                tag == "form" or tag not in ("html", "body", "main") and bool(CHROME.search(names)), bool(PART.search(names))))
             open_elements.append(len(containers) - 1)
     add(html[at:])
     close()
@@ -160,7 +173,7 @@ def blocks(html: str) -> list[Block]:
 
 
 def mark(page: list[Block], containers: list[Container]) -> None:
-    """Say of each block whether its containers make it boilerplate, and whether an article holds it.
+    """State each block's role by its containers, 1 for content and -1 for boilerplate, and whether a name makes it boilerplate.
 
     A form or a named container is a wrapper of the page, not boilerplate, if
     it holds most of the text and next to no prose is left outside boilerplate.
@@ -181,7 +194,7 @@ def mark(page: list[Block], containers: list[Container]) -> None:
             if c.tag == "main" or c.tag == "article" and not containers[above].kind and 2 * size[i] > size[above]:
                 above = 0
             own = (c.kind or c.tag == "header" and not article[i]
-                   or c.named and not (wrappers and 2 * size[i] > size[0]))
+                   or c.named and not (c.part and article[i]) and not (wrappers and 2 * size[i] > size[0]))
             by.append(i if own else above)
         return by, article
 
@@ -191,33 +204,28 @@ def mark(page: list[Block], containers: list[Container]) -> None:
     if 20 * prose < size[0]:
         by, article = marks(True)
     for block in page:
-        block.chrome, block.article = by[block.path[-1]] > 0, article[block.path[-1]]
+        mark_ = containers[by[block.path[-1]]]
+        stated = mark_.kind or mark_.tag == "header"
+        block.named = by[block.path[-1]] > 0 and not stated
+        block.role = -1 if stated else int(article[block.path[-1]] and not block.named)
 
 
 def block_features(page: list[Block]) -> np.ndarray:
-    """A constant, what the containers' names say, and what the text itself looks like."""
-    return np.array([[1, b.chrome, b.article and not b.chrome, np.log1p(len(b.text)) - 4,
+    """A constant, whether a name makes it boilerplate, and what the text itself looks like."""
+    return np.array([[1, b.named, np.log1p(len(b.text)) - 4,
                       min(1.0, b.linked / len(b.text)), min(1.0, 20 * sum(map(b.text.count, ".,;:!?")) / len(b.text)),
-                      b.tag == "p", b.tag in HEADINGS, b.tag == "li"] for b in page], dtype=float).reshape(-1, 9)
+                      b.tag == "p", b.tag in HEADINGS, b.tag == "li"] for b in page], dtype=float).reshape(-1, 8)
 
 
-def train_blocks(x: np.ndarray) -> np.ndarray:
-    """Logistic regression on blocks whose containers name their role.
-
-    Every block is also shown without that name, so that the look of the text
-    is learned for pages whose containers say nothing.
-    """
-    x = x[(x[:, 1] + x[:, 2]) > 0]
-    y = np.tile(x[:, 2], 2)
-    unnamed = x.copy()
-    unnamed[:, 1:3] = 0
-    x = np.concatenate([x, unnamed])
-    weights = np.array([0, -6.0, 6.0, 1, -3, 1, 1, 1, -1])  # before any page is seen
+def train_blocks(x: np.ndarray, role: np.ndarray) -> np.ndarray:
+    """Logistic regression of the stated role on :func:`block_features`, over the blocks that have one."""
+    x, y = x[role != 0], role[role != 0] > 0
+    weights = np.array([0, -6.0, 1, -3, 1, 1, 1, -1])  # before any page is seen
     prior = weights.copy()
     for _ in range(12 if len(x) else 0):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) / len(x) + 1e-3 * (weights - prior)
-        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-3 * np.eye(x.shape[1])
+        slope = x.T @ (p - y) / len(x) + 1e-2 * (weights - prior)
+        curve = (x * (p * (1 - p))[:, None]).T @ x / len(x) + 1e-2 * np.eye(x.shape[1])
         weights = weights - np.linalg.solve(curve, slope)
     return weights
 
@@ -278,17 +286,28 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     page = blocks(html or "")
     if not page:
         return ""
-    leaning = np.clip(block_features(page) @ weights, -12, 12).tolist()
-    return "\n".join(b.text for b, stays in zip(page, minimum_cut(leaning, neighbours(page))) if stays)
+    return "\n".join(b.text for b, stays in zip(page, minimum_cut(leanings(page, weights), neighbours(page))) if stays)
+
+
+def leanings(page: list[Block], weights: np.ndarray) -> list[float]:
+    """How much cheaper each block is as content than as boilerplate, its neighbours aside."""
+    look = np.clip(block_features(page) @ weights, -ROLE + 0.5, ROLE - 0.5)
+    return [float(x) + ROLE * b.role - 2 * ROLE * b.named for x, b in zip(look, page)]
+
+
+def described(page: list[Block]) -> np.ndarray:
+    """The stated role of each block, then its features."""
+    return np.column_stack([np.array([b.role for b in page], dtype=float), block_features(page)])
 
 
 def learn_blocks(pages: DataFrame, rows: int = 2_000) -> np.ndarray:
     """Train the block classifier on about ``rows`` whole pages drawn by a hash of their ids."""
     flat = F.arrow_udf(lambda html: pa.array(
-        [block_features(blocks(page or "")).ravel() for page in html.to_pylist()], pa.list_(pa.float64())),
+        [described(blocks(page or "")).ravel() for page in html.to_pylist()], pa.list_(pa.float64())),
         "array<double>")
     found = hash_sample(pages, "page_id", rows, pages.count()).select(flat("html").alias("x")).toArrow()["x"]
-    return train_blocks(found.combine_chunks().flatten().to_numpy().reshape(-1, 9))
+    rows_ = found.combine_chunks().flatten().to_numpy().reshape(-1, 9)
+    return train_blocks(rows_[:, 1:], rows_[:, 0])
 
 
 def extract_text(weights: np.ndarray, html: str | Column) -> Column:

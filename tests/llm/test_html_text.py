@@ -1,3 +1,4 @@
+import re
 from itertools import product
 
 import numpy as np
@@ -5,9 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rillet.llm.html_text import blocks, extract_text, learn_blocks, main_text, minimum_cut, train_blocks
+from rillet.llm.html_text import blocks, extract_text, leanings, learn_blocks, main_text, minimum_cut, neighbours, train_blocks
 
-WEIGHTS = train_blocks(np.zeros((0, 9)))
+WEIGHTS = train_blocks(np.zeros((0, 8)), np.zeros(0))
 TEXT = "A long sentence, with some words in it. And another one, as long as that."
 
 
@@ -65,6 +66,25 @@ def test_hidden_elements_end_where_browsers_end_them(before):
     assert main_text(f"{before}<p>{TEXT}</p><p>{TEXT}</p>", WEIGHTS) == f"{TEXT}\n{TEXT}"
 
 
+@pytest.mark.parametrize("page, expected", [
+    (f"<article><header class='entry-header'><h1>Title</h1></header><p>{TEXT}</p></article>", f"Title\n{TEXT}"),
+    (f"<article><p>{TEXT}</p><section id='related-work'><h2>Related work</h2><p>{TEXT}</p></section></article>",
+     f"{TEXT}\nRelated work\n{TEXT}"),
+    (f"<article class='post comments-open'><p>{TEXT}</p></article><article class='post comments-open'><p>{TEXT}</p></article>",
+     f"{TEXT}\n{TEXT}"),
+    (f"<article><p>{TEXT}</p><div class='ad-slot'>{TEXT}</div><ul class='share-buttons'><li>Mail</ul><p>{TEXT}</p></article>"
+     f"<div class='site-header'>{TEXT}</div><ol class=comment-list><li>{TEXT}</ol>", f"{TEXT}\n{TEXT}"),
+    (f"<article><p>{TEXT}</p><ul><li>One</li><li><a href=x>Two</a></li></ul><p>{TEXT}</p></article>", f"{TEXT}\nOne\nTwo\n{TEXT}")])
+def test_names_say_what_they_end_in(page, expected):
+    assert main_text(page, WEIGHTS) == expected
+
+
+def test_the_cut_keeps_short_blocks_between_long_ones():
+    page = blocks(f"<div><p>{TEXT}</p><p>{TEXT}</p><p>Yes.</p><p>{TEXT}</p><p>{TEXT}</p></div>")
+    assert [x > 0 for x in leanings(page, WEIGHTS)] == [True, True, False, True, True]
+    assert all(minimum_cut(leanings(page, WEIGHTS), neighbours(page)))
+
+
 def test_blocks_rebuild_the_text_of_a_long_page():
     page = "<article>" + "".join(f"<p>Paragraph {i}, with text.</p>" for i in range(5_000)) + "</article>"
     assert len(blocks(page)) == 5_000
@@ -78,3 +98,18 @@ def test_pages_in_a_table(spark):
     found = pages.select("page_id", extract_text(learn_blocks(pages), "html").alias("found")).collect()
     assert sorted(r.found for r in found) == sorted([f"{TEXT} {i}" for i in range(30)] + [""] * 3)
     assert pages.limit(0).select(extract_text(learn_blocks(pages.limit(0)), "html")).collect() == []
+
+
+def test_the_cut_helps_where_elements_state_no_role(spark, sf001):
+    """The pages with all their elements turned into div: their texts alone must tell."""
+    pages = spark.read.parquet(f"{sf001}/pages.parquet")
+    weights = learn_blocks(pages)
+    alone = cut = total = 0
+    for (html,) in pages.select("html").collect():
+        stated = [b.role > 0 for b in blocks(html)]
+        page = blocks(re.sub(r"<(/?)(article|nav|footer)\b", r"<\1div", html))
+        leaning = leanings(page, weights)
+        alone += sum((x > 0) == content for x, content in zip(leaning, stated))
+        cut += sum(stays == content for stays, content in zip(minimum_cut(leaning, neighbours(page)), stated))
+        total += len(page)
+    assert alone > 0.9 * total and cut > 0.99 * total and cut > alone
