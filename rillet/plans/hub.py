@@ -3,7 +3,7 @@ encoded, folded into the current table, counted and classified."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import utc_day
@@ -285,3 +285,27 @@ UNION ALL SELECT city, pos, '-D', (total - more)::BIGINT FROM t WHERE hubs = 0 A
 UNION ALL SELECT city, pos, unnest(['-U', '+U']), unnest([total - more, total])::BIGINT
 FROM t WHERE hubs > 0 AND hubs <> more_hubs AND more <> 0
 """
+
+
+def hub_log_breaks(spark: SparkSession, base_dir: str, quarantine_sink: str | None = AUTO) -> DataFrame:
+    """Changes whose image of the row before isn't what the log had left, so that changes in between are lost.
+
+    Columns: log_pos, hub_id, op, prev_pos (the hub's previous change, or the snapshot)
+    and differs, the columns that differ, or null if only one of the images exists.
+    Records that are not JSON go to the quarantine.
+    """
+    snapshot = read_table(spark, base_dir, "hub_snapshot")
+    path = resolve(snapshot, quarantine_sink, "hub_log_breaks_quarantine")
+    log = hub_log_changes(spark, base_dir, snapshot_position(snapshot), path)
+    names = ["hub_name", "city", "address", "capacity", "updated_ms"]
+    image = lambda row: F.when(row.isNotNull(), F.struct(*[row[name].alias(name) for name in names]))
+    changes = log.select("pos", "hub_id", "op", image(F.col("before")).alias("before"), F.struct(
+        "pos", F.when(F.col("op") != "d", image(F.col("after"))).alias("image")).alias("left"))
+    start = snapshot.select("hub_id", F.struct(F.col("snap_pos").alias("pos"), F.struct(*names).alias("image")).alias("start"))
+    expected = (changes.withColumn("previous", F.lag("left").over(Window.partitionBy("hub_id").orderBy("pos")))
+                .join(start, "hub_id", "left").withColumn("previous", F.coalesce("previous", "start")))
+    before, left = F.col("before"), F.col("previous.image")
+    differs = F.array_compact(F.array(*[F.when(~before[name].eqNullSafe(left[name]), F.lit(name)) for name in names]))
+    return (expected.where(~before.eqNullSafe(left))
+            .select(F.col("pos").alias("log_pos"), "hub_id", "op", F.col("previous.pos").alias("prev_pos"),
+                    F.when(before.isNotNull() & left.isNotNull(), differs).alias("differs")))

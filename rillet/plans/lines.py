@@ -10,8 +10,8 @@ from pyspark.sql.functions import udtf
 from rillet.functions.text import split_fields, tokens_with_length
 from rillet.functions.timefmt import floor_to
 from rillet.functions.udfs import register_table_function
-from rillet.sources.lines import parse_click_lines, parse_sensor_lines, split_good_bad
-from rillet.sources.sinks import AUTO, resolve, write_table
+from rillet.sources.lines import parse_click_lines, parse_sensor_lines
+from rillet.sources.sinks import AUTO, resolve, write_table, write_tagged
 from rillet.sources.tables import read_table
 
 
@@ -21,29 +21,28 @@ def channel_lines(spark: SparkSession, base_dir: str, channel: str) -> DataFrame
             .where(F.col("channel") == F.lit(channel)))
 
 
-def _land(good: DataFrame, bad: DataFrame, sink: str | None, quarantine: str | None,
-          job: str) -> DataFrame:
-    bad_path = resolve(bad, quarantine, f"{job}_quarantine")
-    if bad_path:
-        write_table(bad, bad_path)
-    good_path = resolve(good, sink, job)
-    return write_table(good, good_path) if good_path else good
+def _land(parsed: DataFrame, columns: list[str], sink: str | None, job: str) -> DataFrame:
+    """The good lines of ``parsed``; with ``sink`` these and the bad ones are written there in one pass.
 
+    Good lines go to the folder ``tag=good`` with ``columns``, bad ones to ``tag=bad`` with their text.
+    """
+    path = resolve(parsed, sink, job)
+    if path:
+        tag = F.when(F.col("ok"), "good").otherwise("bad").alias("tag")
+        text = F.when(~F.col("ok"), F.col("line")).alias("line")
+        parsed = write_tagged(parsed.select("line_id", *columns, text, tag), path).withColumn("ok", F.col("tag") == "good")
+    return parsed.where("ok").select("line_id", *columns)
 
-def ingest_sensor_lines(spark: SparkSession, base_dir: str, sink: str | None = AUTO,
-                        quarantine: str | None = AUTO) -> DataFrame:
-    """Typed readings from ``id,ts,vc`` lines; malformed lines go to the quarantine."""
-    parsed = parse_sensor_lines(channel_lines(spark, base_dir, "sensor"))
-    good, bad = split_good_bad(parsed, "line_id", "line", ["id", "ts", "vc"])
-    return _land(good, bad, sink, quarantine, "ingest_sensor_lines")
+
+def ingest_sensor_lines(spark: SparkSession, base_dir: str, sink: str | None = AUTO) -> DataFrame:
+    """Typed readings from ``id,ts,vc`` lines; malformed lines go to the quarantine, ``tag=bad`` in ``sink``."""
+    return _land(parse_sensor_lines(channel_lines(spark, base_dir, "sensor")), ["id", "ts", "vc"], sink, "ingest_sensor_lines")
 
 
-def ingest_click_lines(spark: SparkSession, base_dir: str, sink: str | None = AUTO,
-                       quarantine: str | None = AUTO) -> DataFrame:
-    """Typed clicks from ``user url event_ms`` lines; malformed lines go to the quarantine."""
-    parsed = parse_click_lines(channel_lines(spark, base_dir, "click"))
-    good, bad = split_good_bad(parsed, "line_id", "line", ["user_name", "url", "event_ms"])
-    return _land(good, bad, sink, quarantine, "ingest_click_lines")
+def ingest_click_lines(spark: SparkSession, base_dir: str, sink: str | None = AUTO) -> DataFrame:
+    """Typed clicks from ``user url event_ms`` lines; malformed lines go to the quarantine, ``tag=bad`` in ``sink``."""
+    return _land(parse_click_lines(channel_lines(spark, base_dir, "click")), ["user_name", "url", "event_ms"], sink,
+                 "ingest_click_lines")
 
 
 def word_tokens(lines: DataFrame, keep_empty_lines: bool = False) -> DataFrame:

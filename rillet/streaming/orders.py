@@ -84,3 +84,50 @@ def order_payment_timeouts_stream(spark: SparkSession, base_dir: str, within_ms:
     columns = [field.split()[0] for field in STARTS.split(", ")]
     return (spark.read.schema(STARTS).parquet(path).select(columns)
             .unionByName(order_matches(still_open, within_ms).select(columns)))
+
+
+def order_facts_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """One wide, current row per order from the streams of its events and of its checkouts.
+
+    Either may land first, alone or twice.  State stores keep each order's earliest
+    event, create and payment, its distinct modify events and its latest checkout;
+    the row is put together from them.
+    """
+    folder = folder or job_dir(spark, "order_facts", stable_key(base_dir))
+    session = stateful_session(spark)
+    events = stream_table(session, base_dir, "order_events", max_files_per_trigger)
+    kind = F.explode(F.array_distinct(F.array(F.lit("any"), F.when(F.col("event_type").isin("create", "pay"), F.col("event_type"))
+                                              .otherwise("any")))).alias("kind")
+    latest = F.struct("opened_ms", "checkout_id", "channel", "pay_method", "items", "cart_cents", "past_orders")
+    kept = {
+        "first": events.select("order_id", kind, F.struct("event_ms", "user_id").alias("first"))
+                       .groupBy("order_id", "kind").agg(F.min("first")),
+        "modifies": events.where("event_type = 'modify'").groupBy("order_id", "user_id", "event_ms").count(),
+        "checkout": stream_table(session, base_dir, "order_checkouts", max_files_per_trigger)
+                    .select("order_id", latest.alias("checkout")).groupBy("order_id").agg(F.max("checkout"))}
+    for name, state in kept.items():
+        run_available(state.writeStream.format("noop").outputMode("update"), os.path.join(folder, name, "checkpoint"))
+    state = {name: stored_state(spark, os.path.join(folder, name)) for name in kept}
+    first = state["first"].select("key.*", "value.*").toDF("order_id", "kind", "first")
+    at = lambda name: F.min(F.when(F.col("kind") == name, F.col("first")))
+    orders = first.groupBy("order_id").agg(at("any")["user_id"].alias("user_id"), at("create")["event_ms"].alias("created_ms"),
+                                           at("pay")["event_ms"].alias("paid_ms"))
+    modifies = state["modifies"].groupBy("key.order_id").agg(F.count("*").alias("modifies"))
+    checkouts = state["checkout"].select("key.order_id", "value.*").toDF("order_id", "checkout")
+    return (orders.join(modifies, "order_id", "left").join(checkouts, "order_id", "full")
+            .select("order_id", "user_id", "created_ms", "paid_ms", F.coalesce("modifies", F.lit(0)).alias("modifies"),
+                    *[F.col("checkout")[name].alias(name) for name in
+                      ("checkout_id", "opened_ms", "channel", "pay_method", "items", "cart_cents", "past_orders")]))
+
+
+ORDER_FACTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM order_events),
+f AS (SELECT order_id, arg_min(user_id, (event_ms, user_id)) AS user_id, min(event_ms) FILTER (WHERE event_type = 'create') AS created_ms,
+             min(event_ms) FILTER (WHERE event_type = 'pay') AS paid_ms, count(*) FILTER (WHERE event_type = 'modify') AS modifies
+      FROM e GROUP BY order_id),
+c AS (SELECT * FROM order_checkouts QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY opened_ms DESC, checkout_id DESC) = 1)
+SELECT coalesce(f.order_id, c.order_id) AS order_id, user_id, created_ms, paid_ms, coalesce(modifies, 0) AS modifies, checkout_id,
+       opened_ms, channel, pay_method, items, cart_cents, past_orders
+FROM f FULL JOIN c ON f.order_id = c.order_id
+"""

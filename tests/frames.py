@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["click_log", "sensor_readings", "order_events", "score_sheet", "text_lines",
+TABLES = ["click_log", "sensor_readings", "order_events", "order_checkouts", "score_sheet", "text_lines",
           "gauge_samples", "hub_snapshot", "change_log"]
 
 

@@ -4,6 +4,7 @@ on the small tables with nulls, repeated rows and repeated keys."""
 import pytest
 
 from rillet.plans import clicks, gauge, hub, lines, orders, scores, sensors, visits, watermarks
+from rillet.streaming import orders as stream_orders
 from tests.frames import data_dir, duckdb_rows, same_rows, spark_rows
 
 CASES = [
@@ -60,6 +61,9 @@ CASES = [
     (hub.hub_snapshot_drift, hub.HUB_SNAPSHOT_DRIFT_SQL),
     (hub.hub_history, hub.HUB_HISTORY_SQL),
     (visits.user_sessions, visits.USER_SESSIONS_SQL),
+    (visits.page_flow, visits.PAGE_FLOW_SQL),
+    (visits.visitor_retention, visits.VISITOR_RETENTION_SQL),
+    (stream_orders.order_facts_stream, stream_orders.ORDER_FACTS_SQL),
     (sensors.window_process_udf_longest_rise, sensors.WINDOW_PROCESS_UDF_LONGEST_RISE_SQL),
 ]
 

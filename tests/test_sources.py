@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from rillet.functions.timefmt import event_time
 from rillet.sources.generated import Choice, Sequence, UniformInt, generated_table
+from rillet.plans import lines
 from rillet.sources.sinks import write_tagged
 from rillet.sources.tables import line_stream
 from rillet.streaming.runner import run_available
+from tests.tables import write_tables
 
 
 def test_generated_table_is_seeded_and_in_range(spark):
@@ -66,3 +68,16 @@ def test_generated_stream_equals_table(spark):
     n = len(got)
     assert n >= 300 and n % 100 == 0
     assert sorted(got) == sorted(generated_table(spark, n, spec, seed=3).collect())
+
+
+def test_good_and_bad_lines_are_written_together(spark, tmp_path):
+    base = write_tables(spark, {"text_lines": [(1, "click", "u /a 5", 0), (2, "click", "bad", 0), (3, "sensor", "s1,7,8", 0),
+                                               (4, "sensor", "", 0), (5, "click", "u /b\t\u0085 6", 0)]})
+    found = lines.ingest_click_lines(spark, base, f"{tmp_path}/clicks").collect()
+    # U+0085 ends a line but is no character to trim, nor is the tab before it.
+    assert sorted(map(tuple, found)) == [(1, "u", "/a", 5), (5, "u", "/b\t\u0085", 6)]
+    lines.ingest_sensor_lines(spark, base, f"{tmp_path}/sensors")
+    read = lambda name, tag: [r.asDict() for r in spark.read.parquet(f"{tmp_path}/{name}/tag={tag}").collect()]
+    assert [(r["line_id"], r["line"]) for r in read("clicks", "bad")] == [(2, "bad")]
+    assert [(r["line_id"], r["line"]) for r in read("sensors", "bad")] == [(4, "")]
+    assert [(r["line_id"], r["id"], r["ts"], r["vc"]) for r in read("sensors", "good")] == [(3, "s1", 7, 8)]

@@ -3,8 +3,9 @@
 import re
 
 from rillet.functions.hashing import string_hash_py
-from rillet.plans import clicks, sensors
+from rillet.plans import clicks, hub, sensors
 from tests.frames import data_dir
+from tests.tables import write_tables
 
 
 def test_sensor_id_hash_brute_force(spark):
@@ -41,7 +42,6 @@ def test_report_matches_ranking(spark):
 
 
 def test_startup_positions(spark):
-    from rillet.plans import hub
 
     base = data_dir("sf0.01")
     every = hub.cdc_startup_position(spark, base, mode="earliest")
@@ -54,3 +54,23 @@ def test_startup_positions(spark):
     assert hub.cdc_startup_position(spark, base, mode="latest").count() == 0
     stamped = hub.cdc_startup_position(spark, base).collect()
     assert stamped and all(r.ts_ms >= hub.DEFAULT_START_MS for r in stamped)
+
+
+def test_log_breaks(spark, tmp_path):
+    """A made-up log that has lost a change of hub 1, and the create of hub 3."""
+    def row(i, name):
+        return f'{{"hub_id": {i}, "hub_name": "{name}", "city": null, "address": "a", "capacity": 1, "updated_ms": 5}}'
+
+    def change(pos, op, before, after):
+        return pos, f'{{"before": {before}, "after": {after}, "source": {{"db": "fleet", "table": "hub"}}, "op": "{op}", "ts_ms": 1}}'
+
+    base = write_tables(spark, {
+        "hub_snapshot": [(1, "one", "a", None, 1, 5, 10), (2, "two", "a", None, 1, 5, 10)],
+        "change_log": [change(11, "u", row(1, "one"), row(1, "uno")), change(12, "u", row(1, "eins"), row(1, "un")),
+                       change(13, "d", row(2, "two"), "null"), change(13, "d", row(2, "two"), "null"), change(14, "c", "null", row(2, "new")),
+                       change(15, "u", row(3, "x"), row(3, "y")), change(16, "c", "null", row(1, "again")),
+                       change(17, "u", row(3, "y").replace('"city": null, ', ""), row(3, "z")), (18, "no json")]})
+    found = hub.hub_log_breaks(spark, base, f"{tmp_path}/bad").collect()
+    assert sorted(map(tuple, found), key=lambda r: r[0]) == [
+        (12, 1, "u", 11, ["hub_name"]), (15, 3, "u", None, None), (16, 1, "c", 12, None)]
+    assert [tuple(r) for r in spark.read.parquet(f"{tmp_path}/bad").collect()] == [(18, "no json")]
