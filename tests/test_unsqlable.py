@@ -65,7 +65,7 @@ def test_log_breaks(spark, tmp_path):
         return pos, f'{{"before": {before}, "after": {after}, "source": {{"db": "fleet", "table": "hub"}}, "op": "{op}", "ts_ms": 1}}'
 
     base = write_tables(spark, {
-        "hub_snapshot": [(1, "one", "a", None, 1, 5, 10), (2, "two", "a", None, 1, 5, 10)],
+        "hub_snapshot": [(1, "one", None, "a", 1, 5, 10), (2, "two", None, "a", 1, 5, 10)],
         "change_log": [change(11, "u", row(1, "one"), row(1, "uno")), change(12, "u", row(1, "eins"), row(1, "un")),
                        change(13, "d", row(2, "two"), "null"), change(13, "d", row(2, "two"), "null"), change(14, "c", "null", row(2, "new")),
                        change(15, "u", row(3, "x"), row(3, "y")), change(16, "c", "null", row(1, "again")),
