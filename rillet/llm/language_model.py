@@ -129,9 +129,21 @@ def untrained(share: np.ndarray, width: int = 24) -> np.ndarray:
     return state
 
 
-def descend(state: np.ndarray, share: np.ndarray, one: np.ndarray, two: np.ndarray, following: np.ndarray,
+def distinct_triples(one: np.ndarray, two: np.ndarray, following: np.ndarray, symbols: int,
+                     most: int = 3) -> tuple[np.ndarray, ...]:
+    """Each triple of two symbols and the next one, once for up to ``most`` times that it occurs, and how many these are."""
+    keys, times = np.unique((two * symbols + one) * symbols + following, return_counts=True)
+    steps = -(-times // most)
+    keys, times = np.repeat(keys, steps), np.repeat((times / steps).astype(np.float32), steps)
+    return keys // symbols % symbols, keys // symbols // symbols, keys % symbols, times
+
+
+def descend(state: np.ndarray, share: np.ndarray, one: np.ndarray, two: np.ndarray, following: np.ndarray, times: np.ndarray,
             random: np.random.Generator, noise: int = 128, batch: int = 512, rate: float = 0.15) -> np.ndarray:
-    """One pass of noise-contrastive estimation: tell each real next symbol from draws of the unigram distribution."""
+    """One pass of noise-contrastive estimation: tell each real next symbol from draws of the unigram distribution.
+
+    A triple that stands for several ``times`` weighs as much in its one step.
+    """
     half = state.shape[1] // 2
     width = half // 3
     log_noise = np.log(noise * share).astype(np.float32)
@@ -155,12 +167,13 @@ def descend(state: np.ndarray, share: np.ndarray, one: np.ndarray, two: np.ndarr
         a, b, real = one[some], two[some], following[some]
         context = np.ones((len(some), width + 1), dtype=np.float32)
         context[:, :width] = first[a] + second[b]
-        real_error = 1 / (1 + np.exp(log_noise[real] - (context * out[real]).sum(1))) - 1
+        weight = times[some]
+        real_error = weight * (1 / (1 + np.exp(log_noise[real] - (context * out[real]).sum(1))) - 1)
         drawn_error = np.matmul(context, out[drawn].T, out=room[:len(some)])
         np.subtract(log_noise[drawn], drawn_error, out=drawn_error)
         np.exp(drawn_error, out=drawn_error)
         drawn_error += 1
-        np.reciprocal(drawn_error, out=drawn_error)
+        np.divide(weight[:, None], drawn_error, out=drawn_error)
         to_context = ((real_error[:, None] * out[real] + drawn_error @ out[drawn]) / batch)[:, :width]
         to_out = np.concatenate([real_error[:, None] * context, drawn_error.T @ context]) / batch
         update(0, a, to_context)
@@ -182,7 +195,7 @@ def train(one: np.ndarray, two: np.ndarray, following: np.ndarray, symbols: int,
     share /= share.sum()
     state = untrained(share)
     for _ in range(epochs):
-        state = descend(state, share, one, two, following, random)
+        state = descend(state, share, *distinct_triples(one, two, following, symbols), random)
     return model_of(state)
 
 
@@ -209,7 +222,7 @@ def learn(docs: DataFrame, vocabulary: Vocabulary, passes: int = 3) -> BilinearM
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, part in chunks(batch.column("text"), 4 << 20):
+            for _, part in chunks(batch.column("text"), 12 << 20):
                 found = encode(Texts(part), shared.value)[0]
                 yield pa.RecordBatch.from_arrays([pa.array([found.astype("<u2").tobytes()], pa.binary())], ["symbols"])
 
@@ -224,7 +237,7 @@ def learn(docs: DataFrame, vocabulary: Vocabulary, passes: int = 3) -> BilinearM
                 for coded in batch.column("symbols"):
                     found = np.frombuffer(coded.as_py(), dtype="<u2").astype(np.int64)
                     one, two = before(found, np.append(0, np.flatnonzero(found == end) + 1), end)
-                    own = descend(own, share, one, two, found, random)
+                    own = descend(own, share, *distinct_triples(one, two, found, len(share)), random)
                     seen += np.bincount(found, minlength=len(share))
             if seen.any():
                 yield _rows(np.arange(len(share)), seen + 1e-3, own * (seen + 1e-3)[:, None])
