@@ -11,7 +11,7 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 # Python functions of this package that run inside tasks (pandas functions,
 # table functions, keyed processors) are shipped with the task by value, so

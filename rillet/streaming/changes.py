@@ -10,7 +10,6 @@ from their checkpoint: the change log's read position is the stream's offset.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,56 +94,77 @@ def city_capacity_changelog_stream(spark: SparkSession, base_dir: str, folder: s
     """The total hub capacity per city as a changelog, kept up to date from the streamed log.
 
     Changes are captured once each and unparseable records are quarantined, as in
-    :func:`hub_change_capture_stream`.  The newest version of the ``changelog``
-    table covers all that has landed, so a change delivered late takes its place in order.
+    :func:`hub_change_capture_stream`.  A run appends to ``changelog`` what its new
+    changes give.  If one of them is older than changes already there, the new rows
+    start at its position and stand for the earlier ones from there on.
     """
     folder = folder or job_dir(spark, "city_capacity_changelog", stable_key(base_dir))
     captured = hub_change_capture_stream(spark, base_dir, folder, max_files_per_trigger)
     totals = VersionedTable(spark, os.path.join(folder, "changelog"),
                             "city string, log_pos bigint, kind string, total_capacity bigint")
-    latest = VersionedTable(spark, os.path.join(folder, "changes"), _CHANGE_DDL).latest_id()
+    changes = VersionedTable(spark, os.path.join(folder, "changes"), _CHANGE_DDL)
+    latest, done = changes.latest_id(), totals.latest_id()
     if latest is None:
         return capacity_changelog(captured)
-    if latest != totals.latest_id():
+    if done is None:
         totals.write(capacity_changelog(captured), latest)
-    return totals.read(latest)
+    elif latest != done:
+        landed = changes.read_all().select("pos", "batch")
+        first = (landed.where(F.col("batch") > done).join(landed.where(F.col("batch") <= done), "pos", "left_anti")
+                 .agg(F.min("pos")).first()[0])
+        totals.write(totals.read(None) if first is None else _changelog_from(captured, first), latest, meta=first)
+    # A version holds until the first position of any later one.
+    until, bounds = None, []
+    for version, first in sorted(totals.metas().items(), reverse=True):
+        bounds.append((version, until))
+        until = min((pos for pos in (until, first) if pos is not None), default=None)
+    valid = spark.createDataFrame(bounds, "batch bigint, until bigint")
+    return (totals.read_all().join(F.broadcast(valid), "batch").where("until is null or log_pos < until")
+            .drop("batch", "until"))
+
+
+def _changelog_from(captured: DataFrame, first: int) -> DataFrame:
+    """The rows of :func:`capacity_changelog` from position ``first`` on, following each hub's last image before it."""
+    changes = captured.select("pos", "hub_id", "op", "after")
+    before = (changes.where(F.col("pos") < first).groupBy("hub_id").agg(F.max_by(F.struct("pos", "op", "after"), "pos").alias("last"))
+              .select("last.pos", "hub_id", "last.op", "last.after"))
+    return capacity_changelog(before.unionByName(changes.where(F.col("pos") >= first))).where(F.col("log_pos") >= first)
 
 
 def hub_capture_json_stream(spark: SparkSession, base_dir: str, folder: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """The capture delivered as JSON change documents to a text sink, from the streamed log.
 
-    Snapshot rows are encoded once; every micro-batch quarantines records that
-    do not parse (with their log position), keeps later ``fleet.hub`` changes
-    with their landed text unchanged, appends them to the document table and
-    delivers their text, one document per line, under ``text/``.  The read
-    position of the log is the stream's checkpoint, so a restart resumes there.
+    Snapshot rows are encoded once, and later ``fleet.hub`` changes keep their landed
+    text; ``text`` in the job's folder has both, one document per line.  Records that
+    are not JSON go to the ``quarantine`` part of ``log`` there.  Spark's file sinks and the state store, which knows
+    the positions delivered so far, give each document once, also when a position is
+    delivered again or a micro-batch is replayed.
     """
     folder = folder or job_dir(spark, "hub_capture_json", stable_key(base_dir))
     snapshot = read_table(spark, base_dir, "hub_snapshot")
     snap_pos = snapshot_position(snapshot)
     doc_ddl = "pos bigint, hub_id bigint, op string, record string"
-    docs = VersionedTable(spark, os.path.join(folder, "documents"), doc_ddl)
-    bad = VersionedTable(spark, os.path.join(folder, "quarantine"), "log_pos bigint, record string")
-    snap_out = os.path.join(folder, "snapshot")
+    snap_out, log_out = os.path.join(folder, "snapshot"), os.path.join(folder, "log")
     if not exists(spark, snap_out):
-        snap_docs = _snapshot_changes(snapshot).select("pos", "hub_id", "op", "record")
-        snap_docs.write.parquet(snap_out)
-        snap_docs.select("record").write.text(os.path.join(folder, "text", "snapshot"))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        good, broken = _decoded_batch(batch, snap_pos)
-        bad.write(broken, batch_id)
-        logged = good.select("pos", "hub_id", "op", "record").persist()
-        docs.write(logged, batch_id)
-        logged.select("record").write.text(
-            os.path.join(folder, "text", f"batch={batch_id}-{uuid.uuid4().hex}"))
-        logged.unpersist()
-
-    run_batches(stream_table(spark, base_dir, "change_log", max_files_per_trigger),
-                folder, process)
-    logged = docs.read_all().drop("batch").dropDuplicates(["pos"])
-    return spark.read.schema(doc_ddl).parquet(snap_out).unionByName(logged)
+        _snapshot_changes(snapshot).select("pos", "hub_id", "op", "record").write.parquet(snap_out)
+
+    wanted = is_table_change(DB, TABLE) & (F.lit(True) if snap_pos is None else F.col("log_pos") > snap_pos)
+    log = (stream_table(stateful_session(spark), base_dir, "change_log", max_files_per_trigger).transform(decode_changes)
+           .withColumn("output", F.when(~F.col("parsed"), "quarantine").when(wanted, "documents"))
+           .where("output is not null")
+           .select(F.col("log_pos").alias("pos"), change_key("hub_id").alias("hub_id"), "doc.op", "record", "output")
+           .dropDuplicates(["pos", "output"]))
+    run_available(log.writeStream.format("parquet").partitionBy("output").option("path", log_out),
+                  os.path.join(folder, "checkpoint"))
+
+    def documents(reader) -> DataFrame:
+        logged = reader.schema(doc_ddl + ", output string").parquet(log_out).where("output = 'documents'").drop("output")
+        return reader.schema(doc_ddl).parquet(snap_out).unionByName(logged)
+
+    run_available(documents(spark.readStream).select("record").writeStream.format("text")
+                  .option("path", os.path.join(folder, "text")), os.path.join(folder, "text-checkpoint"))
+    return documents(spark.read)
 
 
 def hub_current_state_stream(spark: SparkSession, base_dir: str, folder: str | None = None,

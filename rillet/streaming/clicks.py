@@ -10,7 +10,8 @@ minus a delay), so each micro-batch is handled in ``foreachBatch``:
   watermark (:mod:`rillet.operators.ordered`), and rows are classified;
 * partial results of windows that may still change are carried as state,
   windows the watermark has closed are appended to the result table;
-* at the end of the available input every remaining window closes.
+* at the end of the available input every remaining window closes; what that
+  gives is a version of a table of its own, which a later run replaces.
 
 Outputs and state are written once per batch id (:mod:`rillet.streaming.state`);
 a replayed batch writes a new attempt and readers take one attempt per batch.
@@ -53,6 +54,18 @@ def with_row_watermark(batch: DataFrame, order_col: str, event_col: str,
     return scanned.withColumn("wm", before - F.lit(delay_ms + 1)).drop("__m")
 
 
+def with_rest(result: VersionedTable, folder: str, latest: int | None, rest: DataFrame) -> DataFrame:
+    """All of ``result`` and ``rest``, what the end of input adds to it after micro-batch ``latest``.
+
+    ``rest`` is written to ``at_end`` in the job's folder; only its newest version counts,
+    as windows that were open in an earlier run may have closed since.
+    """
+    at_end = VersionedTable(result.spark, os.path.join(folder, "at_end"), result.schema)
+    if latest != at_end.latest_id():
+        at_end.write(rest, latest)
+    return result.read_all().drop("batch").unionByName(at_end.read(latest))
+
+
 def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Top urls per 10 s window sliding by 5 s from the click stream, zero-delay watermark.
@@ -92,8 +105,8 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 2, folder: str
 
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger),
                 folder, process)
-    remaining = open_counts.read(open_counts.latest_id())
-    return result.read_all().drop("batch").unionByName(rank(remaining))
+    latest = open_counts.latest_id()
+    return with_rest(result, folder, latest, rank(open_counts.read(latest)))
 
 
 def stream_url_early_counts(spark: SparkSession, base_dir: str, size_ms: int = 10_000, tick_ms: int = 1_000,
@@ -140,7 +153,7 @@ def stream_url_early_counts(spark: SparkSession, base_dir: str, size_ms: int = 1
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger), folder, process)
     latest = counts.latest_id()
     rest = ticks(counts.read(latest), None if latest is None else counts.meta_before(latest + 1))
-    return result.read_all().drop("batch").unionByName(rest)
+    return with_rest(result, folder, latest, rest)
 
 
 STREAM_URL_EARLY_COUNTS_SQL = """
@@ -194,9 +207,9 @@ def stream_unique_visitors(spark: SparkSession, base_dir: str, folder: str | Non
 
     run_batches(stream_table(spark, base_dir, "click_log", max_files_per_trigger),
                 folder, process)
-    remaining = (open_users.read(open_users.latest_id()).groupBy("window_start")
-                 .agg(F.count(F.lit(1)).alias("visitors")))
-    visitors = result.read_all().drop("batch").unionByName(remaining)
+    latest = open_users.latest_id()
+    visitors = with_rest(result, folder, latest, open_users.read(latest).groupBy("window_start")
+                         .agg(F.count(F.lit(1)).alias("visitors")))
     losses = dropped.read_all().groupBy("window_start").agg(F.sum("dropped").alias("dropped"))
     return (visitors.join(losses, on="window_start", how="full_outer")
             .select("window_start", (F.col("window_start") + 10_000).alias("window_end"),
@@ -327,9 +340,10 @@ def late_click_updates_stream(spark: SparkSession, base_dir: str, delay_ms: int
             frame.unpersist()
 
     run_batches(stream_table(spark, base_dir, "text_lines", max_files_per_trigger), folder, process)
-    pending = open_windows.read(open_windows.latest_id()).where("results = 0").select(
+    latest = open_windows.latest_id()
+    pending = open_windows.read(latest).where("results = 0").select(
         *window, F.lit(0).alias("revision"), "clicks", F.lit(None).cast("bigint").alias("wm_ms"))
-    return updates.read_all().drop("batch").unionByName(pending)
+    return with_rest(updates, folder, latest, pending)
 
 
 LATE_CLICK_UPDATES_SQL = "WITH " + CLICK_LINES_SQL + """,

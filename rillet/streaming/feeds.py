@@ -17,7 +17,7 @@ from rillet.functions.timefmt import floor_to
 from rillet.session import job_dir, stable_key
 from rillet.sources.lines import parse_sensor_lines
 from rillet.sources.tables import SCHEMAS, stream_table
-from rillet.streaming.runner import run_available, run_batches, stateful_session, stored_state
+from rillet.streaming.runner import run_available, stateful_session, stored_state
 from rillet.streaming.state import VersionedTable
 
 
@@ -85,33 +85,22 @@ def sensor_line_window_reduce_stream(spark: SparkSession, base_dir: str, size_ms
                                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Sensor lines of the feed reduced per sensor and 10 s arrival window, as a stream.
 
-    Every micro-batch writes its bad lines to the quarantine and its partial
-    window results (last line, its ts, vc sum) as a new version; the result
-    combines the partials, which is exact because the reduction is
-    associative and commutative once the line id is carried along.
+    The state store keeps each window's last line and sum.  A micro-batch appends the
+    windows that it changes, whole, to ``windows`` in the job's folder, where a window's
+    newest row counts.  Bad lines are appended to ``quarantine``.
     """
     folder = _folder(spark, "sensor_line_window_reduce", base_dir, folder)
-    bad_table = VersionedTable(spark, os.path.join(folder, "quarantine"),
-                               "line_id bigint, line string")
-    partials = VersionedTable(spark, os.path.join(folder, "partials"),
-                              "id string, window_start bigint, last_line bigint, ts bigint, "
-                              "vc_sum bigint")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_sensor_lines(batch.where(F.col("channel") == F.lit("sensor")))
-        bad_table.write(parsed.where(~F.col("ok")).select("line_id", "line"), batch_id)
-        part = (parsed.where(F.col("ok"))
-                .select("id", floor_to(F.col("received_ms"), size_ms).alias("window_start"),
-                        "line_id", "ts", F.col("vc").cast("bigint").alias("vc"))
-                .groupBy("id", "window_start")
-                .agg(F.max("line_id").alias("last_line"), F.max_by("ts", "line_id").alias("ts"),
-                     F.sum("vc").alias("vc_sum")))
-        partials.write(part, batch_id)
-
-    run_batches(stream_table(spark, base_dir, "text_lines", max_files_per_trigger),
-                folder, process)
-    return (partials.read_all().groupBy("id", "window_start")
-            .agg(F.max_by("ts", "last_line").alias("ts"), F.sum("vc_sum").alias("vc_sum"))
-            .select("id", "window_start",
-                    (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
-                    "ts", F.col("vc_sum").cast("bigint").alias("vc_sum")))
+    windows = VersionedTable(spark, os.path.join(folder, "windows"),
+                             "id string, window_start bigint, window_end bigint, ts bigint, vc_sum bigint")
+    lines = (stream_table(stateful_session(spark), base_dir, "text_lines", max_files_per_trigger)
+             .where(F.col("channel") == "sensor").transform(parse_sensor_lines))
+    start = floor_to(F.col("received_ms"), size_ms).alias("window_start")
+    reduced = (lines.where("ok").groupBy("id", start)
+               .agg(F.max(F.struct("line_id", "ts")).alias("last"), F.sum(F.col("vc").cast("bigint")).alias("vc_sum"))
+               .select("id", "window_start", (F.col("window_start") + size_ms).alias("window_end"), "last.ts", "vc_sum"))
+    run_available(reduced.writeStream.outputMode("update").foreachBatch(windows.write), os.path.join(folder, "checkpoint"))
+    run_available(lines.where("not ok").select("line_id", "line").writeStream.format("parquet")
+                  .option("path", os.path.join(folder, "quarantine")), os.path.join(folder, "quarantine-checkpoint"))
+    return (windows.read_all().groupBy("id", "window_start", "window_end")
+            .agg(F.max_by(F.struct("ts", "vc_sum"), "batch").alias("newest"))
+            .select("id", "window_start", "window_end", "newest.*"))

@@ -96,6 +96,10 @@ class VersionedTable:
         except AnalysisException:
             return None
 
+    def metas(self) -> dict[int, int | None]:
+        """The ``meta`` of every committed version."""
+        return {batch: meta for batch, (_, meta) in self._committed_map().items()}
+
     def latest_id(self, before: int | None = None) -> int | None:
         """Highest committed batch id (below ``before`` when given)."""
         ids = [b for b in self._committed_map() if before is None or b < before]

@@ -161,8 +161,8 @@ def test_decided_orders_leave_the_state(spark, tmp_path):
     assert found[3] == found[1] | {"x": ("timeout", None, 55 * minute), "y": ("timeout", None, 95 * minute),
                                    "z": ("timeout", None, 175 * minute)}
     assert {r.key.order_id for r in stored_state(spark, f"{tmp_path}/job").collect()} == {"z"}
-    paid = spark.read.parquet(f"{tmp_path}/job/starts/status=paid")
-    assert {r.order_id for r in paid.collect()} == {"a", "c"}
+    stored = lambda status: {r.order_id for r in spark.read.parquet(f"{tmp_path}/job/starts/status={status}").collect()}
+    assert stored("paid") == {"a", "c"} and stored("timeout") == {"b", "x", "y"}
 
 
 def test_replayed_changes_revive_nothing(spark, tmp_path):
