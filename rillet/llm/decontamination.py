@@ -22,7 +22,8 @@ SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4))
 #: Words that must agree at least, unless the whole item has fewer: "what is the capital of ..." is no evidence.
 LEAST_AGREEING = 8
 #: Scripts that put no spaces between words, so that each of their characters counts as one.
-UNSPACED = "".join(rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+UNSPACED = r"[\x{E00}-\x{10FFFF}&&[%s]]" % "".join(  # the range spares most letters the search for their script
+    rf"\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 #: Benchmark seeds that may be broadcast (about 24 bytes each); more are joined by shuffle.
 MOST_BROADCAST = 1_000_000
 
@@ -33,7 +34,7 @@ def words(text: Column) -> Column:
     Of scripts without spaces every character is a word.
     """
     text = F.lower(F.coalesce(text, F.lit("")))
-    spaced = F.when(text.rlike(f"[{UNSPACED}]"), F.regexp_replace(text, f"([{UNSPACED}])", " $1 ")).otherwise(text)
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     return F.array_remove(F.split(spaced, r"[^\p{L}\p{N}]+"), "")
 
 
