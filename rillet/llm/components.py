@@ -17,7 +17,9 @@ def components(pairs: DataFrame) -> DataFrame:
     neighbour to its larger ones, then to its smaller ones, until every
     component is a star around its least node.  Only links move, the number of
     steps grows with the logarithm of the graph's size, and each step's links
-    are written to the shared checkpoint folder.
+    are written to the shared checkpoint folder.  Links compress so well that
+    Spark would take large tables of them for small ones and broadcast them, so
+    the joins ask for a merge.
     """
     links = materialize(pairs.select(F.col("high").alias("node"), F.col("low").alias("to")))
     before = None
@@ -25,10 +27,10 @@ def components(pairs: DataFrame) -> DataFrame:
         before = now
         both = links.union(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         least = both.groupBy("node").agg(F.min("to").alias("least"))
-        large = (both.join(least, "node").where(F.col("to") > F.col("node"))
+        large = (both.join(least.hint("merge"), "node").where(F.col("to") > F.col("node"))
                  .select(F.col("to").alias("node"), F.least("least", "node").alias("to")).distinct())
         least = large.groupBy("node").agg(F.min("to").alias("least"))
-        small = (large.join(least, "node").where(F.col("to") != F.col("least"))
+        small = (large.join(least.hint("merge"), "node").where(F.col("to") != F.col("least"))
                  .select(F.col("to").alias("node"), F.col("least").alias("to")))
         links = materialize(small.union(least).distinct())
     return links.select("node", F.col("to").alias("component"))

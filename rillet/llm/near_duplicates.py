@@ -145,7 +145,7 @@ def links(prints: DataFrame, most_bits: int) -> DataFrame:
     segments = [F.bit_count(differing.bitwiseAND(F.lit(((1 << width) - 1 << low) - (1 << 64 if low + width == 64 else 0))))
                 for low, width in SEGMENTS]
     return (filed.alias("f").join(
-        sought.alias("s"), (F.col("f.key") == F.col("s.key")) & (F.col("low") < F.col("high"))
+        sought.alias("s").hint("merge"), (F.col("f.key") == F.col("s.key")) & (F.col("low") < F.col("high"))
         & (F.bit_count(differing) <= most_bits) & (F.shiftright("f.key", 40) == _way(segments)))
         .select("low", "high"))
 
@@ -159,16 +159,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> Da
     repeated row appears as often as in ``docs``; a null id joins its group but
     never names one that has another id.  Other columns are ignored.
 
-    Copies are reduced to distinct fingerprints before anything is compared.
+    Copies are reduced to distinct fingerprints before anything is compared.  Keys and
+    fingerprints look small to Spark once compressed; the joins ask for a merge, so
+    that none of them is broadcast through the driver.
     """
     printed = stored(docs.select("doc_id", fingerprints(shingle)("text").alias("fingerprint")), "fingerprints")
     distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     groups = components(links(distinct.select("fingerprint"), most_bits))
-    named = distinct.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
+    named = distinct.join(groups.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    of = named.join(least, "component").select(F.col("fingerprint").alias("of"), "component_id")
-    return (printed.join(of, F.col("fingerprint") == F.col("of"))
+    of = named.join(least.hint("merge"), "component").select(F.col("fingerprint").alias("of"), "component_id")
+    return (printed.join(of.hint("merge"), F.col("fingerprint") == F.col("of"))
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 

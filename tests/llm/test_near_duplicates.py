@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from rillet.llm.components import components
 from rillet.llm.near_duplicates import candidate_keys, golay_neighbours, links, near_duplicates, syndrome
-from tests.llm.rows import ODD, documents, words
+from tests.llm.rows import ODD, documents, prose, words
 
 
 def simhash(text):
@@ -93,3 +93,15 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
+
+
+def test_links_and_fingerprints_are_never_broadcast(spark, monkeypatch, capsys):
+    steps = []
+    monkeypatch.setattr("rillet.llm.components.materialize", lambda df: steps.append(df) or df.checkpoint())
+    found = near_duplicates(documents(spark, ["one two three four"] * 2 + [f"{prose(7, 200)} {i}" for i in range(20)]))
+    found.collect()
+    assert len(steps) > 1
+    for step in [*steps, found]:
+        step.explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
