@@ -52,9 +52,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     row = F.xxhash64("doc_id", "text")
     found = near_duplicates(docs.select(row.alias("doc_id"), "text"))
     grouped = found.where("doc_id <> component_id").select("component_id").distinct()
-    members = stored(found.join(grouped, "component_id").select(F.col("doc_id").alias("row"), "component_id")
-                     .join(docs.select(row.alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("order")), "row"),
-                     "near-copies")
+    order = docs.select(row.alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("order"))
+    members = stored(found.join(grouped.hint("merge"), "component_id").select(F.col("doc_id").alias("row"), "component_id")
+                     .join(order.hint("merge"), "row"), "near-copies")  # hashes look small enough to broadcast, but aren't
     stay = members.groupBy("component_id").agg(F.min_by("row", "order").alias("row")).select("row")
     return without(docs, row, members.select("row").join(stay, "row", "left_anti"))
 

@@ -52,6 +52,16 @@ def test_of_near_copies_without_ids_one_stays(spark, tmp_path):
     assert corpus_pipeline.one_of_each_group(spark, docs, str(tmp_path)).count() == 2
 
 
+def test_members_of_groups_are_never_broadcast(spark, tmp_path, monkeypatch, capsys):
+    steps = []
+    monkeypatch.setattr("corpus_pipeline.stored", lambda df, name: steps.append(df) or df)
+    corpus_pipeline.one_of_each_group(spark, documents(spark, [prose(1, 200)] * 2 + [prose(2, 200)]), str(tmp_path))
+    assert len(steps[0].collect()) == 2
+    steps[0].explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_columns_of_any_name_survive_every_stage(spark, tmp_path):
     names = ["row_key", "gone_key", "key", "row", "digest", "kept", "component_id", "order", "fingerprint"]
     docs = documents(spark, [(1, prose(1, 200)), (1, prose(1, 200)), (2, prose(1, 200)), (3, prose(2, 200)), *ODD])
