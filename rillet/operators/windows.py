@@ -10,7 +10,7 @@ hot key or a busy window is combined on the map side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -78,20 +78,29 @@ def cumulative_ticks(df: DataFrame, ts_col: str, keys: list[str], size_ms: int,
 
     For every key, window and tick ``start + step, start + 2 step, ..., end``
     the count of rows with ``ts < tick``; ticks before the first row are
-    omitted.  Rows are first counted per step slot, so the expansion into
-    ticks works on at most ``size / step`` slots per key and window.
+    omitted.  Rows are first counted per step slot, so at most ``size / step``
+    slots per key and window are added up.
     """
     ts = F.col(ts_col)
-    steps = size_ms // step_ms
-    slots = (df.select(*keys, ts_col)
-             .withColumn("window_start", tumbling_start(ts, size_ms))
-             .withColumn("__slot", F.floor((ts - F.col("window_start")) / F.lit(step_ms))
-                         .cast("int"))
-             .groupBy(*keys, "window_start", "__slot").agg(F.count(F.lit(1)).alias("__n")))
-    ticks = slots.withColumn("__tick", F.explode(F.sequence(F.col("__slot") + 1, F.lit(steps))))
-    return (ticks.groupBy(*keys, "window_start", "__tick").agg(F.sum("__n").alias(count_col))
-            .select(*keys, "window_start",
-                    (F.col("window_start") + F.lit(size_ms)).alias("window_end"),
-                    (F.col("window_start") + F.col("__tick").cast("bigint") * F.lit(step_ms))
-                    .alias("tick_ms"),
-                    F.col(count_col)))
+    last = F.col("window_start") + F.lit(size_ms // step_ms * step_ms)
+    slots = (df.select(*keys, tumbling_start(ts, size_ms).alias("window_start"), ts.alias("__ts"))
+             .withColumn("__tick", F.col("__ts") - F.pmod(F.col("__ts") - F.col("window_start"), F.lit(step_ms)) + F.lit(step_ms))
+             .where(F.col("__tick") <= last)
+             .groupBy(*keys, "window_start", "__tick").agg(F.count(F.lit(1)).alias("__n")))
+    return (counts_at_ticks(slots, keys, "__tick", "__n", last, step_ms, count_col)
+            .select(*keys, "window_start", (F.col("window_start") + F.lit(size_ms)).alias("window_end"), "tick_ms", count_col))
+
+
+def counts_at_ticks(slots: DataFrame, keys: list[str], first_tick: str, n: str, last_tick: Column, step_ms: int,
+                    count_col: str = "clicks") -> DataFrame:
+    """The total so far at every tick, from counts ``n`` by the first tick that includes them.
+
+    ``slots`` has one row per key, ``window_start`` and ``first_tick``.  A total holds
+    until the window's next slot, so ticks are only written out once they are
+    final: what is shuffled and sorted is the slots.
+    """
+    in_order = Window.partitionBy(*keys, "window_start").orderBy(first_tick)
+    until = F.coalesce(F.lead(first_tick).over(in_order) - F.lit(step_ms), last_tick)
+    return (slots.withColumn(count_col, F.sum(n).over(in_order)).withColumn("__until", until)
+            .withColumn("tick_ms", F.explode(F.sequence(F.col(first_tick), F.col("__until"), F.lit(step_ms).cast("bigint"))))
+            .drop("__until"))
