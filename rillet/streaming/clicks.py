@@ -28,7 +28,7 @@ from rillet.functions.timefmt import floor_to
 from rillet.operators.lateness import too_late_for_window
 from rillet.operators.ordered import Running, running
 from rillet.operators.timers import first_reaching
-from rillet.operators.windows import assign_windows
+from rillet.operators.windows import assign_windows, counts_at_ticks
 from rillet.plans.clicks import rank_urls
 from rillet.plans.watermarks import CLICK_LINES_SQL
 from rillet.session import job_dir, stable_key
@@ -126,11 +126,12 @@ def stream_url_early_counts(spark: SparkSession, base_dir: str, size_ms: int = 1
 
     def ticks(open_counts: DataFrame, after: int | None, through: int | None = None) -> DataFrame:
         """Counts at the ticks above ``after``, up to ``through`` if given."""
-        each = open_counts.select("url", "window_start", window_end.alias("window_end"), "n", F.explode(
-            F.sequence("first_tick", window_end, F.lit(tick_ms).cast("bigint"))).alias("tick_ms"))
+        last = floor_to(window_end, tick_ms)
+        each = counts_at_ticks(open_counts, ["url"], "first_tick", "n", last, tick_ms).select(
+            "url", "window_start", window_end.alias("window_end"), "tick_ms", "clicks")
         for bound, kept in ((after, F.col("tick_ms") > after), (through, F.col("tick_ms") <= through)):
             each = each if bound is None else each.where(kept)
-        return each.groupBy("url", "window_start", "window_end", "tick_ms").agg(F.sum("n").alias("clicks"))
+        return each
 
     def process(batch: DataFrame, batch_id: int) -> None:
         prev = counts.meta_before(batch_id)

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 BATCH = "batch"
@@ -129,4 +130,5 @@ class VersionedTable:
                      .option("basePath", self.root).parquet(self.root))
         except AnalysisException:
             return empty
-        return every.join(chosen, on=[BATCH, ATTEMPT], how="left_semi").drop(ATTEMPT)
+        # One small row per batch; by shuffle, all rows of a batch would be sorted in one task.
+        return every.join(F.broadcast(chosen), on=[BATCH, ATTEMPT], how="left_semi").drop(ATTEMPT)
