@@ -62,10 +62,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share:
     kinds = {row.kind for row in items.select(kind.alias("kind")).distinct().collect()}
     masks = {mask: of for of, group in (("long", MASKS), ("short", SHORT_MASKS)) if of in kinds for mask in group}
     whole = F.xxhash64(F.lit("whole"), "words")
-    item_seeds = [F.when((kind == of) & (at + mask[-1] < n), _seed(mask, at)) for mask, of in masks.items()]
+    # ``before`` is the seed one word earlier, under the same mask.
+    made = lambda number, seed, before=None: F.struct(F.lit(number).alias("mask"), seed.alias("seed"), (
+        F.lit(None).cast("bigint") if before is None else before).alias("before"))
+    item_seeds = [made(number, F.when((kind == of) & (at + mask[-1] < n), _seed(mask, at)), F.when(at > 0, _seed(mask, at - 1)))
+                  for number, (mask, of) in enumerate(masks.items())]
+    item_seeds.append(made(len(masks), F.when((kind == "tiny") & (at == 0), whole)))
     seeds = (items.withColumn("at", F.explode(F.sequence(F.lit(0), n - 1)))
-             .select("item", "at", "n", F.explode(F.array(*item_seeds, F.when((kind == "tiny") & (at == 0), whole))).alias("seed"))
-             .where("seed is not null").distinct())
+             .select("item", "at", "n", F.inline(F.array(*item_seeds))).where("seed is not null").distinct())
     few = seeds.count() <= MOST_BROADCAST  # bounds the words of the items too: each place has a seed or two
 
     texts = (docs.select("doc_id", words(F.col("text")).alias("words"))
@@ -77,18 +81,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, share:
               .select("doc_id", "words", "place", F.explode(F.array(*text_seeds) if text_seeds else F.lit(None).cast("array<bigint>"))
                       .alias("seed")))
     begins = (place - at).alias("first_word")
-    if few:
-        hits = hashed.join(F.broadcast(seeds), "seed").select("doc_id", "words", "item", "n", begins)
+    if few:  # where the seed before hits too, it has found the same alignment: only the first of such a run counts
+        earlier = F.coalesce(*[F.when(F.col("mask") == number, _seed(mask, place - 1)) for number, mask in enumerate(masks)],
+                             F.lit(0))
+        hits = (hashed.join(F.broadcast(seeds), "seed").where(F.col("before").isNull() | (place == 0) | (F.col("before") != earlier))
+                .select("doc_id", "words", "item", "n", begins))
     else:  # shuffled places carry no texts; only those that hit meet their document again
         found = (hashed.drop("words").join(seeds, "seed")
                  .select(F.col("doc_id").alias("found_id"), "item", "n", begins).distinct())
         hits = found.join(texts, F.col("found_id").eqNullSafe(F.col("doc_id")))
     items = items.select("item", "item_id", F.col("words").alias("item_words"))
-    facing = (hits.select("doc_id", "item", "n", "first_word",
-                          F.transform(F.sequence(F.lit(0), n - 1),
-                                      lambda i: F.get("words", F.col("first_word") + i)).alias("facing"))
+    # Of a hit's text only the words that face the item go on: a long text with many hits would be copied for each.
+    first = F.greatest(F.col("first_word"), F.lit(0))
+    faced = F.slice("words", first + 1, F.least(F.col("first_word") + n, F.size("words")) - first)
+    facing = (hits.select("doc_id", "item", "n", "first_word", faced.alias("facing"))
               .distinct().join(F.broadcast(items) if few else items, "item"))
-    agree = F.transform("facing", lambda word, i: F.when(word == F.get("item_words", i), 1).otherwise(0))
+    missing = F.least(F.col("first_word"), F.lit(0))
+    agree = F.transform("item_words", lambda word, i: F.when(word == F.get("facing", i + missing), 1).otherwise(0))
     run = F.least(F.lit(window), n)
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), n - run + 1),

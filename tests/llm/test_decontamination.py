@@ -79,6 +79,14 @@ def test_passages_are_found_with_substitutions_and_clean_documents_are_not(spark
     assert {r.first_word for r in found if r.doc_id == 24} == {-4}
 
 
+def test_a_long_text_full_of_passages_is_not_copied_for_each_hit(spark):
+    """Its 60,000 words would otherwise take a megabyte for each of some 100,000 hits."""
+    bench = [prose(i, 40) for i in range(30)]
+    found = contaminated(documents(spark, [(1, " ".join(bench * 50)), (2, prose(99, 50))]),
+                         items(spark, [(i, text, 40) for i, text in enumerate(bench)]))
+    assert sorted((r.doc_id, r.item_id, r.matched) for r in found.collect()) == [(1, i, 40) for i in range(30)]
+
+
 def test_empty_tables(spark):
     bench = items(spark, [(1, prose(1, 20), 1)])
     assert contaminated(documents(spark, []), bench).collect() == []
