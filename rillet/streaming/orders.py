@@ -50,8 +50,9 @@ def decide_orders(within_ms: int):
             state.setTimeoutTimestamp(max(due, passed + 1))
         elif state.exists:
             state.remove()
-        yield pd.DataFrame(rows, columns=[field.split()[0] for field in STARTS.split(", ")]).astype(
-            {"pay_ms": "Int64", "timeout_ms": "Int64"})
+        if rows:  # most calls decide nothing, and an empty frame takes longer to make than all the rest
+            yield pd.DataFrame(rows, columns=[field.split()[0] for field in STARTS.split(", ")]).astype(
+                {"pay_ms": "Int64", "timeout_ms": "Int64"})
 
     return decide
 

@@ -2,7 +2,9 @@
 
 import os
 import time
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 
 from rillet.plans import clicks, hub, sensors
@@ -10,7 +12,7 @@ from rillet.streaming import clicks as stream_clicks
 from rillet.streaming import keyed, timers, totals
 from rillet.streaming.changes import changes_since_start, hub_current_state_stream
 from rillet.streaming.feeds import resumable_line_ingest
-from rillet.streaming.orders import order_payment_timeouts_stream
+from rillet.streaming.orders import decide_orders, order_payment_timeouts_stream
 from rillet.streaming.runner import stored_state
 from rillet.sources.changes import decode_changes, quarantine
 from rillet.sources.tables import SCHEMAS
@@ -165,6 +167,14 @@ def test_decided_orders_leave_the_state(spark, tmp_path):
     assert stored("paid") == {"a", "c"} and stored("timeout") == {"b", "x", "y"}
 
 
+def test_orders_that_are_still_open_return_no_frame():
+    """An empty frame for each order took most of the time."""
+    state = Mock(exists=False, hasTimedOut=False, getCurrentWatermarkMs=lambda: 0)
+    events = pd.DataFrame({"user_id": ["u", "u"], "event_type": ["create", "pay"], "event_ms": [10, 20]})
+    assert list(decide_orders(100)(("a",), iter([events]), state)) == []
+    state.update.assert_called_once_with((["u"], [10], [20]))
+
+
 def test_replayed_changes_revive_nothing(spark, tmp_path):
     hub_row = lambda i, name: (i, name, "street", "city", 5, 0, 10)
     write_tables_into = lambda rows: spark.createDataFrame(rows, SCHEMAS["hub_snapshot"]).write.parquet(f"{tmp_path}/hub_snapshot.parquet")
