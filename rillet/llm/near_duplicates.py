@@ -41,7 +41,7 @@ def fingerprints(shingle: int):
 
     def of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
-            parts = [_simhash(Texts(part).lower_ascii(), shingle) for _, part in chunks(column, 2 << 20)]
+            parts = [_simhash(Texts(part).lower_ascii(), shingle) for _, part in chunks(column, 1 << 19)]
             yield pa.array(np.concatenate(parts) if parts else [], pa.int64())
 
     return F.arrow_udf(of, "bigint")

@@ -1,11 +1,14 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from rillet.llm import quality
 from rillet.llm.corpus import fold, hash_sample, table
 from rillet.llm.language import learn_languages, predict_language
 from rillet.llm.language_model import document_scores, learn, normalised, read_vocabulary, score_texts, train, word_counts
@@ -116,3 +119,12 @@ def test_the_model_beats_the_unigram_baseline_on_held_out_documents(spark, table
     found = document_scores(spark, tables).where("held_out").agg(F.sum("score"), F.sum("base_score"),
                                                                  F.sum("n_tokens")).first()
     assert (found[0] - found[1]) / found[2] > 0.1
+
+
+def test_features_of_many_texts_take_little_memory():
+    column = pa.array([prose(i, 2_000) for i in range(10)] * 100)
+    tracemalloc.start()
+    found = quality.features(column)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 1_000 and peak < 5 * column.nbytes
