@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 import uuid
@@ -21,6 +22,14 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+#: Rows for one task where a job chooses its number of tasks by its input.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """How many tasks share ``rows``, so that what one of them holds doesn't grow with the input."""
+    return max(1, math.ceil(rows / rows_per_task))
+
 
 def build_session(master: str | None = None, app_name: str = "rillet",
                   extra: dict[str, str] | None = None) -> SparkSession:

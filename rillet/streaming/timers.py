@@ -20,7 +20,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 from rillet.functions.timefmt import floor_to, seconds_to_ms
 from rillet.operators.ordered import Running, running
 from rillet.operators.timers import first_reaching
-from rillet.session import job_dir, stable_key
+from rillet.session import ROWS_PER_TASK, job_dir, stable_key, tasks_for
 from rillet.sources.tables import stream_table
 from rillet.streaming.clicks import batch_max, with_row_watermark
 from rillet.streaming.runner import run_batches, stateful_session
@@ -29,18 +29,24 @@ from rillet.streaming.state import VersionedTable
 _SILENCE = "id string, timer_ms bigint, last_seq bigint, readings bigint"
 
 
-def silence_timers(readings: DataFrame, delay_ms: int) -> DataFrame:
+def silence_timers(readings: DataFrame, delay_ms: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """The timers that each id's readings leave, with ``fired`` false for the one still pending.
 
     ``readings`` has (id, arrival_ms, seq, readings), the last being how many
     readings a row stands for.  A reading replaces its id's pending timer by one at
     ``arrival_ms + delay_ms``, which fires if no other arrives before that.
     Readings within one slot of ``delay_ms`` always replace each other's timer.
+
+    Few readings share a slot, so they are dealt out before they are grouped: each
+    task sorts about ``rows_per_task`` of them, and of a busy id only its slots meet in one task.
     """
+    tasks = tasks_for(readings.count(), rows_per_task)
     in_order = Window.partitionBy("id").orderBy("slot")
-    slots = (readings.groupBy("id", floor_to(F.col("arrival_ms"), delay_ms).alias("slot"))
+    slots = (readings.withColumn("slot", floor_to(F.col("arrival_ms"), delay_ms)).repartition(tasks, "id", "slot")
+             .groupBy("id", "slot")
              .agg(F.min("arrival_ms").alias("first_ms"), F.max(F.struct("arrival_ms", "seq")).alias("last"),
-                  F.sum("readings").alias("n")))
+                  F.sum("readings").alias("n"))
+             .repartition(tasks, "id"))
     timer = F.col("last.arrival_ms") + delay_ms
     return (slots.withColumn("next_ms", F.lead("first_ms").over(in_order))
             .withColumn("through", F.sum("n").over(in_order))

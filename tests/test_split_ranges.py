@@ -4,8 +4,10 @@ ranges (and hot keys are split), as they are on large tables."""
 import inspect
 
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.plans import orders, sensors, watermarks
+from rillet.streaming import timers
 from tests.frames import data_dir, duckdb_rows, same_rows, spark_rows
 
 CASES = [
@@ -37,3 +39,15 @@ def test_window_reduce_in_pieces(spark):
     expected = duckdb_rows(base, sensors.WINDOW_UDF_SENSOR_REDUCE_SQL, df.columns)
     ok, message = same_rows(spark_rows(df), expected)
     assert ok, message
+
+
+def _largest_task(df):
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_more_readings_take_more_tasks(spark):
+    readings = spark.range(8_000).selectExpr("concat('s', id % 4000) AS id", "id * 5 AS arrival_ms", "id AS seq", "1L AS readings")
+    found = timers.silence_timers(readings, 10_000, rows_per_task=200)
+    assert _largest_task(found) < 400
+    assert found.where("fired").count() == found.where("not fired").count() == 4_000
+    assert found.agg(F.sum("readings")).first()[0] == 8_000
