@@ -18,27 +18,32 @@ from pyspark.sql import functions as F
 
 from rillet.operators.ordered import DEFAULT_ROWS_PER_BUCKET, Running, running
 from rillet.plans.orders import PAY_WITHIN_MS, order_matches
-from rillet.session import checkpoint_root, materialize
+from rillet.session import ROWS_PER_TASK, checkpoint_root, materialize, tasks_for
 from rillet.sources.tables import read_table
 
 CRAWLER_FEATURES = ["log_clicks", "log_urls", "clicks_per_minute"]
 
 
-def user_click_features(clicks: DataFrame) -> DataFrame:
+def user_click_features(clicks: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Behaviour features per user from (user_name, url, event_ms) clicks.
 
     ``log_clicks`` (volume), ``log_urls`` (distinct pages) and
-    ``clicks_per_minute`` (clicks per active minute; burstiness).  Every feature is a
-    partial aggregate over user or user x minute, so the work per user is
-    spread however many clicks it has.
+    ``clicks_per_minute`` (clicks per active minute; burstiness).  A user's clicks
+    meet in one task, which holds sketches of its own users only.  Users with more
+    than ``rows_per_task`` clicks are few, and theirs are partial aggregates
+    over user or user x minute, spread however many clicks they have.
     """
     c = clicks.where(F.col("user_name").isNotNull() & F.col("event_ms").isNotNull())
-    minutes = (c.groupBy("user_name", F.floor(F.col("event_ms") / 60_000).alias("minute"))
-               .agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("user_name").agg(F.count(F.lit(1)).alias("active_minutes")))
-    per_user = c.groupBy("user_name").agg(F.count(F.lit(1)).alias("clicks"),
-                                          F.approx_count_distinct("url", 0.02).alias("urls"))
-    f = per_user.join(minutes, "user_name")
+    n = F.col("n")
+    seen = (c.groupBy("user_name").agg(F.count(F.lit(1)).alias("n"))
+            .agg(F.coalesce(F.sum(n), F.lit(0)).alias("clicks"), F.count(F.lit(1)).alias("users"),
+                 F.collect_list(F.when(n > rows_per_task, F.col("user_name"))).alias("busy")).first())
+    # A task also holds a sketch of some kB for each user, so a user counts as ten more clicks.
+    tasks = tasks_for(seen.clicks + 10 * seen.users, rows_per_task)
+    is_busy = F.col("user_name").isin(seen.busy)
+    f = _click_totals(c.where(~is_busy), tasks)
+    if seen.busy:
+        f = f.unionByName(_click_totals(c.where(is_busy)))
     return f.select(
         "user_name", "clicks", "urls",
         F.log1p("clicks").alias("log_clicks"),
@@ -46,6 +51,17 @@ def user_click_features(clicks: DataFrame) -> DataFrame:
         (F.col("clicks") / F.col("active_minutes")).alias("clicks_per_minute"))
 
 
+def _click_totals(clicks: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Clicks, distinct urls and active minutes per user, with whole users dealt to ``tasks`` if given."""
+    c = clicks.select("user_name", "url", F.floor(F.col("event_ms") / 60_000).alias("minute"))
+    if tasks:
+        c = c.repartition(tasks, "user_name")
+    minutes = (c.groupBy("user_name", "minute").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("user_name").agg(F.count(F.lit(1)).alias("active_minutes"), F.sum("n").alias("clicks")))
+    urls = c.groupBy("user_name").agg(F.approx_count_distinct("url", 0.02).alias("urls"))
+    return urls.join(minutes, "user_name")
+
+
 def crawler_traffic_detection(spark: SparkSession, base_dir: str, threshold: float = 4.5,
                               min_clicks: int = 30) -> DataFrame:
     """Score every user's likelihood of being an automated crawler.

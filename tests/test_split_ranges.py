@@ -6,7 +6,7 @@ import inspect
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.plans import orders, sensors, watermarks
+from rillet.plans import models, orders, sensors, watermarks
 from rillet.streaming import timers
 from tests.frames import data_dir, duckdb_rows, same_rows, spark_rows
 
@@ -51,3 +51,12 @@ def test_more_readings_take_more_tasks(spark):
     assert _largest_task(found) < 400
     assert found.where("fired").count() == found.where("not fired").count() == 4_000
     assert found.agg(F.sum("readings")).first()[0] == 8_000
+
+
+def test_more_users_take_more_tasks(spark):
+    light = spark.range(2_000).selectExpr("concat('u', id % 1000) AS user_name", "concat('/', id) AS url", "id * 60000 AS event_ms")
+    busy = spark.range(300).selectExpr("'busy' AS user_name", "concat('/', id % 3) AS url", "id * 30000 AS event_ms")
+    found = models.user_click_features(light.unionByName(busy), rows_per_task=250)
+    assert _largest_task(found) < 100
+    assert found.where("clicks = 2 AND urls = 2 AND clicks_per_minute = 1").count() == 1_000
+    assert [tuple(r)[:3] + (r.clicks_per_minute,) for r in found.where("user_name = 'busy'").collect()] == [("busy", 300, 3, 2.0)]
